@@ -27,6 +27,12 @@ def midnight(as_of: datetime) -> datetime:
     return datetime(as_of.year, as_of.month, as_of.day)
 
 
+def day_range(as_of: datetime) -> tuple[datetime, datetime]:
+    """[midnight, next midnight) of the day of ``as_of``."""
+    start = midnight(as_of)
+    return start, start + timedelta(days=1)
+
+
 def days_before_midnight(as_of: datetime, days: int) -> datetime:
     return midnight(as_of) - timedelta(days=days)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.functions.numbering import global_row_number
 from marketlens.functions.expressions import (direction, exact_mean, half_up, midnight,
                                               ts_lit)
 
@@ -35,10 +36,16 @@ def on_date(df: DataFrame, day, col: str = "created_at") -> DataFrame:
 
 def top_k(df: DataFrame, order: list[Column], k: int | None,
           position: str = "position") -> DataFrame:
-    """First ``k`` rows by ``order`` with a 1-based ``position`` column."""
-    limited = df.orderBy(*order)
-    if k is not None:
-        limited = limited.limit(k)
+    """First ``k`` rows by ``order`` with a 1-based ``position`` column.
+
+    With a ``k`` the top-k step keeps k rows per task before the final merge
+    and the numbering runs over those k rows. Without one, every row is
+    numbered by a distributed sort (``global_row_number``).
+    """
+    if k is None:
+        return global_row_number(df, order, position).withColumn(
+            position, F.col(position).cast("int"))
+    limited = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return limited.withColumn(position, F.row_number().over(w).cast("int"))
 

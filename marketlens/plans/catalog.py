@@ -19,8 +19,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import schemas
-from marketlens.operators import ingest, market
+from marketlens.functions.expressions import ts_lit
+from marketlens.operators import analysis, ingest, maintenance, market, reports, trends
+from marketlens.plans import backfill, jobs, views
+from marketlens.plans import reports as report_plans
 from marketlens.session import scratch_dir
+from marketlens.streaming import collector
 from marketlens.sources import landed
 from marketlens.sources.store import Store
 
@@ -147,3 +151,321 @@ def maintenance_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_history(spark: SparkSession, root: str) -> DataFrame:
     return market.orphan_history(read_table(spark, root, "price_history"), _assets(spark, root))
+
+
+# -- daily analysis over today's assets ------------------------------------------
+
+def _today(spark, root):
+    return market.updated_today(_assets(spark, root), AS_OF)
+
+
+def volatility_classes(spark: SparkSession, root: str) -> DataFrame:
+    out = analysis.volatility_classes(_today(spark, root), ts_lit(AS_OF))
+    return out.select("id", "symbol", "name", "price_usd", "change_percent_24hr",
+                      "volatility_category", "abs_change", "market_cap_usd", "volume_24hr",
+                      "analysis_date")
+
+
+def volatility_record(spark: SparkSession, root: str) -> DataFrame:
+    out = analysis.volatility_classes(_today(spark, root), ts_lit(AS_OF), null_as_zero=False)
+    return out.select("id", "symbol", "name", "price_usd", "change_percent_24hr",
+                      "volatility_category", "abs_change", "market_cap_usd", "volume_24hr",
+                      "analysis_date")
+
+
+def mover_record(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.mover_record(_today(spark, root), ts_lit(AS_OF))
+
+
+def top_movers_today(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.top_movers(_today(spark, root), ts_lit(AS_OF), k=5)
+
+
+def sentiment_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.sentiment(_today(spark, root), ts_lit(AS_OF))
+
+
+def day_performance(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.performance_row(_assets(spark, root), AS_OF)
+
+
+def ranking_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    out = analysis.ranking(_today(spark, root), ts_lit(AS_OF))
+    return out.select("rank_position", "id", "symbol", "name", "price_usd", "market_cap_usd",
+                      "volume_24hr", "change_percent_24hr", "snapshot_date")
+
+
+def daily_report_record(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.daily_report_record(_today(spark, root), AS_OF)
+
+
+# -- jobs that write the store --------------------------------------------------------
+
+def append_report(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.append_report(open_store(spark, root, "append-report"), AS_OF)
+
+
+def replace_day(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "replace-day")
+    new = jobs.volatility_rows(store.read("cryptocurrencies"), AS_OF)
+    existing = store.read("volatility_analysis")
+    table = jobs.replace_day(existing, new.select(*[c for c in existing.columns if c != "id"]),
+                             "analysis_date", AS_OF, ["symbol", "name"])
+    store.overwrite("volatility_analysis", table)
+    return store.read("volatility_analysis")
+
+
+def upsert_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "daily-performance")
+    new = jobs.performance_row(store.read("cryptocurrencies"), AS_OF)
+    merged = jobs.upsert_daily_performance(store.read("daily_performance"), new, AS_OF)
+    store.overwrite("daily_performance", merged)
+    return store.read("daily_performance").select(
+        "id", "created_at", *[c for c in schemas.DAILY_PERFORMANCE.fieldNames()
+                              if c not in ("id", "created_at")])
+
+
+def run_daily_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_daily_analysis(open_store(spark, root, "daily-analysis"), AS_OF, replace=True)
+
+
+def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "ingest")
+    return jobs.ingest_batch(store, _responses(spark, root))["state"]
+
+
+def prune_price_history(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "prune-history")
+    store.overwrite("price_history", maintenance.prune_price_history(
+        store.read("price_history", extras=True), AS_OF, days=30))
+    return store.read("price_history")
+
+
+def prune_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "prune-reports")
+    stored = {n: store.read(n) for n in maintenance.REPORT_RETENTION}
+    summary = maintenance.report_retention_summary(stored, AS_OF, days=90).collect()
+    for name, kept in maintenance.prune_report_tables(stored, AS_OF, days=90).items():
+        store.overwrite(name, kept)
+    return spark.createDataFrame([tuple(r) for r in summary],
+                                 "table_name string, rows_kept bigint, rows_deleted bigint")
+
+
+def prune_reports(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "prune-headers")
+    store.overwrite("crypto_reports",
+                    maintenance.prune_reports(store.read("crypto_reports"), AS_OF, days=30))
+    return store.read("crypto_reports")
+
+
+def analyze_tables(spark: SparkSession, root: str) -> DataFrame:
+    base = root.rstrip("/")
+    return maintenance.analyze_tables(spark, {n: f"{base}/{n}.parquet"
+                                              for n in ("cryptocurrencies", "price_history")})
+
+
+def run_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_maintenance(open_store(spark, root, "maintenance"), AS_OF)
+
+
+def history_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.history_maintenance(open_store(spark, root, "history-maintenance"), AS_OF)
+
+
+def data_integrity(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.data_integrity(
+        _assets(spark, root), read_table(spark, root, "volatility_analysis"),
+        read_table(spark, root, "market_sentiment"), read_table(spark, root, "daily_performance"),
+        AS_OF)
+
+
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    store_root = scratch_dir(spark, "tables")
+    return views.create_tables(spark, store_root, prefix="ml_")
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    tables = {n: read_table(spark, root, n) for n in views.STORED_TABLES if n != "market_trends"}
+    return views.register_views(spark, tables, AS_OF)
+
+
+# -- reports over the top assets by rank -----------------------------------------------
+
+def performance_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return reports.performance_buckets(_assets(spark, root), limit=20)
+
+
+def volatility_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return reports.volatility_buckets(_assets(spark, root), limit=20)
+
+
+def recent_assets(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recent_assets(_assets(spark, root), AS_OF, days=7)
+
+
+def symbol_trends(spark: SparkSession, root: str) -> DataFrame:
+    return reports.symbol_trends(_assets(spark, root), AS_OF, days=7, limit=10)
+
+
+def volatility_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.volatility_summary(_assets(spark, root), limit=20)
+
+
+def movers_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return reports.movers_sentiment(_assets(spark, root), limit=50)
+
+
+def ranked_movers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ranked_movers(_assets(spark, root), limit=50, k=5)
+
+
+def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_lines(market.top_assets(_assets(spark, root), limit=50))
+
+
+def daily_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.daily_report(_assets(spark, root), AS_OF)
+
+
+def asset_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.asset_report(_assets(spark, root), AS_OF, limit=15)
+
+
+def market_overview(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.market_overview(_assets(spark, root), AS_OF, limit=5)
+
+
+def performance_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.performance_report(_assets(spark, root), AS_OF, limit=20)
+
+
+def market_analysis_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.market_analysis_report(_assets(spark, root), AS_OF)
+
+
+def volatility_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.volatility_report(_assets(spark, root), AS_OF, limit=20)
+
+
+def movers_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.movers_report(_assets(spark, root), AS_OF, limit=50)
+
+
+# -- trends ----------------------------------------------------------------------------
+
+def _history(spark, root):
+    return read_table(spark, root, "price_history")
+
+
+def _rankings(spark, root):
+    return read_table(spark, root, "ranking_history")
+
+
+def symbol_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return trends.symbol_price_history(_history(spark, root), _assets(spark, root), AS_OF,
+                                       symbol="BTC", hours=24, limit=20)
+
+
+def price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return trends.price_volatility(_history(spark, root), _assets(spark, root), AS_OF,
+                                   hours=24, more_than=5, limit=10)
+
+
+def period_price_change(spark: SparkSession, root: str) -> DataFrame:
+    return trends.period_price_change(_rankings(spark, root), AS_OF, days=7)
+
+
+def weekly_trends(spark: SparkSession, root: str) -> DataFrame:
+    return trends.weekly_trends(_rankings(spark, root), AS_OF, days=7, min_points=3)
+
+
+def top_performers_7d(spark: SparkSession, root: str) -> DataFrame:
+    return trends.top_performers_7d(_rankings(spark, root), AS_OF)
+
+
+def latest_reports(spark: SparkSession, root: str) -> DataFrame:
+    return trends.latest_reports(read_table(spark, root, "crypto_reports"))
+
+
+def current_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return trends.current_volatility(read_table(spark, root, "volatility_analysis"), AS_OF)
+
+
+def current_market_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return trends.current_market_sentiment(read_table(spark, root, "market_sentiment"), AS_OF)
+
+
+def daily_market_series(spark: SparkSession, root: str) -> DataFrame:
+    return trends.daily_market_series(_assets(spark, root), AS_OF, days=30, more_than=10)
+
+
+def daily_market_series_history(spark: SparkSession, root: str) -> DataFrame:
+    return trends.daily_market_series_history(_rankings(spark, root), AS_OF, days=30,
+                                              more_than=10)
+
+
+def market_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return trends.market_correlations(_assets(spark, root), AS_OF)
+
+
+def market_correlations_history(spark: SparkSession, root: str) -> DataFrame:
+    return trends.market_correlations_history(_rankings(spark, root), AS_OF)
+
+
+# -- backfill from landed responses ------------------------------------------------------
+
+def _snapshots(spark, root):
+    return backfill.daily_snapshots(_responses(spark, root))
+
+
+def backfill_ranking_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "backfill-rankings")
+    rows = backfill.ranking_snapshots(_snapshots(spark, root))
+    backfill.write_rankings(store, rows)
+    return rows
+
+
+def backfill_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    store = open_store(spark, root, "backfill-performance")
+    rows = backfill.daily_performance(_snapshots(spark, root))
+    backfill.write_daily_performance(store, rows, AS_OF)
+    return rows
+
+
+def backfill_market_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return backfill.market_sentiment(_snapshots(spark, root))
+
+
+def backfill_volatility_classes(spark: SparkSession, root: str) -> DataFrame:
+    return backfill.volatility_classes(_snapshots(spark, root))
+
+
+def backfill_top_movers(spark: SparkSession, root: str) -> DataFrame:
+    return backfill.top_movers(_snapshots(spark, root))
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def landed_glob(root: str) -> str:
+    """The landed-responses file of a table folder as a glob, as file streams expect."""
+    return f"{root.rstrip('/')}/landed_responses[.]parquet"
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the collector to completion over the landed responses, then return the state."""
+    store = open_store(spark, root, "stream-ingest")
+    query = collector.stream_ingest(spark, landed_glob(root), store,
+                                    f"{store.root}/_checkpoint", available_now=True,
+                                    base_path=root.rstrip("/"))
+    query.awaitTermination()
+    return store.read("cryptocurrencies")
+
+
+def stream_latest_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Run the keyed-state stream to completion over the landed responses."""
+    store = Store(spark, scratch_dir(spark, "stream-latest"))
+    query = collector.stream_latest_assets(spark, landed_glob(root),
+                                           store, f"{store.root}/_checkpoint", available_now=True,
+                                           base_path=root.rstrip("/"))
+    query.awaitTermination()
+    return store.read("cryptocurrencies")

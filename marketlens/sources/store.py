@@ -24,13 +24,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.functions.expressions import date_lit
 
 # Extra columns kept per table besides its declared schema, and the column a
 # table is partitioned by when written.
-EXTRA_COLUMNS = {"price_history": [("seq", "bigint"), ("pos", "int")]}
+EXTRA_COLUMNS = {"price_history": [("seq", T.LongType()), ("pos", T.IntegerType())]}
 PARTITION_COLUMNS = {"price_history": ("day", lambda: F.to_date("timestamp"))}
 
 
@@ -87,12 +88,12 @@ class Store:
         extra = EXTRA_COLUMNS.get(name, [])
         path = self.current_path(name)
         if path is not None:
-            full = schema
+            full = T.StructType(list(schema.fields))
             for col, dtype in extra:
                 full = full.add(col, dtype)
             part = PARTITION_COLUMNS.get(name)
             if part is not None:
-                full = full.add(part[0], "date")
+                full = full.add(part[0], T.DateType())
             df = self.spark.read.schema(full).parquet(path)
             if part is not None and since is not None:
                 df = df.where(F.col(part[0]) >= date_lit(since.date()))
