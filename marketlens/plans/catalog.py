@@ -469,3 +469,16 @@ def stream_latest_assets(spark: SparkSession, root: str) -> DataFrame:
                                            base_path=root.rstrip("/"))
     query.awaitTermination()
     return store.read("cryptocurrencies")
+
+
+# -- reference SQL -----------------------------------------------------------------------
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating the result of each job that SQL can state."""
+    from marketlens.operators import analysis_sql, market_sql, reports_sql, trends_sql
+    out = {}
+    for module in (market_sql, analysis_sql, reports_sql, trends_sql):
+        for const, text in vars(module).items():
+            if const.endswith("_SQL") and const.isupper():
+                out[const[:-4].lower()] = text
+    return out
