@@ -152,6 +152,17 @@ def append_price_history(ticks: DataFrame) -> DataFrame:
         "volume_usd_24hr", F.col("observed_at").alias("timestamp"))
 
 
+def reject_counts(validated: DataFrame) -> DataFrame:
+    """Rejected ticks per reason, with the share of all ticks (percent, 2 decimals)."""
+    total = validated.agg(F.count(F.lit(1)).alias("_total"))
+    per = validated.where(F.col("reject_reason").isNotNull()) \
+        .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("ticks"))
+    share = F.round(F.try_divide(F.col("ticks").cast("decimal(20,0)") * 100,
+                                 F.col("_total").cast("decimal(20,0)")), 2)
+    return per.crossJoin(total).select("reject_reason", "ticks",
+                                       share.cast("decimal(5,2)").alias("share_pct"))
+
+
 def ingest_summary(validated: DataFrame) -> DataFrame:
     """total_ticks, stored (accepted) and errors (rejected); zeros when empty."""
     return validated.agg(

@@ -81,6 +81,15 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_summary(ingest.landed_ticks(_responses(spark, root)))
 
 
+def rejected_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks that fail validation, with the reason, as ingest writes them."""
+    return ingest.split_validated(ingest.landed_ticks(_responses(spark, root)))[1]
+
+
+def reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.reject_counts(ingest.landed_ticks(_responses(spark, root)))
+
+
 def daily_asset_snapshots(spark: SparkSession, root: str) -> DataFrame:
     ticks = ingest.accepted_ticks(_responses(spark, root), dedupe=False)
     return ingest.daily_asset_snapshots(ticks)

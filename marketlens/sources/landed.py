@@ -8,10 +8,12 @@ is ``{"data": asset}``.
 Numbers in the feed must keep their literal text: a price sent as the JSON
 number ``120400000.0`` must read as that text, not as ``1.204E8``. Spark's
 JSON reader turns numbers into doubles before handing them to a string
-field, so bodies are first re-tokenised on the JVM: every number token is
-wrapped in quotes and the tokens are joined again. String tokens are matched
-whole (escapes included), so text inside strings is never touched. The
-rewritten body then parses with a fixed all-string schema.
+field, so every number literal is first wrapped in quotes on the JVM with
+regular-expression replaces, then the body parses with a fixed all-string
+schema. The pattern matches a whole JSON string (escapes included) or a
+number; only numbers get marked, so text inside strings is never touched,
+and everything else is left as it was, so a body is valid exactly when the
+original is.
 """
 
 from __future__ import annotations
@@ -22,24 +24,26 @@ from pyspark.sql import types as T
 
 from marketlens import schemas
 
-# JSON tokens: a string (with escapes), a number (also the non-finite words
-# Spark's reader accepts), a literal, or structural punctuation. Anything else
-# is insignificant white space or garbage that no valid body contains.
-JSON_TOKEN = (r'"(?:[^"\\]|\\.)*"'
-              r'|-?[0-9][0-9.eE+-]*|-?Infinity|NaN'
-              r'|true|false|null|[{}\[\],:]')
+# A JSON string (possessive, so long strings need no backtracking) or a number
+# literal, including the non-finite words Spark's reader accepts.
+STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+|-?Infinity|NaN)'
+# A control character that valid JSON text never holds unescaped; it marks
+# where quotes go around a number.
+MARK = "\u0001"
 
 _DATA_TEXT = T.StructType([T.StructField("data", T.StringType())])
 _DATA_ARRAY = T.ArrayType(schemas.FEED_ASSET_TEXT)
 
 
 def quote_numbers(body: Column) -> Column:
-    """The body with every number token turned into a JSON string of its text."""
-    tokens = F.regexp_extract_all(body, F.lit(JSON_TOKEN), 0)
-    quoted = F.transform(
-        tokens,
-        lambda t: F.when(t.rlike(r"^[-0-9NI]"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t))
-    return F.array_join(quoted, "")
+    """The body with every number literal turned into a JSON string of its text.
+
+    The first replace appends two marks to a string match (its number group is
+    empty) and wraps a number match in marks; the second drops mark pairs, the
+    third turns the remaining marks into quotes.
+    """
+    marked = F.regexp_replace(body, STRING_OR_NUMBER, "$1" + MARK + "$2" + MARK)
+    return F.regexp_replace(F.regexp_replace(marked, MARK + MARK, ""), MARK, '"')
 
 
 def successful(responses: DataFrame) -> DataFrame:
@@ -47,9 +51,26 @@ def successful(responses: DataFrame) -> DataFrame:
 
     ``data_text`` is NULL when the body does not parse or has no ``data``.
     """
-    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull())
+    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull()) \
+        .select("seq", "observed_at", "body")
     parsed = F.from_json(quote_numbers(F.col("body")), _DATA_TEXT)
-    return ok.select("seq", "observed_at", parsed.getField("data").alias("data_text"))
+    return spread(ok).select("seq", "observed_at", parsed.getField("data").alias("data_text"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer input partitions than cores.
+
+    Parsing a body is the costly step of every scan; landed files with few
+    row groups would otherwise parse on a handful of tasks. With many landed
+    files (the normal case at scale) the input already has enough partitions
+    and nothing is shuffled. Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _first_char(text: Column) -> Column:
@@ -59,27 +80,24 @@ def _first_char(text: Column) -> Column:
 def raw_elements(responses: DataFrame, *, arrays: bool = True, objects: bool = True) -> DataFrame:
     """One row per asset element of ``data``, every field as its literal text.
 
-    Array bodies give one row per element with its 0-based ``pos``; object
-    bodies give one row with ``pos`` 0. Failed, unparsable and data-less
-    responses give nothing. Rows are not yet de-duplicated by ``seq``.
+    Array bodies give one row per object element with its 0-based ``pos``;
+    object bodies give one row with ``pos`` 0. Failed, unparsable and
+    data-less responses give nothing. Both shapes go through one
+    ``posexplode`` (an object becomes a one-element array), so each body is
+    parsed in a single pass. Rows are not yet de-duplicated by ``seq``.
     """
-    base = successful(responses).where(F.col("data_text").isNotNull())
+    base = successful(responses)  # a NULL data_text explodes to no rows
     first = _first_char(F.col("data_text"))
-    parts = []
+    as_array = F.from_json("data_text", _DATA_ARRAY)
+    as_object = F.array(F.from_json("data_text", schemas.FEED_ASSET_TEXT))
+    shapes = None
     if arrays:
-        arr = (base.where(first == "[")
-               .select("seq", "observed_at",
-                       F.posexplode(F.from_json("data_text", _DATA_ARRAY)).alias("pos", "a")))
-        parts.append(arr)
+        shapes = F.when(first == "[", as_array)
     if objects:
-        obj = (base.where(first == "{")
-               .select("seq", "observed_at", F.lit(0).alias("pos"),
-                       F.from_json("data_text", schemas.FEED_ASSET_TEXT).alias("a"))
-               .where(F.col("a").isNotNull()))
-        parts.append(obj)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        shapes = F.when(first == "{", as_object) if shapes is None else \
+            shapes.when(first == "{", as_object)
+    out = base.select("seq", "observed_at", F.posexplode(shapes).alias("pos", "a")) \
+        .where(F.col("a").isNotNull())
     return out.select("seq", "observed_at", F.col("pos").cast("int").alias("pos"),
                       *[F.col("a").getField(f).alias(f) for f in schemas.FEED_NAMES])
 
