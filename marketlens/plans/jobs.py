@@ -49,28 +49,33 @@ def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
     responses hold no tick. Returns the new state and the batch summary.
     """
     validated = ingest.landed_ticks(responses).persist()
-    summary = ingest.ingest_summary(validated).collect()[0]
+    summary = ingest.ingest_summary(validated).crossJoin(validated.agg(
+        F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))).collect()[0]
     if summary["total_ticks"] == 0:
         validated.unpersist()
         raise EmptyBatchError("the batch holds no ticks")
     accepted, rejected = ingest.split_validated(validated)
+    # A tick is stored in the day partition of its fetch time, so only the
+    # batch's days can already hold it: the check reads just those partitions.
+    days = {"since": summary["first"], "until": summary["last"]}
 
-    stored_history = store.read("price_history", extras=True)
+    stored_history = store.read("price_history", extras=True, **days)
     seen = stored_history.where(F.col("seq").isNotNull()).select("seq", "pos").distinct()
     fresh = ingest.append_price_history(accepted).join(seen, ["seq", "pos"], "left_anti")
     history_rows = fresh.withColumn(
         "id", (F.col("seq") * F.lit(1 << 20) + F.col("pos")).cast("long"))
     store.append("price_history", history_rows)
 
-    seen_rejects = store.read("rejected_ticks").select("seq", "pos").distinct()
+    seen_rejects = store.read("rejected_ticks", **days).select("seq", "pos").distinct()
     store.append("rejected_ticks", rejected.join(seen_rejects, ["seq", "pos"], "left_anti"))
 
     state = ingest.upsert_assets(store.read("cryptocurrencies"), accepted)
     store.overwrite("cryptocurrencies", state)
     validated.unpersist()
     spark = responses.sparkSession
+    counts = (summary["total_ticks"], summary["stored"], summary["errors"])
     return {"state": store.read("cryptocurrencies"),
-            "summary": spark.createDataFrame([tuple(summary)],
+            "summary": spark.createDataFrame([counts],
                                              "total_ticks bigint, stored bigint, errors bigint")}
 
 

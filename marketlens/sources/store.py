@@ -15,7 +15,8 @@ the seed, and its first write creates version 1.
 ``price_history`` versions are partitioned by ``day`` (date of
 ``timestamp``) so that time-window reads prune partitions, and they carry
 the landing ``seq`` and ``pos`` of each ingested tick so that a rerun never
-appends the same tick twice.
+appends the same tick twice. ``rejected_ticks`` is partitioned the same way
+by the fetch date.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from marketlens.functions.expressions import date_lit
 # Extra columns kept per table besides its declared schema, and the column a
 # table is partitioned by when written.
 EXTRA_COLUMNS = {"price_history": [("seq", T.LongType()), ("pos", T.IntegerType())]}
-PARTITION_COLUMNS = {"price_history": ("day", lambda: F.to_date("timestamp"))}
+PARTITION_COLUMNS = {"price_history": ("day", lambda: F.to_date("timestamp")),
+                     "rejected_ticks": ("day", lambda: F.to_date("observed_at"))}
 
 
 class Store:
@@ -77,12 +79,12 @@ class Store:
             return True
         return bool(self.seed) and self._exists(f"{self.seed}/{name}.parquet")
 
-    def read(self, name: str, *, since: datetime | None = None,
+    def read(self, name: str, *, since: datetime | None = None, until: datetime | None = None,
              extras: bool = False) -> DataFrame:
         """The table's rows with its declared columns (plus extras on request).
 
-        ``since`` prunes day partitions of a partitioned table; callers still
-        filter the time column itself.
+        ``since`` and ``until`` (inclusive days) prune day partitions of a
+        partitioned table; callers still filter the time column itself.
         """
         schema = schemas.TABLES[name]
         extra = EXTRA_COLUMNS.get(name, [])
@@ -97,6 +99,8 @@ class Store:
             df = self.spark.read.schema(full).parquet(path)
             if part is not None and since is not None:
                 df = df.where(F.col(part[0]) >= date_lit(since.date()))
+            if part is not None and until is not None:
+                df = df.where(F.col(part[0]) <= date_lit(until.date()))
         elif self.seed and self._exists(f"{self.seed}/{name}.parquet"):
             df = self.spark.read.schema(schema).parquet(f"{self.seed}/{name}.parquet")
             for col, dtype in extra:
