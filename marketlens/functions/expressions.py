@@ -107,11 +107,3 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
     xd = F.when(both, xc.cast("double"))
     yd = F.when(both, yc.cast("double"))
     return F.try_divide(F.covar_samp(xd, yd), F.stddev_samp(xd) * F.stddev_samp(yd))
-
-
-def nulls_last_desc(col: str) -> Column:
-    return F.col(col).desc_nulls_last()
-
-
-def nulls_last_asc(col: str) -> Column:
-    return F.col(col).asc_nulls_last()

@@ -111,11 +111,6 @@ def tick_order() -> Column:
     return F.struct("observed_at", "seq", "pos")
 
 
-def ticks_as_state(ticks: DataFrame) -> DataFrame:
-    """Accepted ticks in the current-state schema: created_at is observed_at."""
-    return ticks.select(*schemas.ASSET_COLUMNS, F.col("observed_at").alias("created_at"))
-
-
 def upsert_assets(assets: DataFrame, ticks: DataFrame) -> DataFrame:
     """Merge accepted ticks into the current state, one row per id.
 

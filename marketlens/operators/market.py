@@ -31,7 +31,8 @@ def updated_today(assets: DataFrame, as_of: datetime, col: str = "created_at") -
 def on_date(df: DataFrame, day, col: str = "created_at") -> DataFrame:
     """Rows whose time column falls on ``day`` (a date)."""
     start = datetime(day.year, day.month, day.day)
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(start + timedelta(days=1))))
+    end = start + timedelta(days=1)
+    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int | None,

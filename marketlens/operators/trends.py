@@ -81,8 +81,7 @@ def _first_last(rows: DataFrame, keys: list[str]) -> DataFrame:
     order = F.struct("snapshot_date", "id")
     return rows.groupBy(*keys).agg(
         F.min_by("price_usd", order).alias("first_price"),
-        F.max_by("price_usd", order).alias("last_price"),
-        F.min(order).alias("_first_key"), F.max(order).alias("_last_key"))
+        F.max_by("price_usd", order).alias("last_price"))
 
 
 def _pct_change(first: str = "first_price", last: str = "last_price"):

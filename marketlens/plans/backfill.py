@@ -71,7 +71,7 @@ def write_daily_performance(store: Store, rows: DataFrame, as_of) -> None:
 
 def backfill_all(store: Store, responses: DataFrame, as_of) -> dict[str, DataFrame]:
     """Compute every backfilled table from one cached snapshot set and write two of them."""
-    snaps = daily_snapshots(responses).persist()
+    snaps = daily_snapshots(responses)
     out = {
         "ranking_history": ranking_snapshots(snaps),
         "daily_performance": daily_performance(snaps),
