@@ -203,9 +203,16 @@ def maintenance_stats(assets: DataFrame, history: DataFrame, as_of: datetime,
 def orphan_history(history: DataFrame, assets: DataFrame) -> DataFrame:
     """History rows whose non-NULL asset id has no current-state row.
 
-    A left anti join: Spark shuffles both sides on the id (or broadcasts the
-    id list when adaptive execution measures it small).
+    The orphan ids are found on history's id column alone (distinct ids,
+    anti-joined with the current state; Catalyst may run the anti join
+    before the distinct, on that one column), then only those ids are
+    semi-joined back to the full rows. Full history rows are not shuffled
+    when the orphan ids are few, because adaptive execution broadcasts them;
+    a hot asset id in the id-column join is split by the skew-join handling
+    of adaptive execution.
     """
-    ids = assets.select(F.col("id").alias("_asset_id"))
-    return (history.where(F.col("cryptocurrency_id").isNotNull())
-            .join(ids, F.col("cryptocurrency_id") == F.col("_asset_id"), "left_anti"))
+    ids = history.where(F.col("cryptocurrency_id").isNotNull()) \
+        .select(F.col("cryptocurrency_id").alias("_oid")).distinct()
+    orphans = ids.join(assets.select(F.col("id").alias("_aid")),
+                       F.col("_oid") == F.col("_aid"), "left_anti")
+    return history.join(orphans, F.col("cryptocurrency_id") == F.col("_oid"), "left_semi")
