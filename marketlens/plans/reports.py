@@ -23,7 +23,24 @@ def _lines(section: DataFrame, text: Column, position: Column | None = None) ->
     return section.select(pos.cast("int").alias("position"), text.alias("line"))
 
 
+REPORT_TITLES = {
+    "daily_report": "Daily market report",
+    "asset_report": "Top assets report",
+    "market_overview": "Market overview",
+    "performance_report": "Performance report",
+    "market_analysis_report": "Market analysis report",
+    "volatility_report": "Volatility report",
+    "movers_report": "Top movers report",
+}
+
+
 def _stack(report: str, as_of: datetime, sections: list[tuple[str, DataFrame]]) -> DataFrame:
+    spark = sections[0][1].sparkSession
+    header = spark.range(1).select(
+        F.lit(1).alias("position"),
+        F.concat(F.lit(REPORT_TITLES[report] + " generated at "),
+                 F.date_format(ts_lit(as_of), "yyyy-MM-dd HH:mm:ss")).alias("line"))
+    sections = [("header", header)] + sections
     parts = [lines.select(F.lit(report).alias("report"), F.lit(name).alias("section"),
                           "position", "line", ts_lit(as_of).alias("generated_at"))
              for name, lines in sections]

@@ -149,3 +149,24 @@ class Store:
             return self.overwrite(name, base.unionByName(fresh))
         self._write(name, df, path, "append")
         return path
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int | None = None) -> DataFrame:
+    """One stored table read from an existing SQL database, cast to its declared schema.
+
+    With ``partition_column`` and bounds, Spark reads the table in
+    ``partitions`` parallel ranges instead of one connection; the surrogate
+    ``id`` of the stored tables is a natural choice.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", partitions))
+    df = reader.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in schemas.TABLES[name].fields])

@@ -59,7 +59,9 @@ def test_composite_reports_have_their_sections(spark, sf001):
     }
     for name, sections in expected.items():
         rows = getattr(catalog, name)(spark, sf001).collect()
-        assert {r.section for r in rows} == sections, name
+        assert {r.section for r in rows} == sections | {"header"}, name
+        assert [r.line for r in rows if r.section == "header"][0].endswith(
+            "generated at 2026-12-31 23:59:59")
         assert all(r.line for r in rows)
     top = [r for r in catalog.asset_report(spark, sf001).collect() if r.section == "top_assets"]
     assert len(top) == 15 and top[0].line.startswith("1. ")
