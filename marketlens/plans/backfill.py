@@ -53,14 +53,22 @@ def top_movers(snaps: DataFrame, k: int = 5) -> DataFrame:
 
 
 def write_rankings(store: Store, rows: DataFrame) -> None:
-    """Append backfilled rankings, replacing earlier rows of the same run times."""
-    existing = store.read("ranking_history")
-    stamps = rows.select("snapshot_date").distinct()
-    kept = existing.join(stamps, "snapshot_date", "left_anti")
-    new = rows.withColumn("created_at", F.col("snapshot_date"))
-    added = jobs.next_ids(kept, new.select(*[c for c in existing.columns if c != "id"]),
-                          ["snapshot_date", "rank_position"])
-    store.overwrite("ranking_history", kept.unionByName(added.select(*existing.columns)))
+    """Append backfilled rankings, replacing earlier backfills of the same days.
+
+    Only the backfilled days' segments of ``ranking_history`` are rewritten;
+    the regular runs of those days stay.
+    """
+    rows = rows.cache()
+    stamps = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
+    days = {s.date() for s in stamps}
+    earlier = F.col("snapshot_date").isin([F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz")
+                                           for s in stamps]) if stamps else F.lit(False)
+    columns = [c for c in store.read("ranking_history").columns if c != "id"]
+    new = rows.withColumn("created_at", F.col("snapshot_date")).select(*columns)
+    added = jobs.next_ids(None, new, ["snapshot_date", "rank_position"],
+                          base=store.max_id("ranking_history", days, ~earlier))
+    store.rewrite_days("ranking_history", days, keep=~earlier, add=added)
+    rows.unpersist()
 
 
 def write_daily_performance(store: Store, rows: DataFrame, as_of) -> None:

@@ -217,10 +217,7 @@ def append_report(spark: SparkSession, root: str) -> DataFrame:
 def replace_day(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "replace-day")
     new = jobs.volatility_rows(store.read("cryptocurrencies"), AS_OF)
-    existing = store.read("volatility_analysis")
-    table = jobs.replace_day(existing, new.select(*[c for c in existing.columns if c != "id"]),
-                             "analysis_date", AS_OF, ["symbol", "name"])
-    store.overwrite("volatility_analysis", table)
+    jobs.store_replace_day(store, "volatility_analysis", new, AS_OF, ["symbol", "name", "id"])
     return store.read("volatility_analysis")
 
 
@@ -252,11 +249,7 @@ def prune_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def prune_report_tables(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "prune-reports")
-    stored = {n: store.read(n) for n in maintenance.REPORT_RETENTION}
-    summary = maintenance.report_retention_summary(stored, AS_OF, days=90).collect()
-    for name, kept in maintenance.prune_report_tables(stored, AS_OF, days=90).items():
-        store.overwrite(name, kept)
-    return spark.createDataFrame([tuple(r) for r in summary],
+    return spark.createDataFrame(jobs.prune_segmented_reports(store, AS_OF, days=90),
                                  "table_name string, rows_kept bigint, rows_deleted bigint")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -28,14 +28,27 @@ class EmptyBatchError(RuntimeError):
     """Raised when a batch ingest finds no ticks at all."""
 
 
-def next_ids(existing: DataFrame, new: DataFrame, order: list[Column | str],
-             id_col: str = "id") -> DataFrame:
-    """``new`` with ids ``max(existing id) + 1, + 2, ...`` in ``order``."""
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_base"))
+def next_ids(existing: DataFrame | None, new: DataFrame, order: list[Column | str],
+             id_col: str = "id", base: int | None = None, bounded: bool = False) -> DataFrame:
+    """``new`` with ids ``base + 1, + 2, ...`` in ``order``.
+
+    ``base`` defaults to the largest id of ``existing``; a segmented table
+    passes it from its manifest instead of scanning the table. ``bounded``
+    says ``new`` has a small size fixed by construction (a top-k, one row per
+    run or per day); it is then numbered in one ordered window instead of the
+    distributed sort with a checkpoint.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    numbered = global_row_number(new.drop(id_col) if id_col in new.columns else new, cols, "_n")
-    return numbered.crossJoin(base).withColumn(
-        id_col, (F.col("_base") + F.col("_n")).cast("long")).drop("_base", "_n")
+    rows = new.drop(id_col) if id_col in new.columns else new
+    if bounded:
+        numbered = rows.withColumn("_n", F.row_number().over(Window.orderBy(*cols)))
+    else:
+        numbered = global_row_number(rows, cols, "_n")
+    if base is None:
+        start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_base"))
+        return numbered.crossJoin(start).withColumn(
+            id_col, (F.col("_base") + F.col("_n")).cast("long")).drop("_base", "_n")
+    return numbered.withColumn(id_col, (F.lit(base) + F.col("_n")).cast("long")).drop("_n")
 
 
 # -- ingest -------------------------------------------------------------------
@@ -95,6 +108,33 @@ def replace_day(existing: DataFrame, new: DataFrame, time_col: str, as_of: datet
     return kept.unionByName(added.select(*existing.columns))
 
 
+def numbered_rows(store: Store, name: str, new: DataFrame, order: list[str],
+                  base: int, bounded: bool = False) -> DataFrame:
+    """New rows of a store table with ids ``base + 1, ...`` in ``order``.
+
+    A row's own asset ``id`` (when it has one) is renamed ``asset_id`` first,
+    so it can end the order and make it total: a rerun gives the same ids.
+    """
+    src = new.withColumnRenamed("id", "asset_id") if "id" in new.columns else new
+    columns = [c for c in store.read(name).columns if c != "id"]
+    keys = ["asset_id" if c == "id" else c for c in order]
+    return next_ids(None, src, keys, base=base, bounded=bounded).select("id", *columns)
+
+
+def store_replace_day(store: Store, name: str, new: DataFrame, as_of: datetime,
+                      order: list[str], bounded: bool = False) -> int:
+    """``replace_day`` on a segmented store table: only the day of ``as_of`` is rewritten.
+
+    Returns the number of rows added.
+    """
+    day = {as_of.date()}
+    added = numbered_rows(store, name, new, order, store.max_id(name, day), bounded).cache()
+    store.rewrite_days(name, day, keep=None, add=added)
+    count = added.count()
+    added.unpersist()
+    return count
+
+
 def volatility_rows(assets: DataFrame, as_of: datetime) -> DataFrame:
     rows = analysis.volatility_classes(updated_today(assets, as_of), ts_lit(as_of))
     return _stamped(rows, as_of)
@@ -135,7 +175,9 @@ def upsert_daily_performance(existing: DataFrame, new: DataFrame, as_of: datetim
         .otherwise(ts_lit(as_of)).alias("created_at"),
         F.col("o.id").isNull().alias("_is_new"))
     stay = merged.where(~F.col("_is_new")).drop("_is_new")
-    added = next_ids(existing, merged.where(F.col("_is_new")).drop("_is_new"), ["report_date"])
+    # one new row per new date at most
+    added = next_ids(existing, merged.where(F.col("_is_new")).drop("_is_new"), ["report_date"],
+                     bounded=True)
     return stay.unionByName(added.select(*stay.columns)).select(
         *schemas.DAILY_PERFORMANCE.fieldNames())
 
@@ -170,34 +212,37 @@ def run_daily_analysis(store: Store, as_of: datetime, replace: bool = True) -> D
     today = updated_today(assets, as_of).persist()
     written = []
 
-    def daily_table(name: str, time_col: str, new: DataFrame, order: list[str]) -> None:
-        existing = store.read(name)
-        new = new.select(*[c for c in existing.columns if c != "id"])
+    def daily_table(name: str, new: DataFrame, order: list[str], bounded: bool) -> None:
         if replace:
-            table = replace_day(existing, new, time_col, as_of, order)
+            written.append((name, store_replace_day(store, name, new, as_of, order, bounded)))
         else:
-            table = existing.unionByName(next_ids(existing, new, order).select(*existing.columns))
-        store.overwrite(name, table)
-        written.append((name, new.count()))
-
-    daily_table("volatility_analysis", "analysis_date", volatility_rows(today, as_of), ["symbol", "name"])
-    daily_table("top_movers", "analysis_date", mover_rows(today, as_of),
-                ["movement_type", "rank_position"])
-    daily_table("market_sentiment", "analysis_date", sentiment_rows(today, as_of),
-                ["analysis_date"])
+            added = numbered_rows(store, name, new, order, store.max_id(name), bounded).cache()
+            store.append(name, added)
+            written.append((name, added.count()))
+            added.unpersist()
+
+    daily_table("volatility_analysis", volatility_rows(today, as_of), ["symbol", "name", "id"],
+                bounded=False)
+    # at most 2 * k movers and one sentiment row per run
+    daily_table("top_movers", mover_rows(today, as_of), ["movement_type", "rank_position"],
+                bounded=True)
+    daily_table("market_sentiment", sentiment_rows(today, as_of), ["analysis_date"],
+                bounded=True)
 
     perf = performance_row(assets, as_of)
     store.overwrite("daily_performance",
                     upsert_daily_performance(store.read("daily_performance"), perf, as_of))
     written.append(("daily_performance", 1))
 
-    rankings = store.read("ranking_history")
-    new_rank = ranking_rows(today, as_of).select(*[c for c in rankings.columns if c != "id"])
-    same_run = F.col("snapshot_date") == ts_lit(as_of)
-    kept = rankings.where(~same_run | F.col("snapshot_date").isNull())
-    store.overwrite("ranking_history", kept.unionByName(
-        next_ids(kept, new_rank, ["rank_position"]).select(*rankings.columns)))
+    # A rerun replaces its own snapshot only; other runs of the day stay.
+    other_runs = F.col("snapshot_date") != ts_lit(as_of)
+    day = {as_of.date()}
+    columns = [c for c in store.read("ranking_history").columns if c != "id"]
+    new_rank = next_ids(None, ranking_rows(today, as_of).select(*columns), ["rank_position"],
+                        base=store.max_id("ranking_history", day, other_runs)).cache()
+    store.rewrite_days("ranking_history", day, keep=other_runs, add=new_rank)
     written.append(("ranking_history", new_rank.count()))
+    new_rank.unpersist()
 
     append_report(store, as_of, assets)
     written.append(("crypto_reports", 1))
@@ -207,22 +252,32 @@ def run_daily_analysis(store: Store, as_of: datetime, replace: bool = True) -> D
 
 # -- maintenance ------------------------------------------------------------------
 
+def prune_segmented_reports(store: Store, as_of: datetime, days: int = 90) -> list[tuple]:
+    """Report-table retention on whole days: (table, rows kept, rows deleted) per table."""
+    out = []
+    for name, (_, factor) in maintenance.REPORT_RETENTION.items():
+        cut = maintenance.days_before_midnight(as_of, days * factor).date()
+        kept, dropped = store.drop_days_before(name, cut)
+        out.append((name, kept, dropped))
+    return out
+
+
 def run_maintenance(store: Store, as_of: datetime, days: int = 90, report_days: int = 30,
                     analyze: bool = True) -> DataFrame:
-    """Report-table and report-header retention, statistics, and a summary."""
-    names = list(maintenance.REPORT_RETENTION)
-    stored = {n: store.read(n) for n in names}
-    summary = maintenance.report_retention_summary(stored, as_of, days).collect()
+    """Report-table and report-header retention, statistics, and a summary.
+
+    Report tables drop whole expired days from their manifests (their cut-offs
+    fall on midnight); report headers are rewritten without expired rows.
+    """
+    summary = prune_segmented_reports(store, as_of, days)
     reports = store.read("crypto_reports")
     cut = maintenance.days_before_midnight(as_of, report_days)
     rsum = maintenance.retention_counts("crypto_reports", reports, "created_at", cut).collect()
-    for name, kept in maintenance.prune_report_tables(stored, as_of, days).items():
-        store.overwrite(name, kept)
     store.overwrite("crypto_reports", maintenance.prune_reports(reports, as_of, report_days))
     if analyze:
-        maintenance.analyze_tables(store.spark, {n: store.current_path(n)
-                                                 for n in names + ["crypto_reports"]})
-    rows = [tuple(r) for r in summary] + [tuple(r) for r in rsum]
+        maintenance.analyze_tables(store.spark,
+                                   {"crypto_reports": store.current_path("crypto_reports")})
+    rows = summary + [tuple(r) for r in rsum]
     return store.spark.createDataFrame(rows, "table_name string, rows_kept bigint, rows_deleted bigint")
 
 

@@ -1,16 +1,29 @@
 """Parquet table store.
 
 A store is a folder with one sub-folder per table. Parquet has no row-level
-update or delete, so a table is a sequence of versions ``v000001``,
-``v000002``, ... : a rewrite (upsert, retention, rerun of a day) writes the
-new contents into the next version, and readers take the newest version
-that Spark committed (its ``_SUCCESS`` marker exists). A rewrite therefore
-never overwrites the files it is reading, and a failed write leaves the
-previous version in place. Appends add files to the newest version.
+update or delete, so nothing is ever rewritten in place and nothing is
+deleted; changed contents always go to new files.
+
+Most tables are a sequence of versions ``v000001``, ``v000002``, ...: a
+rewrite (upsert, retention) writes the new contents into the next version,
+and readers take the newest version Spark committed (its ``_SUCCESS`` marker
+exists). A failed write leaves the previous version in place. Appends add
+files to the newest version.
+
+The report tables that gain rows every run (``SEGMENTED``) are instead a set
+of one-day segments listed in a manifest (``_manifest/000001.json``, ...).
+A segment covers a range of days; a run's rows form one new segment. A
+rerun of a day writes new segments for that day and commits a manifest that
+no longer lists the day's old ones (a multi-day segment holding the day is
+rewritten once without it); retention drops segments wholly before the
+cut-off without reading them. A daily run therefore costs the rows of its own
+day, not the whole table. Each manifest entry records the segment's day
+range, row count and largest id.
 
 A store may be opened over a read-only *seed* folder holding
 ``<table>.parquet`` files; a table not yet written in the store is read from
-the seed, and its first write creates version 1.
+the seed, and its first write creates version 1 (for a segmented table the
+seed file becomes its first segment, without copying).
 
 ``price_history`` versions are partitioned by ``day`` (date of
 ``timestamp``) so that time-window reads prune partitions, and they carry
@@ -21,9 +34,11 @@ by the fetch date.
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+import uuid
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +51,9 @@ EXTRA_COLUMNS = {"price_history": [("seq", T.LongType()), ("pos", T.IntegerType(
 PARTITION_COLUMNS = {"price_history": ("day", lambda: F.to_date("timestamp")),
                      "rejected_ticks": ("day", lambda: F.to_date("observed_at"))}
 
+# Tables kept as one-day segments, with the time column that assigns a row's day.
+SEGMENTED = {"volatility_analysis": "analysis_date", "top_movers": "analysis_date",
+             "market_sentiment": "analysis_date", "ranking_history": "snapshot_date"}
 
 class Store:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -54,28 +72,195 @@ class Store:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _versions(self, name: str) -> list[int]:
-        fs, p = self._fs_path(f"{self.root}/{name}")
+    def _numbered(self, folder: str, prefix: str, suffix: str,
+                  marker: str | None = None) -> list[int]:
+        fs, p = self._fs_path(folder)
         if not fs.exists(p):
             return []
         out = []
         for status in fs.listStatus(p):
             leaf = status.getPath().getName()
-            if leaf.startswith("v") and leaf[1:].isdigit() and fs.exists(
-                    self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(leaf[1:]))
+            core = leaf[len(prefix):len(leaf) - len(suffix)] if leaf.endswith(suffix) else ""
+            if leaf.startswith(prefix) and core.isdigit() and (
+                    marker is None or fs.exists(
+                        self._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker))):
+                out.append(int(core))
         return sorted(out)
 
+    def _versions(self, name: str) -> list[int]:
+        return self._numbered(f"{self.root}/{name}", "v", "", marker="_SUCCESS")
+
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
+    # -- segment manifests ---------------------------------------------------
+    def _manifest_dir(self, name: str) -> str:
+        return f"{self.root}/{name}/_manifest"
+
+    def _load_manifest(self, name: str) -> list[dict] | None:
+        numbers = self._numbered(self._manifest_dir(name), "", ".json")
+        if not numbers:
+            return None
+        fs, p = self._fs_path(f"{self._manifest_dir(name)}/{numbers[-1]:06d}.json")
+        reader = self._jvm.java.io.BufferedReader(
+            self._jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return json.loads("\n".join(lines))["segments"]
+
+    def _save_manifest(self, name: str, segments: list[dict]) -> None:
+        numbers = self._numbered(self._manifest_dir(name), "", ".json")
+        final = f"{self._manifest_dir(name)}/{(numbers[-1] if numbers else 0) + 1:06d}.json"
+        temp = f"{self._manifest_dir(name)}/_writing-{uuid.uuid4().hex}"
+        fs, tp = self._fs_path(temp)
+        out = fs.create(tp, False)
+        out.write(bytearray(json.dumps({"segments": segments}, indent=0).encode("utf-8")))
+        out.close()
+        if not fs.rename(tp, self._jvm.org.apache.hadoop.fs.Path(final)):
+            raise RuntimeError(f"could not commit manifest {final}")
+
+    def _segment_entry(self, name: str, path: str, stats: dict) -> list[dict]:
+        if not stats.get("rows"):
+            return []
+        return [{"path": path, "first": stats["first"].isoformat() if stats["first"] else None,
+                 "last": stats["last"].isoformat() if stats["last"] else None,
+                 "rows": int(stats["rows"]), "max_id": stats["max_id"],
+                 "nulls": int(stats["nulls"])}]
+
+    def _stats_columns(self, name: str) -> list[Column]:
+        day = F.to_date(SEGMENTED[name])
+        return [F.min(day).alias("first"), F.max(day).alias("last"),
+                F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"),
+                F.count_if(day.isNull()).alias("nulls")]
+
+    def _segment_stats(self, name: str, path: str) -> list[dict]:
+        """Manifest entry for existing Parquet data at ``path`` (one scan)."""
+        df = self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+        return self._segment_entry(name, path, df.agg(*self._stats_columns(name)).collect()[0]
+                                   .asDict())
+
+    def _write_segment(self, name: str, df: DataFrame) -> list[dict]:
+        """Write ``df`` as one new segment; its statistics are observed while writing."""
+        folder = f"{self.root}/{name}/seg-{uuid.uuid4().hex[:12]}"
+        seen = Observation(f"segment-{uuid.uuid4().hex[:8]}")
+        self._conform(name, df).observe(seen, *self._stats_columns(name)).write.parquet(folder)
+        return self._segment_entry(name, folder, seen.get)
+
+    def segments(self, name: str) -> list[dict]:
+        """Manifest entries of a segmented table.
+
+        On first use the table's existing data (a seed file or a plain
+        version) becomes one multi-day segment in place, without copying.
+        """
+        current = self._load_manifest(name)
+        if current is None:
+            source = self.current_path(name)
+            if source is None and self.seed and self._exists(f"{self.seed}/{name}.parquet"):
+                source = f"{self.seed}/{name}.parquet"
+            current = self._segment_stats(name, source) if source else []
+            self._save_manifest(name, current)
+        return current
+
+    def _read_segments(self, name: str, entries: list[dict]) -> DataFrame:
+        schema = schemas.TABLES[name]
+        if not entries:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[e["path"] for e in entries])
+
+    @staticmethod
+    def _covers(entry: dict, days: set[str]) -> bool:
+        return entry["first"] is not None and any(entry["first"] <= d <= entry["last"]
+                                                  for d in days)
+
+    def rewrite_days(self, name: str, days: set[date], keep: Column | None = None,
+                     add: DataFrame | None = None) -> None:
+        """Replace the given days of a segmented table.
+
+        Rows of those days that satisfy ``keep`` stay (none when ``keep`` is
+        None) and ``add`` is appended; together they form one new segment.
+        Only segments holding one of the days are read: their rows of other
+        days are written back once as a single segment, so the next rerun of
+        the day touches that day's rows alone.
+        """
+        entries = self.segments(name)
+        names = {d.isoformat() for d in days}
+        touched = [e for e in entries if self._covers(e, names)]
+        rest = [e for e in entries if not self._covers(e, names)]
+        day = F.to_date(SEGMENTED[name])
+        in_days = day.isin([F.lit(d).cast("date") for d in sorted(names)]) if names \
+            else F.lit(False)
+        fresh = []
+        old = self._read_segments(name, touched) if touched else None
+        if old is not None and any(e["first"] != e["last"] or e["nulls"] for e in touched):
+            fresh += self._write_segment(name, old.where(~in_days | day.isNull()))
+        parts = []
+        if old is not None and keep is not None:
+            parts.append(old.where(in_days & keep))
+        if add is not None:
+            parts.append(add.select(*schemas.TABLES[name].fieldNames()))
+        if parts:
+            combined = parts[0]
+            for p in parts[1:]:
+                combined = combined.unionByName(p)
+            fresh += self._write_segment(name, combined)
+        self._save_manifest(name, rest + fresh)
+
+    def max_id(self, name: str, days: set[date] = frozenset(), keep: Column | None = None) -> int:
+        """Largest id the table keeps when ``days`` are rewritten with ``keep``."""
+        entries = self.segments(name)
+        names = {d.isoformat() for d in days}
+        best = max([e["max_id"] for e in entries
+                    if not self._covers(e, names) and e["max_id"] is not None], default=0)
+        touched = [e for e in entries if self._covers(e, names)]
+        if touched:
+            day = F.to_date(SEGMENTED[name])
+            in_days = day.isin([F.lit(d).cast("date") for d in sorted(names)])
+            stays = ~in_days | day.isNull()
+            if keep is not None:
+                stays = stays | (in_days & keep)
+            inside = self._read_segments(name, touched).where(stays) \
+                .agg(F.max("id")).collect()[0][0]
+            best = max(best, inside or 0)
+        return best
+
+    def drop_days_before(self, name: str, cut: date) -> tuple[int, int]:
+        """Retention on whole days: rows of days before ``cut`` leave the table.
+
+        Segments wholly before the cut are dropped from the manifest without
+        reading them; only a segment that straddles the cut is rewritten.
+        Rows with a NULL time are kept. Returns (rows kept, rows deleted).
+        """
+        entries = self.segments(name)
+        edge = cut.isoformat()
+        keep, straddle, gone = [], [], []
+        for e in entries:
+            if e["first"] is None or e["first"] >= edge:
+                keep.append(e)
+            elif e["last"] < edge and not e["nulls"]:
+                gone.append(e)
+            else:
+                straddle.append(e)
+        deleted = sum(e["rows"] for e in gone)
+        if straddle:
+            day = F.to_date(SEGMENTED[name])
+            rows = self._read_segments(name, straddle).where(day.isNull() | (day >= F.lit(edge).cast("date")))
+            fresh = self._write_segment(name, rows)
+            deleted += sum(e["rows"] for e in straddle) - sum(e["rows"] for e in fresh)
+            keep += fresh
+        self._save_manifest(name, keep)
+        return sum(e["rows"] for e in keep), deleted
+
     # -- reads ---------------------------------------------------------------
     def current_path(self, name: str) -> str | None:
         versions = self._versions(name)
         return self._version_path(name, versions[-1]) if versions else None
 
     def has(self, name: str) -> bool:
-        if self.current_path(name):
+        if self.current_path(name) or (name in SEGMENTED and self._load_manifest(name)):
             return True
         return bool(self.seed) and self._exists(f"{self.seed}/{name}.parquet")
 
@@ -83,9 +268,21 @@ class Store:
              extras: bool = False) -> DataFrame:
         """The table's rows with its declared columns (plus extras on request).
 
-        ``since`` and ``until`` (inclusive days) prune day partitions of a
-        partitioned table; callers still filter the time column itself.
+        ``since`` and ``until`` (inclusive days) prune day partitions or
+        segments; callers still filter the time column itself.
         """
+        if name in SEGMENTED:
+            entries = self._load_manifest(name)
+            if entries is not None:
+                lo = since.date().isoformat() if since else None
+                hi = until.date().isoformat() if until else None
+                chosen = [e for e in entries if e["first"] is None or e["nulls"] or (
+                    (lo is None or e["last"] >= lo) and (hi is None or e["first"] <= hi))]
+                return self._read_segments(name, chosen)
+        return self._read_plain(name, since=since, until=until, extras=extras)
+
+    def _read_plain(self, name: str, *, since: datetime | None = None,
+                    until: datetime | None = None, extras: bool = False) -> DataFrame:
         schema = schemas.TABLES[name]
         extra = EXTRA_COLUMNS.get(name, [])
         path = self.current_path(name)
@@ -134,7 +331,10 @@ class Store:
         writer.parquet(path)
 
     def overwrite(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's next version and return its path."""
+        """Write ``df`` as the table's whole new contents and return where it went."""
+        if name in SEGMENTED:
+            self._save_manifest(name, self._write_segment(name, df))
+            return self._manifest_dir(name)
         versions = self._versions(name)
         path = self._version_path(name, (versions[-1] if versions else 0) + 1)
         self._write(name, df, path, "errorifexists")
@@ -142,6 +342,9 @@ class Store:
 
     def append(self, name: str, df: DataFrame) -> str:
         """Add rows to the newest version (creating version 1 from the seed)."""
+        if name in SEGMENTED:
+            self.rewrite_days(name, set(), add=df)
+            return self._manifest_dir(name)
         path = self.current_path(name)
         if path is None:
             base = self.read(name, extras=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from marketlens.plans import catalog, jobs
@@ -71,3 +73,30 @@ def test_ingest_batch_rerun_appends_nothing(spark, sf001, workdir):
     state2 = _rows(jobs.ingest_batch(store, responses)["state"], ["id"])
     assert state1 == state2
     assert store.read("price_history").count() == history1
+
+
+def test_rerun_rewrites_only_its_day(spark, sf001, workdir):
+    store = Store(spark, workdir, seed=sf001)
+    jobs.run_daily_analysis(store, catalog.AS_OF)
+    first = store.segments("volatility_analysis")
+    jobs.run_daily_analysis(store, catalog.AS_OF)
+    second = store.segments("volatility_analysis")
+    older = [e for e in first if e["last"] != "2026-12-31" or e["first"] != e["last"]]
+    assert older and older == [e for e in second if e in older]
+    today = [e for e in second if e["first"] == e["last"] == "2026-12-31"]
+    assert len(today) == 1 and today[0] not in first
+    total = sum(e["rows"] for e in second)
+    assert total == store.read("volatility_analysis").count()
+
+
+def test_retention_drops_whole_days(spark, sf001, workdir):
+    store = Store(spark, workdir, seed=sf001)
+    stored = store.read("market_sentiment").count()
+    cut = (catalog.AS_OF - timedelta(days=180)).date()
+    kept, dropped = store.drop_days_before("market_sentiment", cut)
+    assert kept + dropped == stored
+    rows = store.read("market_sentiment")
+    assert rows.count() == kept
+    assert rows.where(F.to_date("analysis_date") < F.lit(cut.isoformat()).cast("date")).count() == 0
+    again = store.drop_days_before("market_sentiment", cut)
+    assert again == (kept, 0)
