@@ -8,7 +8,9 @@ Most tables are a sequence of versions ``v000001``, ``v000002``, ...: a
 rewrite (upsert, retention) writes the new contents into the next version,
 and readers take the newest version Spark committed (its ``_SUCCESS`` marker
 exists). A failed write leaves the previous version in place. Appends add
-files to the newest version.
+files to the newest version; the first append to a table that exists only
+in the seed writes just the new rows, and version 1 refers to the seed file
+for the rest.
 
 The report tables that gain rows every run (``SEGMENTED``) are instead a set
 of one-day segments listed in a manifest (``_manifest/000001.json``, ...).
@@ -298,6 +300,13 @@ class Store:
                 df = df.where(F.col(part[0]) >= date_lit(since.date()))
             if part is not None and until is not None:
                 df = df.where(F.col(part[0]) <= date_lit(until.date()))
+            base = self._seed_of(path)
+            if base is not None:
+                seeded = self.spark.read.schema(schema).parquet(base)
+                for col, dtype in extra:
+                    seeded = seeded.withColumn(col, F.lit(None).cast(dtype))
+                df = df.select(*schema.fieldNames(), *[c for c, _ in extra]).unionByName(
+                    seeded.select(*schema.fieldNames(), *[c for c, _ in extra]))
         elif self.seed and self._exists(f"{self.seed}/{name}.parquet"):
             df = self.spark.read.schema(schema).parquet(f"{self.seed}/{name}.parquet")
             for col, dtype in extra:
@@ -340,16 +349,34 @@ class Store:
         self._write(name, df, path, "errorifexists")
         return path
 
+    # A version may name a seed file whose rows belong to it: the file
+    # ``_seed`` in the version folder holds that path (Spark skips files whose
+    # names start with an underscore). The first append to a seeded table
+    # thus writes only the new rows instead of copying the seed.
+    def _seed_of(self, version_path: str) -> str | None:
+        fs, p = self._fs_path(f"{version_path}/_seed")
+        if not fs.exists(p):
+            return None
+        reader = self._jvm.java.io.BufferedReader(
+            self._jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        text = reader.readLine()
+        reader.close()
+        return text
+
     def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to the newest version (creating version 1 from the seed)."""
+        """Add rows to the newest version (version 1 refers to the seed, if any)."""
         if name in SEGMENTED:
             self.rewrite_days(name, set(), add=df)
             return self._manifest_dir(name)
         path = self.current_path(name)
         if path is None:
-            base = self.read(name, extras=True)
-            fresh = self._conform(name, df).select(*base.columns)
-            return self.overwrite(name, base.unionByName(fresh))
+            path = self._version_path(name, 1)
+            seed = f"{self.seed}/{name}.parquet" if self.seed else None
+            if seed and self._exists(seed):
+                fs, p = self._fs_path(f"{path}/_seed")
+                out = fs.create(p, False)
+                out.write(bytearray(seed.encode("utf-8")))
+                out.close()
         self._write(name, df, path, "append")
         return path
 
