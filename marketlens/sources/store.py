@@ -15,12 +15,13 @@ for the rest.
 The report tables that gain rows every run (``SEGMENTED``) are instead a set
 of one-day segments listed in a manifest (``_manifest/000001.json``, ...).
 A segment covers a range of days; a run's rows form one new segment. A
-rerun of a day writes new segments for that day and commits a manifest that
-no longer lists the day's old ones (a multi-day segment holding the day is
-rewritten once without it); retention drops segments wholly before the
-cut-off without reading them. A daily run therefore costs the rows of its own
-day, not the whole table. Each manifest entry records the segment's day
-range, row count and largest id.
+rerun of a day writes a new segment for that day and commits a manifest that
+no longer lists the day's old one-day segment, or lists a multi-day segment
+with that day excluded; retention drops segments wholly before the cut-off
+and gives a straddling one a floor. No data of another day is ever
+rewritten, so a daily run costs the rows of its own day, not the whole
+table. Each manifest entry records the segment's day range, visible row
+count, largest id, and any excluded days or floor.
 
 A store may be opened over a read-only *seed* folder holding
 ``<table>.parquet`` files; a table not yet written in the store is read from
@@ -167,26 +168,66 @@ class Store:
             self._save_manifest(name, current)
         return current
 
+    def _hidden_filter(self, name: str, entry: dict) -> Column | None:
+        """Rows of ``entry`` still visible: not in excluded days, not below its floor."""
+        day = F.to_date(SEGMENTED[name])
+        conds = []
+        if entry.get("floor"):
+            conds.append(day >= F.lit(entry["floor"]).cast("date"))
+        if entry.get("exclude"):
+            conds.append(~day.isin([F.lit(d).cast("date") for d in entry["exclude"]]))
+        if not conds:
+            return None
+        visible = conds[0]
+        for c in conds[1:]:
+            visible = visible & c
+        return day.isNull() | visible
+
     def _read_segments(self, name: str, entries: list[dict]) -> DataFrame:
         schema = schemas.TABLES[name]
-        if not entries:
+        plain = [e["path"] for e in entries if self._hidden_filter(name, e) is None]
+        parts = [self.spark.read.schema(schema).parquet(*plain)] if plain else []
+        for e in entries:
+            visible = self._hidden_filter(name, e)
+            if visible is not None:
+                parts.append(self.spark.read.schema(schema).parquet(e["path"]).where(visible))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[e["path"] for e in entries])
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    @staticmethod
+    def _span(entry: dict) -> tuple[str | None, str | None]:
+        """First and last visible day of a segment (NULL-day rows aside)."""
+        first = entry["first"]
+        if first is not None and entry.get("floor") and entry["floor"] > first:
+            first = entry["floor"]
+        return first, entry["last"]
+
+    def _covers(self, entry: dict, days: set[str]) -> bool:
+        first, last = self._span(entry)
+        hidden = set(entry.get("exclude", []))
+        return first is not None and any(first <= d <= last and d not in hidden for d in days)
 
     @staticmethod
-    def _covers(entry: dict, days: set[str]) -> bool:
-        return entry["first"] is not None and any(entry["first"] <= d <= entry["last"]
-                                                  for d in days)
+    def _single_day(entry: dict) -> bool:
+        return entry["first"] is not None and entry["first"] == entry["last"] \
+            and not entry["nulls"]
+
+    def _count(self, name: str, entry: dict, cond: Column) -> int:
+        return self._read_segments(name, [entry]).where(cond).count()
 
     def rewrite_days(self, name: str, days: set[date], keep: Column | None = None,
                      add: DataFrame | None = None) -> None:
         """Replace the given days of a segmented table.
 
         Rows of those days that satisfy ``keep`` stay (none when ``keep`` is
-        None) and ``add`` is appended; together they form one new segment.
-        Only segments holding one of the days are read: their rows of other
-        days are written back once as a single segment, so the next rerun of
-        the day touches that day's rows alone.
+        None) and ``add`` is appended; together they form one new segment. A
+        one-day segment of a replaced day leaves the manifest; a segment
+        spanning more days stays listed with the replaced days excluded, so
+        no other day's rows are ever rewritten.
         """
         entries = self.segments(name)
         names = {d.isoformat() for d in days}
@@ -195,36 +236,45 @@ class Store:
         day = F.to_date(SEGMENTED[name])
         in_days = day.isin([F.lit(d).cast("date") for d in sorted(names)]) if names \
             else F.lit(False)
-        fresh = []
-        old = self._read_segments(name, touched) if touched else None
-        if old is not None and any(e["first"] != e["last"] or e["nulls"] for e in touched):
-            fresh += self._write_segment(name, old.where(~in_days | day.isNull()))
         parts = []
-        if old is not None and keep is not None:
-            parts.append(old.where(in_days & keep))
+        if touched and keep is not None:
+            parts.append(self._read_segments(name, touched).where(in_days & keep))
         if add is not None:
             parts.append(add.select(*schemas.TABLES[name].fieldNames()))
+        fresh = []
         if parts:
             combined = parts[0]
             for p in parts[1:]:
                 combined = combined.unionByName(p)
-            fresh += self._write_segment(name, combined)
-        self._save_manifest(name, rest + fresh)
+            fresh = self._write_segment(name, combined)
+        narrowed = []
+        for e in touched:
+            if self._single_day(e):
+                continue
+            first, last = self._span(e)
+            gone = sorted(d for d in names if first <= d <= last)
+            hidden = self._count(name, e, in_days)
+            narrowed.append({**e, "exclude": sorted(set(e.get("exclude", [])) | set(gone)),
+                             "rows": e["rows"] - hidden})
+        self._save_manifest(name, rest + narrowed + fresh)
 
     def max_id(self, name: str, days: set[date] = frozenset(), keep: Column | None = None) -> int:
-        """Largest id the table keeps when ``days`` are rewritten with ``keep``."""
+        """Base for new ids when ``days`` are rewritten with ``keep``.
+
+        The largest recorded id of every segment that stays listed, and of the
+        kept rows of the rewritten days. It depends only on what stays, so a
+        rerun gets the same base.
+        """
         entries = self.segments(name)
         names = {d.isoformat() for d in days}
-        best = max([e["max_id"] for e in entries
-                    if not self._covers(e, names) and e["max_id"] is not None], default=0)
         touched = [e for e in entries if self._covers(e, names)]
-        if touched:
+        listed = [e for e in entries if not self._covers(e, names)] + \
+            [e for e in touched if not self._single_day(e)]
+        best = max([e["max_id"] for e in listed if e["max_id"] is not None], default=0)
+        if touched and keep is not None:
             day = F.to_date(SEGMENTED[name])
             in_days = day.isin([F.lit(d).cast("date") for d in sorted(names)])
-            stays = ~in_days | day.isNull()
-            if keep is not None:
-                stays = stays | (in_days & keep)
-            inside = self._read_segments(name, touched).where(stays) \
+            inside = self._read_segments(name, touched).where(in_days & keep) \
                 .agg(F.max("id")).collect()[0][0]
             best = max(best, inside or 0)
         return best
@@ -232,27 +282,25 @@ class Store:
     def drop_days_before(self, name: str, cut: date) -> tuple[int, int]:
         """Retention on whole days: rows of days before ``cut`` leave the table.
 
-        Segments wholly before the cut are dropped from the manifest without
-        reading them; only a segment that straddles the cut is rewritten.
-        Rows with a NULL time are kept. Returns (rows kept, rows deleted).
+        Segments wholly before the cut leave the manifest; a segment that
+        straddles it stays listed with the cut as its floor. No data is
+        rewritten. Rows with a NULL time are kept. Returns (rows kept, rows
+        deleted).
         """
         entries = self.segments(name)
         edge = cut.isoformat()
-        keep, straddle, gone = [], [], []
+        day = F.to_date(SEGMENTED[name])
+        keep, deleted = [], 0
         for e in entries:
-            if e["first"] is None or e["first"] >= edge:
+            first, last = self._span(e)
+            if first is None or first >= edge:
                 keep.append(e)
-            elif e["last"] < edge and not e["nulls"]:
-                gone.append(e)
+            elif last < edge and not e["nulls"]:
+                deleted += e["rows"]
             else:
-                straddle.append(e)
-        deleted = sum(e["rows"] for e in gone)
-        if straddle:
-            day = F.to_date(SEGMENTED[name])
-            rows = self._read_segments(name, straddle).where(day.isNull() | (day >= F.lit(edge).cast("date")))
-            fresh = self._write_segment(name, rows)
-            deleted += sum(e["rows"] for e in straddle) - sum(e["rows"] for e in fresh)
-            keep += fresh
+                hidden = self._count(name, e, day < F.lit(edge).cast("date"))
+                deleted += hidden
+                keep.append({**e, "floor": edge, "rows": e["rows"] - hidden})
         self._save_manifest(name, keep)
         return sum(e["rows"] for e in keep), deleted
 
@@ -279,7 +327,8 @@ class Store:
                 lo = since.date().isoformat() if since else None
                 hi = until.date().isoformat() if until else None
                 chosen = [e for e in entries if e["first"] is None or e["nulls"] or (
-                    (lo is None or e["last"] >= lo) and (hi is None or e["first"] <= hi))]
+                    (lo is None or e["last"] >= lo)
+                    and (hi is None or self._span(e)[0] <= hi))]
                 return self._read_segments(name, chosen)
         return self._read_plain(name, since=since, until=until, extras=extras)
 
