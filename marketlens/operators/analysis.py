@@ -166,14 +166,18 @@ def performance(rows: DataFrame, report_date: Column, by: list[str] | None = Non
 def ranking(rows: DataFrame, stamp: Column, by: list[str] | None = None) -> DataFrame:
     """Number rows 1..n by market cap descending, NULL caps last, then id.
 
-    The feed's own rank is ignored. A single run is numbered by a distributed
-    sort; a backfill ranks each day in its own window, days in parallel.
+    The feed's own rank is ignored. Rows are numbered by a distributed sort,
+    never in one task per run or per day, however many assets a day holds.
     """
     by = by or []
     order = [_c("market_cap_usd").desc_nulls_last(), _c("id").asc()]
     if by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        numbered = rows.withColumn("rank_position", F.row_number().over(w))
+        # Number all groups in one distributed sort, then restart at 1 per
+        # group: each group's first position is one small row per group.
+        overall = global_row_number(rows, [*[_c(b).asc() for b in by], *order], "_overall")
+        starts = overall.groupBy(*by).agg(F.min("_overall").alias("_start"))
+        numbered = overall.join(starts, by).withColumn(
+            "rank_position", _c("_overall") - _c("_start") + 1)
     else:
         numbered = global_row_number(rows, order, "rank_position")
     return numbered.select(
