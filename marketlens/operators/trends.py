@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,8 +102,9 @@ def weekly_trends(rankings: DataFrame, as_of: datetime, days: int = 7,
     """Per (symbol, name) with at least ``min_points`` rows: mean price and three labels.
 
     One aggregation per (symbol, name) also keeps each group's first and last
-    row; a window over the few groups of a symbol then finds the symbol's own
-    first and last price, so the table is scanned and shuffled once.
+    row; a second aggregation per symbol (partial on the map side, so a symbol
+    shared by many names is no single task's load) finds the symbol's own first
+    and last price, joined back on the symbol.
     """
     rows = trailing_days(rankings, "snapshot_date", as_of, days)
     order = F.struct("snapshot_date", "id")
@@ -116,9 +117,9 @@ def weekly_trends(rankings: DataFrame, as_of: datetime, days: int = 7,
         mean_above("volume_24hr", 100_000).alias("_vol_med"),
         F.min(F.struct(order.alias("k"), F.col("price_usd").alias("p"))).alias("_first"),
         F.max(F.struct(order.alias("k"), F.col("price_usd").alias("p"))).alias("_last"))
-    w = Window.partitionBy("symbol")
-    g = g.withColumn("first_price", F.min("_first").over(w).getField("p")) \
-         .withColumn("last_price", F.max("_last").over(w).getField("p"))
+    ends = g.groupBy("symbol").agg(F.min("_first").getField("p").alias("first_price"),
+                                   F.max("_last").getField("p").alias("last_price"))
+    g = g.join(ends, "symbol")
     pct = _pct_change()
     ratio = F.try_divide(F.col("_sd"), F.col("_mean"))
     return g.where(F.col("_n") >= min_points).select(

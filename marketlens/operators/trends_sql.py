@@ -96,3 +96,26 @@ GROUP BY symbol, trade_date
 """
 
 DAILY_MARKET_SERIES_HISTORY_SQL = _series(_DAILY_SNAPSHOTS, "volume_24hr", 2)
+
+WEEKLY_TRENDS_SQL = f"""
+WITH r AS (SELECT * FROM ranking_history WHERE snapshot_date >= {_WEEK}),
+p AS (SELECT symbol, CASE WHEN f <> 0 THEN (l - f) * 100 / f END AS pct
+      FROM (SELECT symbol, arg_min_null(price_usd, (snapshot_date, id)) AS f,
+                   arg_max_null(price_usd, (snapshot_date, id)) AS l
+            FROM r GROUP BY symbol)),
+g AS (SELECT symbol, name, count(*) AS n,
+             {exact_mean('price_usd', 8, 8, 'DECIMAL(20,8)')} AS avg_price,
+             stddev_samp(price_usd::DOUBLE) / avg(price_usd::DOUBLE) AS ratio,
+             sum(volume_24hr) > 1000000 * count(volume_24hr) AS vol_high,
+             sum(volume_24hr) > 100000 * count(volume_24hr) AS vol_med
+      FROM r GROUP BY symbol, name HAVING count(*) >= 3)
+SELECT g.symbol, g.name, g.avg_price,
+       CASE WHEN p.pct > 5 THEN 'bullish' WHEN p.pct < -5 THEN 'bearish'
+            ELSE 'sideways' END AS price_trend,
+       CASE WHEN ratio > 0.1 THEN 'high_volatility' WHEN ratio > 0.05 THEN 'medium_volatility'
+            ELSE 'low_volatility' END AS volatility_trend,
+       CASE WHEN vol_high THEN 'high_volume' WHEN vol_med THEN 'medium_volume'
+            ELSE 'low_volume' END AS volume_trend,
+       n::INTEGER AS days_analyzed
+FROM g JOIN p ON g.symbol = p.symbol
+"""
