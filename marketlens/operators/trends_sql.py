@@ -119,3 +119,36 @@ SELECT g.symbol, g.name, g.avg_price,
        n::INTEGER AS days_analyzed
 FROM g JOIN p ON g.symbol = p.symbol
 """
+
+
+def _correlations(rows: str, volume: str) -> str:
+    pair = ("covar_samp({x}, {y}) / nullif(stddev_samp({x}) * stddev_samp({y}), 0)")
+
+    def corr(x, y):
+        both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+        return pair.format(x=f"CASE WHEN {both} THEN {x} END",
+                           y=f"CASE WHEN {both} THEN {y} END")
+
+    return f"""
+WITH s AS (SELECT trade_date, avg(price_usd::DOUBLE) AS p, avg({volume}::DOUBLE) AS v,
+                  sum(market_cap_usd::DOUBLE) AS c, avg(change_percent_24hr::DOUBLE) AS ch
+           FROM ({rows}) GROUP BY trade_date HAVING count(*) > 10),
+k AS (SELECT {corr('p', 'v')} AS price_volume, {corr('c', 'ch')} AS marketcap_change FROM s),
+t AS (SELECT 'price_volume' AS correlation_type,
+             'Correlation between daily mean price and daily mean volume' AS description,
+             price_volume AS x FROM k
+      UNION ALL
+      SELECT 'marketcap_change', 'Correlation between daily total market cap and daily mean change',
+             marketcap_change FROM k)
+SELECT correlation_type, description, round(x::DECIMAL(38,18), 4)::DECIMAL(5,4) AS correlation_value,
+       CASE WHEN abs(x) > 0.7 THEN 'strong' WHEN abs(x) > 0.3 THEN 'moderate' ELSE 'weak' END
+         AS significance
+FROM t
+"""
+
+
+MARKET_CORRELATIONS_SQL = _correlations(
+    f"SELECT *, created_at::DATE AS trade_date FROM cryptocurrencies WHERE created_at >= {_MONTH}",
+    "volume_usd_24hr")
+
+MARKET_CORRELATIONS_HISTORY_SQL = _correlations(_DAILY_SNAPSHOTS, "volume_24hr")
