@@ -178,3 +178,30 @@ def daily_asset_snapshots(ticks: DataFrame) -> DataFrame:
            .select("snapshot_day", "id", "_latest.*"))
     return out.select("snapshot_day", *schemas.ASSET_COLUMNS,
                       F.col("observed_at").alias("created_at"))
+
+
+def feed_quality(responses: DataFrame) -> DataFrame:
+    """Per fetch date: how the landed feed responses and their ticks fared.
+
+    Columns: ``day``, ``responses`` (distinct landings), ``failed`` (HTTP
+    status other than 200), ``no_data`` (status 200 but the body is missing,
+    does not parse, or has no ``data``), ``ticks`` (asset elements) and
+    ``rejected`` (ticks that fail validation). A response landed twice counts
+    once. Both sides are per-day aggregates with map-side partial steps,
+    joined on the day.
+    """
+    parsed = landed.successful(responses).select("seq", F.col("data_text").isNotNull()
+                                                 .alias("_has_data"))
+    flags = responses.select("seq", F.to_date("observed_at").alias("day"), "status") \
+        .join(parsed, "seq", "left").dropDuplicates(["seq"])
+    per_response = flags.groupBy("day").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("status") != 200).alias("failed"),
+        F.count_if((F.col("status") == 200) & ~F.coalesce(F.col("_has_data"), F.lit(False)))
+        .alias("no_data"))
+    per_tick = landed_ticks(responses).groupBy(F.to_date("observed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
+    out = per_response.join(per_tick, "day", "left")
+    return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                               for c in ("responses", "failed", "no_data", "ticks", "rejected")])

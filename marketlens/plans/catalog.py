@@ -86,6 +86,11 @@ def rejected_ticks(spark: SparkSession, root: str) -> DataFrame:
     return ingest.split_validated(ingest.landed_ticks(_responses(spark, root)))[1]
 
 
+def feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch date: landed responses, failures, data-less bodies, ticks, rejections."""
+    return ingest.feed_quality(_responses(spark, root))
+
+
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.reject_counts(ingest.landed_ticks(_responses(spark, root)))
 

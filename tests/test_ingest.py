@@ -171,3 +171,14 @@ def test_sf001_matches_reference(spark, sf001):
     raw = [(s, o, p, *[ref.text(a.get(f)) for f in ref.FIELDS])
            for s, o, p, a in ref.elements(rows, objects=False) if p < 10]
     _same([tuple(r) for r in catalog.scan_asset_list(spark, sf001).collect()], raw)
+
+
+def test_feed_quality(spark, hand_rows):
+    r = ingest.feed_quality(_responses(spark, hand_rows)).collect()
+    assert len(r) == 1
+    rows = ref.dedupe([dict(zip(schemas.LANDED_RESPONSES.fieldNames(), x)) for x in hand_rows])
+    validated = ref.validated(rows)
+    q = r[0]
+    assert (q.responses, q.failed, q.no_data) == (9, 2, 2)
+    assert q.ticks == len(validated) == 18
+    assert q.rejected == sum(v[-1] is not None for v in validated)
