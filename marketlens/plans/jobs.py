@@ -238,8 +238,10 @@ def run_daily_analysis(store: Store, as_of: datetime, replace: bool = True) -> D
     other_runs = F.col("snapshot_date") != ts_lit(as_of)
     day = {as_of.date()}
     columns = [c for c in store.read("ranking_history").columns if c != "id"]
-    new_rank = next_ids(None, ranking_rows(today, as_of).select(*columns), ["rank_position"],
-                        base=store.max_id("ranking_history", day, other_runs)).cache()
+    # rank positions already number the snapshot 1..n in the id order
+    base = store.max_id("ranking_history", day, other_runs)
+    new_rank = ranking_rows(today, as_of).select(*columns).withColumn(
+        "id", (F.lit(base) + F.col("rank_position")).cast("long")).cache()
     store.rewrite_days("ranking_history", day, keep=other_runs, add=new_rank)
     written.append(("ranking_history", new_rank.count()))
     new_rank.unpersist()
