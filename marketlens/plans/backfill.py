@@ -9,7 +9,7 @@ step groups by day, so days are processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import analysis, ingest
@@ -65,8 +65,16 @@ def write_rankings(store: Store, rows: DataFrame) -> None:
                                            for s in stamps]) if stamps else F.lit(False)
     columns = [c for c in store.read("ranking_history").columns if c != "id"]
     new = rows.withColumn("created_at", F.col("snapshot_date")).select(*columns)
-    added = jobs.next_ids(None, new, ["snapshot_date", "rank_position"],
-                          base=store.max_id("ranking_history", days, ~earlier))
+    # Ids follow (snapshot_date, rank_position): a day's rows are numbered
+    # 1..n already, so an id is the base, plus the rows of earlier days
+    # (cumulative counts over one row per day), plus the rank position.
+    base = store.max_id("ranking_history", days, ~earlier)
+    per_day = new.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("snapshot_date",
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    added = new.join(offsets, "snapshot_date").withColumn(
+        "id", (F.lit(base) + F.col("_off") + F.col("rank_position")).cast("long")).drop("_off")
     store.rewrite_days("ranking_history", days, keep=~earlier, add=added)
     rows.unpersist()
 

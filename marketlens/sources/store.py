@@ -39,7 +39,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -211,10 +211,18 @@ class Store:
         hidden = set(entry.get("exclude", []))
         return first is not None and any(first <= d <= last and d not in hidden for d in days)
 
-    @staticmethod
-    def _single_day(entry: dict) -> bool:
-        return entry["first"] is not None and entry["first"] == entry["last"] \
-            and not entry["nulls"]
+    def _within(self, entry: dict, days: set[str]) -> bool:
+        """Whether every visible day of ``entry`` is one of ``days`` (no NULL days)."""
+        first, last = self._span(entry)
+        if first is None or entry["nulls"]:
+            return False
+        hidden = set(entry.get("exclude", []))
+        day, end = date.fromisoformat(first), date.fromisoformat(last)
+        while day <= end:
+            if day.isoformat() not in days and day.isoformat() not in hidden:
+                return False
+            day += timedelta(days=1)
+        return True
 
     def _count(self, name: str, entry: dict, cond: Column) -> int:
         return self._read_segments(name, [entry]).where(cond).count()
@@ -225,9 +233,9 @@ class Store:
 
         Rows of those days that satisfy ``keep`` stay (none when ``keep`` is
         None) and ``add`` is appended; together they form one new segment. A
-        one-day segment of a replaced day leaves the manifest; a segment
-        spanning more days stays listed with the replaced days excluded, so
-        no other day's rows are ever rewritten.
+        segment whose days are all replaced leaves the manifest; one that also
+        holds other days stays listed with the replaced days excluded, so no
+        other day's rows are ever rewritten.
         """
         entries = self.segments(name)
         names = {d.isoformat() for d in days}
@@ -249,7 +257,7 @@ class Store:
             fresh = self._write_segment(name, combined)
         narrowed = []
         for e in touched:
-            if self._single_day(e):
+            if self._within(e, names):
                 continue
             first, last = self._span(e)
             gone = sorted(d for d in names if first <= d <= last)
@@ -269,7 +277,7 @@ class Store:
         names = {d.isoformat() for d in days}
         touched = [e for e in entries if self._covers(e, names)]
         listed = [e for e in entries if not self._covers(e, names)] + \
-            [e for e in touched if not self._single_day(e)]
+            [e for e in touched if not self._within(e, names)]
         best = max([e["max_id"] for e in listed if e["max_id"] is not None], default=0)
         if touched and keep is not None:
             day = F.to_date(SEGMENTED[name])

@@ -100,3 +100,16 @@ def test_retention_drops_whole_days(spark, sf001, workdir):
     assert rows.where(F.to_date("analysis_date") < F.lit(cut.isoformat()).cast("date")).count() == 0
     again = store.drop_days_before("market_sentiment", cut)
     assert again == (kept, 0)
+
+
+def test_backfill_rerun_changes_nothing(spark, sf001, workdir):
+    from marketlens.plans import backfill
+    store = Store(spark, workdir, seed=sf001)
+    responses = catalog.read_table(spark, sf001, "landed_responses")
+    rows = backfill.ranking_snapshots(backfill.daily_snapshots(responses))
+    backfill.write_rankings(store, rows)
+    once = _rows(store.read("ranking_history"), ["id"])
+    backfill.write_rankings(store, rows)
+    assert _rows(store.read("ranking_history"), ["id"]) == once
+    ids = [r[0] for r in once]
+    assert len(ids) == len(set(ids))
