@@ -482,9 +482,10 @@ def stream_latest_assets(spark: SparkSession, root: str) -> DataFrame:
 
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating the result of each job that SQL can state."""
-    from marketlens.operators import analysis_sql, market_sql, reports_sql, trends_sql
+    from marketlens.operators import (analysis_sql, maintenance_sql, market_sql, reports_sql,
+                                      trends_sql)
     out = {}
-    for module in (market_sql, analysis_sql, reports_sql, trends_sql):
+    for module in (market_sql, analysis_sql, reports_sql, trends_sql, maintenance_sql):
         for const, text in vars(module).items():
             if const.endswith("_SQL") and const.isupper():
                 out[const[:-4].lower()] = text
