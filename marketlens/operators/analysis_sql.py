@@ -98,3 +98,18 @@ SELECT row_number() OVER (ORDER BY market_cap_usd DESC NULLS LAST, id)::INTEGER
        {AS_OF} AS snapshot_date
 FROM ({_TODAY_ROWS})
 """
+
+_MEASURES = ["total_gainers", "total_losers", "total_stable", "biggest_gainer_symbol",
+             "biggest_gainer_change", "biggest_loser_symbol", "biggest_loser_change",
+             "market_cap_change", "avg_volume"]
+
+UPSERT_DAILY_PERFORMANCE_SQL = f"""
+WITH n AS ({DAY_PERFORMANCE_SQL}),
+base AS (SELECT coalesce(max(id), 0) AS top FROM daily_performance)
+SELECT CASE WHEN e.id IS NOT NULL THEN e.id ELSE (SELECT top FROM base) + 1 END::BIGINT AS id,
+       CASE WHEN e.id IS NOT NULL THEN e.created_at ELSE {AS_OF} END AS created_at,
+       coalesce(n.report_date, e.report_date) AS report_date,
+       {", ".join(f"CASE WHEN n.report_date IS NOT NULL THEN n.{m} ELSE e.{m} END AS {m}"
+                  for m in _MEASURES)}
+FROM daily_performance e FULL OUTER JOIN n ON e.report_date = n.report_date
+"""
