@@ -113,3 +113,23 @@ SELECT CASE WHEN e.id IS NOT NULL THEN e.id ELSE (SELECT top FROM base) + 1 END:
                   for m in _MEASURES)}
 FROM daily_performance e FULL OUTER JOIN n ON e.report_date = n.report_date
 """
+
+DAILY_REPORT_RECORD_SQL = f"""
+SELECT 'daily_analysis' AS report_type, {AS_OF} AS report_date,
+       count(*)::INTEGER AS total_cryptos,
+       {exact_mean('price_usd', 8, 8, 'DECIMAL(20,8)')} AS avg_price,
+       sum(market_cap_usd)::DECIMAL(30,2) AS total_market_cap,
+       'Daily analysis completed at 2026-12-31 23:59:59.999999' AS report_content
+FROM ({_TODAY_ROWS})
+"""
+
+APPEND_REPORT_SQL = f"""
+WITH h AS ({DAILY_REPORT_RECORD_SQL}),
+prior AS (SELECT max(id) AS id FROM crypto_reports
+          WHERE report_type = 'daily_analysis' AND report_date = {AS_OF}),
+base AS (SELECT coalesce(max(id), 0) AS top FROM crypto_reports)
+SELECT coalesce((SELECT id FROM prior), (SELECT top FROM base) + 1)::BIGINT AS id,
+       h.report_type, h.report_date, h.total_cryptos, h.avg_price, h.total_market_cap,
+       h.report_content, {AS_OF} AS created_at
+FROM h
+"""
