@@ -133,3 +133,18 @@ SELECT coalesce((SELECT id FROM prior), (SELECT top FROM base) + 1)::BIGINT AS i
        h.report_content, {AS_OF} AS created_at
 FROM h
 """
+
+REPLACE_DAY_SQL = f"""
+WITH base AS (SELECT coalesce(max(id), 0) AS top FROM volatility_analysis),
+fresh AS (SELECT (SELECT top FROM base) + row_number() OVER (ORDER BY symbol, name, id) AS id,
+                 symbol, name, price_usd, change_percent_24hr,
+                 abs(coalesce(change_percent_24hr, 0)) AS a, market_cap_usd, volume_usd_24hr
+          FROM ({_TODAY_ROWS}))
+SELECT * FROM volatility_analysis
+WHERE analysis_date IS NULL OR analysis_date::DATE <> DATE '2026-12-31'
+UNION ALL
+SELECT id::BIGINT, {AS_OF}, symbol, name, price_usd, change_percent_24hr,
+       CASE WHEN a > 10 THEN 'high' WHEN a > 3 THEN 'medium' ELSE 'low' END,
+       a::DECIMAL(10,4), market_cap_usd::DECIMAL(30,2), volume_usd_24hr::DECIMAL(30,2), {AS_OF}
+FROM fresh
+"""
