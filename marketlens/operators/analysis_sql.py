@@ -148,3 +148,15 @@ SELECT id::BIGINT, {AS_OF}, symbol, name, price_usd, change_percent_24hr,
        a::DECIMAL(10,4), market_cap_usd::DECIMAL(30,2), volume_usd_24hr::DECIMAL(30,2), {AS_OF}
 FROM fresh
 """
+
+RUN_DAILY_ANALYSIS_SQL = f"""
+WITH t AS ({_TODAY_ROWS})
+SELECT 'volatility_analysis' AS table_name, count(*)::BIGINT AS rows_written FROM t
+UNION ALL
+SELECT 'top_movers', (least(5, count(*) FILTER (WHERE change_percent_24hr > 0))
+                      + least(5, count(*) FILTER (WHERE change_percent_24hr < 0)))::BIGINT FROM t
+UNION ALL SELECT 'market_sentiment', 1::BIGINT
+UNION ALL SELECT 'daily_performance', 1::BIGINT
+UNION ALL SELECT 'ranking_history', count(*)::BIGINT FROM t
+UNION ALL SELECT 'crypto_reports', 1::BIGINT
+"""
