@@ -42,3 +42,13 @@ SELECT (SELECT count(*) FROM cryptocurrencies)::BIGINT AS total_assets,
 FROM price_history
 WHERE "timestamp" IS NULL OR "timestamp" >= {_ts(_AS_OF - timedelta(days=30))}
 """
+
+RUN_MAINTENANCE_SQL = PRUNE_REPORT_TABLES_SQL + f"""
+UNION ALL
+SELECT 'crypto_reports' AS table_name,
+       count(*) FILTER (WHERE created_at IS NULL
+                        OR created_at >= {_ts(_TODAY - timedelta(days=30))})::BIGINT AS rows_kept,
+       count(*) FILTER (WHERE created_at < {_ts(_TODAY - timedelta(days=30))})::BIGINT
+         AS rows_deleted
+FROM crypto_reports
+"""
