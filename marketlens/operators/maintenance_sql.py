@@ -52,3 +52,24 @@ SELECT 'crypto_reports' AS table_name,
          AS rows_deleted
 FROM crypto_reports
 """
+
+_DAY = "DATE '2026-12-31'"
+
+DATA_INTEGRITY_SQL = f"""
+WITH a AS (SELECT count(*) FILTER (WHERE created_at >= {_ts(_TODAY)}) AS n,
+                  count(*) FILTER (WHERE created_at >= {_ts(_TODAY)} AND price_usd IS NULL) AS missing
+           FROM cryptocurrencies),
+v AS (SELECT count(*) FILTER (WHERE analysis_date::DATE = {_DAY}) AS n FROM volatility_analysis),
+s AS (SELECT count(*) FILTER (WHERE analysis_date::DATE = {_DAY}) AS n FROM market_sentiment),
+d AS (SELECT count(*) FILTER (WHERE report_date = {_DAY}) AS n FROM daily_performance)
+SELECT 'cryptocurrencies_today' AS check_name, CASE WHEN n > 0 THEN 'OK' ELSE 'WARNING' END AS status,
+       'rows for today: ' || n AS details FROM a
+UNION ALL SELECT 'volatility_analysis_today', CASE WHEN n > 0 THEN 'OK' ELSE 'WARNING' END,
+       'rows for today: ' || n FROM v
+UNION ALL SELECT 'market_sentiment_today', CASE WHEN n > 0 THEN 'OK' ELSE 'WARNING' END,
+       'rows for today: ' || n FROM s
+UNION ALL SELECT 'daily_performance_today', CASE WHEN n > 0 THEN 'OK' ELSE 'WARNING' END,
+       'rows for today: ' || n FROM d
+UNION ALL SELECT 'null_prices', CASE WHEN missing = 0 THEN 'OK' ELSE 'ERROR' END,
+       'assets updated today without a price: ' || missing FROM a
+"""
