@@ -45,16 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine is not visible to the executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or None
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="marketlens-")
-    sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+            root = tempfile.mkdtemp(prefix="marketlens-")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

@@ -32,3 +32,11 @@ def test_status_filter_pushed_to_scan(spark, sf001):
 def test_top_k_has_no_full_sort(spark, sf001):
     plan = _plan(catalog.top_by_volume(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_scratch_folders_keep_their_depth_in_long_sessions(spark):
+    from marketlens import scratch_dir
+
+    paths = [scratch_dir(spark, "x") for _ in range(200)]
+    assert len(set(paths)) == 200
+    assert {path.count("/") for path in paths} == {paths[0].count("/")}
