@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import bytebpe, packing
+from marketlens.llm import bytebpe, copies, linerules, packing, quality
 
 
 def _tokenizer(name: str) -> str:
@@ -23,3 +23,19 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens packed into training sequences, one row per piece."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
     return packing.packed_pieces(documents, _tokenizer("word_bpe_49k.json"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the copy of its text that stays."""
+    return copies.find_copies(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def line_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its counts and the verdict of the quality rules."""
+    return linerules.judge(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its quality score."""
+    return quality.scored_documents(spark.read.parquet(f"{root}/documents.parquet"),
+                                    spark.read.parquet(f"{root}/labels.parquet"))
