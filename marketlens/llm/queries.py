@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import bytebpe, copies, linerules, packing, quality
+from marketlens.llm import bytebpe, copies, linerules, packing, quality, similarity
 
 
 def _tokenizer(name: str) -> str:
@@ -39,3 +39,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its quality score."""
     return quality.scored_documents(spark.read.parquet(f"{root}/documents.parquet"),
                                     spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies and its number of links."""
+    return similarity.join_similar(spark.read.parquet(f"{root}/documents.parquet"))
