@@ -14,7 +14,7 @@ _FOLDED[65:91] = _BYTES[97:123]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power(i: int, n: int) -> np.ndarray:
+def power(i: int, n: int) -> np.ndarray:
     """Powers 0 to n of the base (0) or of its inverse (1)."""
     if len(_powers[i]) <= n:
         factors = np.full(max(n + 1, 1 << 21), _INVERSE if i else _BASE, np.uint64)
@@ -33,9 +33,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash values[start:end] of each range; equal ranges have equal hashes wherever they lie."""
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(0, len(values))[:len(values)], out=total[1:])
+    np.cumsum(values * power(0, len(values))[:len(values)], out=total[1:])
     lengths = (ends - starts).astype(np.uint64)
-    return mix((total[ends] - total[starts]) * _power(1, len(values))[starts] + lengths)
+    return mix((total[ends] - total[starts]) * power(1, len(values))[starts] + lengths)
 
 
 @dataclass

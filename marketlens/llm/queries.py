@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import bytebpe, copies, linerules, packing, quality, similarity
+from marketlens.llm import bytebpe, copies, linerules, packing, quality, repeats, similarity
 
 
 def _tokenizer(name: str) -> str:
@@ -44,3 +44,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies and its number of links."""
     return similarity.join_similar(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with how much of it repeats passages that stand earlier in the corpus."""
+    return repeats.repeated_passages(spark.read.parquet(f"{root}/documents.parquet"))
