@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import bytebpe, copies, linerules, packing, quality, repeats, similarity
+from marketlens.llm import bytebpe, copies, language, linerules, packing, quality, repeats, similarity, surrogates
 
 
 def _tokenizer(name: str) -> str:
@@ -49,3 +49,15 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document with how much of it repeats passages that stand earlier in the corpus."""
     return repeats.repeated_passages(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page with its language, learned from the documents of known language."""
+    languages, table = language.learn(spark.read.parquet(f"{root}/documents.parquet"))
+    return language.identify(spark.read.parquet(f"{root}/pages.parquet"), languages, table)
+
+
+def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_private(spark.read.parquet(f"{root}/documents.parquet"),
+                                      os.environ.get("SURROGATE_KEY", "surrogates"))
