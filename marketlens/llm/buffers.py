@@ -21,6 +21,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def texts_of(documents: DataFrame) -> DataFrame:
+    """The doc_id and text of every row with an id."""
+    return documents.where("doc_id is not null").select("doc_id", "text")
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into runs of rows with about ``limit`` bytes of text.

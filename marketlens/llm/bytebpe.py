@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.buffers import pieces, spread
+from marketlens.llm.buffers import pieces, spread, texts_of
 from marketlens.llm.wordtable import SPACED_WORDS, WordTable
 
 # The split pattern that belongs to the rank files.
@@ -215,7 +215,7 @@ def decode(df: DataFrame, ids: str, ranks_path: str, text: str = "decoded") -> D
 
 def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Per document, how many tokens it has and digests of its ids and of the decoded bytes."""
-    coded = encode(documents.select("doc_id", "text"), "text", ranks_path).drop("text")
+    coded = encode(texts_of(documents), "text", ranks_path).drop("text")
     both = decode(coded, "ids", ranks_path)
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.buffers import pieces, stored
+from marketlens.llm.buffers import pieces, stored, texts_of
 
 BUCKET_BYTES = 16 << 20
 DEEPEST = 20  # doublings of the directory, which bounds it to 2^20 buckets
@@ -97,7 +97,7 @@ def _owner(rows: pa.Table) -> pa.Table:
 
 def find_copies(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Per document: keep_id, group_size, kept and the digest of its lower-cased text."""
-    entries = stored(documents.select("doc_id", "text").mapInArrow(
+    entries = stored(texts_of(documents).mapInArrow(
         _scan, "doc_id long, leader long, key long, sha256 binary, copies long, body binary"), "entries")
     texts = entries.where("copies is not null")
     lows = _directory(texts, bucket_bytes)

@@ -96,7 +96,7 @@ def identify(pages: DataFrame, languages: list[str], table: np.ndarray) -> DataF
     """Per page: page_id, lang, its probability and the declared language."""
     own = [f"p{i}" for i in range(len(languages))]
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    found = stored(pages.select("page_id", "html", host.alias("host")).mapInArrow(
+    found = stored(pages.where("page_id is not null").select("page_id", "html", host.alias("host")).mapInArrow(
         _evidence(languages, table), "page_id long, host string, declared string, "
         + ", ".join(f"{p} double" for p in own)), "evidence")
 

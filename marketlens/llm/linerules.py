@@ -66,7 +66,7 @@ def judge(documents: DataFrame) -> DataFrame:
     out), ``n_words_left`` and ``kept``."""
     schema = ("doc_id long, host string, " + ", ".join(f"{c} long" for c in COUNTS)
               + ", lines array<long>, line_words array<int>, longest long, second long")
-    scanned = stored(documents.select("doc_id", "source", "text").mapInArrow(_scan, schema)
+    scanned = stored(documents.where("doc_id is not null").select("doc_id", "source", "text").mapInArrow(_scan, schema)
                      .withColumn("host", F.coalesce("host", F.lit(""))), "lines")
     lines = scanned.select("doc_id", "host", "longest", "second",
                            F.inline(F.arrays_zip("lines", "line_words")).alias("line", "words"))

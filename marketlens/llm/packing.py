@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.buffers import pieces, stored
+from marketlens.llm.buffers import pieces, stored, texts_of
 from marketlens.llm.wordtable import WORDS, WordTable
 
 LENGTH = 2048
@@ -153,7 +153,7 @@ def pack(documents: DataFrame, tokenizer_path: str, end_token: int = 1, length:
         packer.finish(None)
         return pa.Table.from_batches([packer.take()])
 
-    packed = stored(documents.select("doc_id", "text").mapInArrow(run, PIECE), "packed")
+    packed = stored(texts_of(documents).mapInArrow(run, PIECE), "packed")
     partial = packed.where("part is not null")
     joined = partial.groupBy(F.floor(F.col("part") / PARTS_TOGETHER)).applyInArrow(join, PIECE)
     return packed.where("part is null").unionByName(joined).drop("part")

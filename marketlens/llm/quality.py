@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import boosting, docstats
-from marketlens.llm.buffers import pieces
+from marketlens.llm.buffers import pieces, texts_of
 
 SAMPLE = 20_000  # labelled documents to learn from, at most
 _MARKS = [b"#", b"*", b"$", b"%", b"&", b"|", b"!", b".", b",", b"\n", b"0123456789", b"<>{}[]()=_/\\@",
@@ -79,7 +79,7 @@ def score(documents: DataFrame, trees: boosting.Trees) -> DataFrame:
                 [batch.column("doc_id"), pa.array(trees.score(features(data, offsets)))],
                 names=["doc_id", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return texts_of(documents).mapInArrow(run, "doc_id long, score double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.buffers import pieces, spread, stored
+from marketlens.llm.buffers import pieces, spread, stored, texts_of
 from marketlens.llm.hashing import power, byte_values, mix, range_hashes
 
 WINDOW = 100
@@ -223,7 +223,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document: n_bytes, n_removed, n_spans (removed stretches) and the ``kept`` bytes."""
-    texts = documents.select("doc_id", "text")
+    texts = texts_of(documents)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     cells = 1 + (texts.agg(F.sum(size)).first()[0] or 0) // CELL_BYTES
     shared = (texts.mapInArrow(_first_digit(cells), _DEALT).groupBy("cell")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.buffers import pieces, stored
+from marketlens.llm.buffers import pieces, stored, texts_of
 from marketlens.llm.graph import components
 from marketlens.llm.hashing import find_words, mix, range_hashes, window_hashes, word_hashes
 
@@ -188,7 +188,7 @@ def _in_bins(blocks: DataFrame, rows: int, run: Callable, schema: str) -> DataFr
 def join_similar(documents: DataFrame, threshold: float = THRESHOLD, size: int = SIZE) -> DataFrame:
     """Per document: ``class_id``, the smallest doc_id of its group of linked documents, and
     ``n_links``, how many other documents are at least as similar as the threshold."""
-    texts = documents.select("doc_id", "text")
+    texts = texts_of(documents)
     scanned = stored(texts.mapInArrow(_signatures(size), "doc_id long, words long, words2 long, "
                                       "bands array<long>, signature binary"), "signatures")
     copies = scanned.groupBy("words", "words2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.buffers import pieces, stored
+from marketlens.llm.buffers import pieces, stored, texts_of
 
 # Titles that go before a name, by the gender they tell.
 TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Sr": "m", "господин": "m",
@@ -148,12 +148,12 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
 
 def replace_private(documents: DataFrame, key: str) -> DataFrame:
     """The documents with all detected entities replaced; ``n_chars`` follows the text."""
-    mentions = stored(documents.select("doc_id", "text").mapInArrow(
+    mentions = stored(texts_of(documents).mapInArrow(
         _mentions, "doc_id long, kind string, value string"), "mentions")
     surrogates = assign(stored(mentions.select("kind", "value").distinct(), "entities"), key.encode())
     by_document = mentions.join(surrogates, ["kind", "value"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("kind", "value", "surrogate")).alias("__surrogates"))
-    joined = documents.join(by_document, "doc_id", "left")
+    joined = documents.where("doc_id is not null").join(by_document, "doc_id", "left")
     rest = [c for c in documents.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
