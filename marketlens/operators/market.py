@@ -56,7 +56,7 @@ def rank_order() -> list[Column]:
     return [F.col("rank").asc_nulls_last(), F.col("id").asc()]
 
 
-def top_assets(assets: DataFrame, limit: int = 10) -> DataFrame:
+def top_assets(assets: DataFrame, limit: int | None = 10) -> DataFrame:
     """Assets with a market cap by feed rank, with rounded display values."""
     ranked = top_k(assets.where(F.col("market_cap_usd").isNotNull()), rank_order(), limit)
     return ranked.select(

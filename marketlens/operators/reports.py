@@ -161,15 +161,18 @@ def marker(change: Column | str) -> Column:
 
 
 def report_lines(section: DataFrame, position: str = "position", price: str = "price_usd",
-                 change: str = "change_percent_24hr", cap: str | None = "market_cap_usd") -> DataFrame:
+                 change: str = "change_percent_24hr", cap: str | None = "market_cap_usd",
+                 volume: str | None = None) -> DataFrame:
     """One display line per row: position, symbol and name, price, direction and change.
 
-    ``1. BTC (Aurelia) $56,057.86 ▲ +3.22% cap $1,101,536,877,621.79``
+    ``1. BTC (Aurelia) $56,057.8600 ▲ +3.22% cap $1,101,536,877,621.79``
     """
     parts = [F.concat(F.col(position).cast("string"), F.lit(".")),
              F.concat(F.col("symbol"), F.lit(" ("), F.col("name"), F.lit(")")),
-             money(price), marker(change), signed_percent(change)]
+             money(price, 4), marker(change), signed_percent(change)]
     if cap is not None:
         parts.append(F.concat(F.lit("cap "), money(cap)))
+    if volume is not None:
+        parts.append(F.concat(F.lit("volume "), money(volume)))
     return section.select(F.col(position).cast("int").alias("position"),
                           F.concat_ws(" ", *parts).alias("line"))

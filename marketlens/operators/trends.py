@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,3 +250,33 @@ def market_correlations_history(rankings: DataFrame, as_of: datetime, days: int
                                 more_than: int = 10) -> DataFrame:
     return correlations(daily_market_series_history(rankings, as_of, days, more_than,
                                                     keep_raw=True))
+
+
+def daily_candles(history: DataFrame) -> DataFrame:
+    """First, highest, lowest and last price per asset and UTC date.
+
+    Of rows at one instant the smallest id opens and the largest closes. One
+    aggregate, so a hot asset is reduced per map task before the shuffle.
+    """
+    when = F.struct("timestamp", "id")
+    return (history.where(F.col("cryptocurrency_id").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("cryptocurrency_id", F.to_date("timestamp").alias("trade_date"))
+            .agg(F.min_by("price_usd", when).alias("open_price"), F.max("price_usd").alias("high_price"),
+                 F.min("price_usd").alias("low_price"), F.max_by("price_usd", when).alias("close_price")))
+
+
+def volatility_transitions(stored: DataFrame) -> DataFrame:
+    """How often assets go from one volatility class to another by the next day.
+
+    An asset's class of a day is that of its latest row; staying in a class counts.
+    """
+    rows = stored.where(F.col("analysis_date").isNotNull() & F.col("volatility_category").isNotNull())
+    days = rows.groupBy("symbol", "name", F.to_date("analysis_date").alias("day")).agg(
+        F.max_by("volatility_category", F.struct("analysis_date", "id")).alias("from_category"))
+    order = Window.partitionBy("symbol", "name").orderBy("day")
+    pairs = (days.withColumn("to_category", F.lead("from_category").over(order))
+             .withColumn("next_day", F.lead("day").over(order))
+             .where(F.col("next_day") == F.date_add("day", 1))
+             .groupBy("from_category", "to_category").agg(F.count(F.lit(1)).alias("transitions")))
+    total = F.sum("transitions").over(Window.partitionBy("from_category"))
+    return pairs.withColumn("share_pct", (100 * F.col("transitions")).cast("double") / total)

@@ -152,3 +152,27 @@ MARKET_CORRELATIONS_SQL = _correlations(
     "volume_usd_24hr")
 
 MARKET_CORRELATIONS_HISTORY_SQL = _correlations(_DAILY_SNAPSHOTS, "volume_24hr")
+
+ASSET_DAILY_OHLC_SQL = """
+SELECT cryptocurrency_id, "timestamp"::DATE AS trade_date,
+       (array_agg(price_usd ORDER BY "timestamp", id))[1] AS open_price,
+       max(price_usd) AS high_price, min(price_usd) AS low_price,
+       (array_agg(price_usd ORDER BY "timestamp" DESC, id DESC))[1] AS close_price
+FROM price_history WHERE cryptocurrency_id IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
+
+VOLATILITY_TRANSITIONS_SQL = """
+WITH ranked AS (
+  SELECT symbol, name, analysis_date::DATE AS day, volatility_category AS category,
+         row_number() OVER (PARTITION BY symbol, name, analysis_date::DATE
+                            ORDER BY analysis_date DESC, id DESC) AS n
+  FROM volatility_analysis WHERE analysis_date IS NOT NULL AND volatility_category IS NOT NULL),
+pairs AS (
+  SELECT a.category AS from_category, b.category AS to_category, count(*)::BIGINT AS transitions
+  FROM ranked a JOIN ranked b ON a.symbol = b.symbol AND a.name IS NOT DISTINCT FROM b.name
+       AND b.day = a.day + 1
+  WHERE a.n = 1 AND b.n = 1 GROUP BY ALL)
+SELECT *, (100 * transitions)::DOUBLE / sum(transitions) OVER (PARTITION BY from_category) AS share_pct
+FROM pairs
+"""

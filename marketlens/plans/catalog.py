@@ -326,8 +326,17 @@ def ranked_movers(spark: SparkSession, root: str) -> DataFrame:
     return reports.ranked_movers(_assets(spark, root), limit=50, k=5)
 
 
+def asset_daily_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    return trends.daily_candles(read_table(spark, root, "price_history"))
+
+
+def volatility_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return trends.volatility_transitions(read_table(spark, root, "volatility_analysis"))
+
+
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_lines(market.top_assets(_assets(spark, root), limit=50))
+    return reports.report_lines(market.top_assets(_assets(spark, root), limit=None),
+                                volume="volume_usd_24hr")
 
 
 def daily_report(spark: SparkSession, root: str) -> DataFrame:

@@ -75,8 +75,9 @@ def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
     stored_history = store.read("price_history", extras=True, **days)
     seen = stored_history.where(F.col("seq").isNotNull()).select("seq", "pos").distinct()
     fresh = ingest.append_price_history(accepted).join(seen, ["seq", "pos"], "left_anti")
-    history_rows = fresh.withColumn(
-        "id", (F.col("seq") * F.lit(1 << 20) + F.col("pos")).cast("long"))
+    # Ids go on after the seed's, and depend on nothing else, so a rerun keeps them.
+    history_rows = fresh.withColumn("id", (F.lit(store.seed_max_id("price_history") + 1)
+                                           + F.col("seq") * F.lit(1 << 20) + F.col("pos")).cast("long"))
     store.append("price_history", history_rows)
 
     seen_rejects = store.read("rejected_ticks", **days).select("seq", "pos").distinct()

@@ -65,7 +65,7 @@ def stats_lines(assets: DataFrame) -> DataFrame:
 
 def asset_lines(assets: DataFrame, limit: int) -> DataFrame:
     top = market.top_assets(assets, limit)
-    return reports.report_lines(top)
+    return reports.report_lines(top, volume="volume_usd_24hr")
 
 
 def daily_report(assets: DataFrame, as_of: datetime) -> DataFrame:
@@ -111,9 +111,9 @@ def _bucket_lines(buckets: DataFrame, bucket: str, position: str, label: str) ->
 
 def performance_report(assets: DataFrame, as_of: datetime, limit: int = 20) -> DataFrame:
     """Gainers above 5% and losers below -5% among the top assets; empty sections
-    produce no lines, and the stable count is one line."""
+    produce no lines, and the stable count, if any, is one line."""
     b = reports.performance_buckets(assets, limit)
-    stable = b.agg(F.count_if(F.col("bucket") == "stable").alias("n"))
+    stable = b.agg(F.count_if(F.col("bucket") == "stable").alias("n")).where("n > 0")
     sections = [("gainers", _bucket_lines(b, "gainer", "bucket_position", "bucket")),
                 ("losers", _bucket_lines(b, "loser", "bucket_position", "bucket")),
                 ("stable", _lines(stable, _kv(("stable assets", F.col("n")))))]

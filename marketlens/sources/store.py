@@ -63,6 +63,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
+        self._seed_ids: dict[str, int] = {}
         self._jvm = spark.sparkContext._jvm
         self._hconf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -93,6 +94,20 @@ class Store:
     def _versions(self, name: str) -> list[int]:
         return self._numbered(f"{self.root}/{name}", "v", "", marker="_SUCCESS")
 
+    def _next_version(self, name: str) -> int:
+        """After every version folder there is, also what a failed write has left."""
+        return max(self._numbered(f"{self.root}/{name}", "v", ""), default=0) + 1
+
+    def seed_max_id(self, name: str) -> int:
+        """The largest id of the seed's rows, which never change; 0 without a seed."""
+        if name not in self._seed_ids:
+            path = f"{self.seed}/{name}.parquet"
+            found = None
+            if self.seed and self._exists(path):
+                found = self.spark.read.schema(schemas.TABLES[name]).parquet(path).agg(F.max("id")).first()[0]
+            self._seed_ids[name] = found or 0
+        return self._seed_ids[name]
+
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
@@ -401,8 +416,7 @@ class Store:
         if name in SEGMENTED:
             self._save_manifest(name, self._write_segment(name, df))
             return self._manifest_dir(name)
-        versions = self._versions(name)
-        path = self._version_path(name, (versions[-1] if versions else 0) + 1)
+        path = self._version_path(name, self._next_version(name))
         self._write(name, df, path, "errorifexists")
         return path
 
@@ -421,13 +435,13 @@ class Store:
         return text
 
     def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to the newest version (version 1 refers to the seed, if any)."""
+        """Add rows to the newest version (the first version refers to the seed, if any)."""
         if name in SEGMENTED:
             self.rewrite_days(name, set(), add=df)
             return self._manifest_dir(name)
         path = self.current_path(name)
         if path is None:
-            path = self._version_path(name, 1)
+            path = self._version_path(name, self._next_version(name))
             seed = f"{self.seed}/{name}.parquet" if self.seed else None
             if seed and self._exists(seed):
                 fs, p = self._fs_path(f"{path}/_seed")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import catalog, jobs
@@ -36,10 +37,36 @@ def test_new_ids_are_fresh_and_unique(spark, sf001, workdir):
     jobs.run_daily_analysis(store, catalog.AS_OF)
     table = store.read("volatility_analysis")
     assert table.count() == table.select("id").distinct().count()
+    kept = store.read("volatility_analysis").where(F.to_date("analysis_date") < "2026-12-31")
     today = table.where(F.col("analysis_date") == F.lit("2026-12-31 23:59:59.999999")
                         .cast("timestamp_ntz"))
-    assert today.agg(F.min("id")).collect()[0][0] > before or \
-        today.select("id").distinct().count() == today.count()
+    assert before and today.join(kept, "id", "left_semi").isEmpty()
+
+
+def test_a_failed_write_does_not_block_the_next(spark, sf001, workdir):
+    store = Store(spark, workdir, seed=sf001)
+    rows = store.read("crypto_reports")
+    broken = rows.withColumn("total_cryptos", F.raise_error(F.lit("stop")).cast("int"))
+    for write in (store.overwrite, store.append):
+        with pytest.raises(Exception, match="stop"):
+            write("crypto_reports", broken)
+    store.append("crypto_reports", rows.limit(1))
+    assert store.read("crypto_reports").count() == rows.count() + 1
+    with pytest.raises(Exception, match="stop"):
+        store.overwrite("crypto_reports", broken)
+    store.overwrite("crypto_reports", rows.limit(3))
+    assert store.read("crypto_reports").count() == 3
+
+
+def test_new_history_ids_go_on_after_the_stored_ones(spark, sf001, workdir):
+    seed = f"{workdir}/seed"
+    old = spark.read.parquet(f"{sf001}/price_history.parquet").limit(5)
+    old.withColumn("id", F.lit(1 << 30) + F.col("id")).write.parquet(f"{seed}/price_history.parquet")
+    store = Store(spark, f"{workdir}/store", seed=seed)
+    jobs.ingest_batch(store, spark.read.parquet(f"{sf001}/landed_responses.parquet").limit(20))
+    history = store.read("price_history")
+    assert history.count() > 5 and history.count() == history.select("id").distinct().count()
+    assert history.where(F.col("id") > (1 << 30)).count() == history.count()
 
 
 def test_append_report_rerun_reuses_id(spark, sf001, workdir):

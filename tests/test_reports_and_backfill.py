@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import reports
 from marketlens.plans import catalog
 
 
@@ -72,6 +73,16 @@ def test_report_lines_format(spark, sf001):
     lines = [r.line for r in catalog.report_lines(spark, sf001).orderBy("position").collect()]
     assert lines[0].startswith("1. BTC (Aurelia) $")
     assert any(mark in lines[0] for mark in "▲▼●")
+    with_cap = catalog.read_table(spark, sf001, "cryptocurrencies").where("market_cap_usd IS NOT NULL")
+    assert len(lines) == with_cap.count()
+
+
+def test_report_lines_show_small_prices(spark):
+    rows = spark.createDataFrame([(1, "x", "X", 0.0004, None, 5.0)],
+                                 "position int, symbol string, name string, price_usd double, "
+                                 "change_percent_24hr double, volume double")
+    line = reports.report_lines(rows, cap=None, volume="volume").first().line
+    assert "$0.0004" in line and line.endswith("volume $5.00")
 
 
 def test_register_views_and_create_tables(spark, sf001):
