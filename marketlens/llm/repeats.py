@@ -32,7 +32,7 @@ WINDOW = 100
 GRAM = 24
 _RUN = np.dtype([("digit", "<u8"), ("doc_id", "<i8"), ("first", "<i8"), ("count", "u1")])
 _POSITION = np.uint64((1 << 31) - 1)
-FLUSH = 600_000  # runs that a task gathers before it deals them out
+FLUSH = 300_000  # runs that a task gathers before it deals them out
 CELL_BYTES = 48 << 20  # text whose runs meet in one sorting task
 _DEALT = "cell long, runs binary, bytes binary, doc_id long, start long, stop long"
 _SPANS = "doc_id long, start long, stop long"
@@ -161,7 +161,7 @@ def _contents(cells: int):
             held.append(runs)
             contents.append(data[spread(first, runs["count"].astype(np.int64) + WINDOW - 1)])
             size += len(contents[-1])
-            if size > 32 << 20:
+            if size > 12 << 20:
                 yield _deal(np.concatenate(held), cells, np.concatenate(contents))
                 held, contents, size = [], [], 0
         if held:
@@ -176,18 +176,20 @@ def _sort_windows(rows: pa.Table) -> pa.Table:
     sizes = runs["count"].astype(np.int64) + WINDOW - 1
     starts = np.cumsum(sizes) - sizes
     order = np.lexsort([runs["first"], runs["doc_id"], runs["digit"]])
-    runs, starts = runs[order], starts[order]
-    values, out = byte_values(content), []
+    runs, starts, sizes = runs[order], starts[order], sizes[order]
+    out = []
     # All runs of a digit stay together; a few digits at a time bound the memory.
     firsts = np.flatnonzero(np.append(True, runs["digit"][1:] != runs["digit"][:-1]))
     ends = np.cumsum(runs["count"].astype(np.int64))
-    cuts = firsts[np.flatnonzero(np.diff(np.append(-1, ends[firsts] // 1_000_000)))]
+    cuts = firsts[np.flatnonzero(np.diff(np.append(-1, ends[firsts] // 300_000)))]
     for low, high in zip(cuts, np.append(cuts[1:], len(runs))):
         some = runs[low:high]
         counts = some["count"].astype(np.int64)
         owner = np.repeat(np.arange(len(some)), counts)
-        at = spread(starts[low:high], counts)
-        shift = at - starts[low:high][owner]
+        values = byte_values(content[spread(starts[low:high], sizes[low:high])])
+        begins = np.cumsum(sizes[low:high]) - sizes[low:high]
+        at = spread(begins, counts)
+        shift = at - begins[owner]
         group, alive = mix(some["digit"])[owner], np.arange(len(at))
         for begin, end in ((0, WINDOW // 2), (WINDOW // 2, WINDOW)):
             digit = range_hashes(values, at[alive] + begin, at[alive] + end)
@@ -230,7 +232,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
               .applyInArrow(_shared_digits, _SPANS + ", runs binary"))
     shared = stored(shared, "runs")
     wanted = shared.where("runs is not null").groupBy("doc_id").agg(F.collect_list("runs").alias("runs"))
-    later = (texts.join(wanted, "doc_id").mapInArrow(_contents(4 * cells), _DEALT)
+    later = (texts.join(wanted, "doc_id").mapInArrow(_contents(8 * cells), _DEALT)
              .groupBy("cell").applyInArrow(_sort_windows, _SPANS))
     spans = (shared.where("runs is null").select("doc_id", "start", "stop").unionByName(later)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
