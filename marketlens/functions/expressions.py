@@ -6,6 +6,7 @@ so plans stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -23,7 +24,7 @@ def date_lit(value: date) -> Column:
 
 
 def midnight(as_of: datetime) -> datetime:
-    """Midnight that starts the day of ``as_of`` (the reference's CURRENT_DATE)."""
+    """Midnight that starts the day of ``as_of``."""
     return datetime(as_of.year, as_of.month, as_of.day)
 
 
@@ -33,6 +34,24 @@ def day_range(as_of: datetime) -> tuple[datetime, datetime]:
     return start, start + timedelta(days=1)
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a time falls on one of ``days``.
+
+    Days in a row form one range of the column itself, which a Parquet scan can use to
+    skip data; a date taken from the column can't.
+    """
+    ranges: list[list[date]] = []
+    for day in sorted(set(days)):
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] += timedelta(days=1)
+        else:
+            ranges.append([day, day + timedelta(days=1)])
+    found = F.lit(False)
+    for first, end in ranges:
+        found = found | ((F.col(column) >= ts_lit(midnight(first))) & (F.col(column) < ts_lit(midnight(end))))
+    return found
+
+
 def days_before_midnight(as_of: datetime, days: int) -> datetime:
     return midnight(as_of) - timedelta(days=days)
 

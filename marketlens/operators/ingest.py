@@ -7,7 +7,7 @@ a later fetch wins, and within a response a later position wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,12 +149,13 @@ def append_price_history(ticks: DataFrame) -> DataFrame:
 
 def reject_counts(validated: DataFrame) -> DataFrame:
     """Rejected ticks per reason, with the share of all ticks (percent, 2 decimals)."""
-    total = validated.agg(F.count(F.lit(1)).alias("_total"))
-    per = validated.where(F.col("reject_reason").isNotNull()) \
-        .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("ticks"))
+    # One row per reason and one for accepted ticks: the total is theirs.
+    per = validated.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("ticks")) \
+        .withColumn("_total", F.sum("ticks").over(Window.partitionBy(F.lit(0)))) \
+        .where(F.col("reject_reason").isNotNull())
     share = F.round(F.try_divide(F.col("ticks").cast("decimal(20,0)") * 100,
                                  F.col("_total").cast("decimal(20,0)")), 2)
-    return per.crossJoin(total).select("reject_reason", "ticks",
+    return per.select("reject_reason", "ticks",
                                        share.cast("decimal(5,2)").alias("share_pct"))
 
 

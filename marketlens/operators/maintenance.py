@@ -13,7 +13,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens import schemas
 from marketlens.functions.expressions import days_before_midnight, midnight, ts_lit
 
 
@@ -37,16 +36,6 @@ REPORT_RETENTION = {
 }
 
 
-def prune_report_tables(tables: dict[str, DataFrame], as_of: datetime,
-                        days: int = 90) -> dict[str, DataFrame]:
-    """Rows that stay in each report table, measured from midnight of ``as_of``."""
-    out = {}
-    for name, df in tables.items():
-        col, factor = REPORT_RETENTION[name]
-        out[name] = keep_since(df, col, days_before_midnight(as_of, days * factor))
-    return out
-
-
 def prune_reports(reports: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """Report headers created since midnight of ``as_of`` minus ``days``."""
     return keep_since(reports, "created_at", days_before_midnight(as_of, days))
@@ -61,18 +50,6 @@ def retention_counts(name: str, stored: DataFrame, time_col: str, cut: datetime)
     ).select(F.lit(name).alias("table_name"), "rows_kept", "rows_deleted")
 
 
-def report_retention_summary(tables: dict[str, DataFrame], as_of: datetime,
-                             days: int = 90) -> DataFrame:
-    parts = []
-    for name, df in tables.items():
-        col, factor = REPORT_RETENTION[name]
-        parts.append(retention_counts(name, df, col, days_before_midnight(as_of, days * factor)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def data_integrity(assets: DataFrame, volatility: DataFrame, sentiment: DataFrame,
                    daily: DataFrame, as_of: datetime) -> DataFrame:
     """Five checks: today's rows exist in four tables, and no priced-less asset today.
@@ -114,26 +91,16 @@ def data_integrity(assets: DataFrame, volatility: DataFrame, sentiment: DataFram
     return out
 
 
-def analyze_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Refresh table and column statistics of stored Parquet tables.
+def analyze_tables(spark: SparkSession, names: list[str], prefix: str = "") -> DataFrame:
+    """Refresh table and column statistics of declared tables.
 
-    ``tables`` maps a table name to its folder or file. Each is registered as
-    an external table of the session catalog, then ``ANALYZE TABLE .. FOR ALL
-    COLUMNS`` runs. Returns one row per table with its row count and size as
-    recorded in the catalog.
+    Returns one row per table with its row count and size as recorded in the catalog.
     """
     rows = []
-    for name, path in tables.items():
-        table = f"ml_{name}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                         for f in schemas.TABLES[name].fields)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{path}'")
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-        stats = spark.sql(f"DESCRIBE TABLE EXTENDED {table}") \
-            .where(F.col("col_name") == "Statistics").select("data_type").collect()
-        text = stats[0][0] if stats else ""
-        size = int(text.split(" bytes")[0]) if "bytes" in text else None
-        count = int(text.split(", ")[1].split(" rows")[0]) if "rows" in text else None
-        rows.append((name, count, size))
+    for name in names:
+        spark.sql(f"ANALYZE TABLE {prefix}{name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        text = spark.sql(f"DESCRIBE TABLE EXTENDED {prefix}{name}") \
+            .where(F.col("col_name") == "Statistics").first()["data_type"]
+        size, count = text.split(" bytes, ")
+        rows.append((name, int(count.split(" rows")[0]), int(size)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, size_in_bytes bigint")

@@ -59,10 +59,9 @@ def write_rankings(store: Store, rows: DataFrame) -> None:
     the regular runs of those days stay.
     """
     rows = rows.cache()
-    stamps = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
-    days = {s.date() for s in stamps}
-    earlier = F.col("snapshot_date").isin([F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz")
-                                           for s in stamps]) if stamps else F.lit(False)
+    days = {r[0].date() for r in rows.select("snapshot_date").distinct().collect()}
+    # These days' rows of an earlier backfill go; those of regular runs stay.
+    earlier = F.coalesce("backfilled", F.lit(False))
     columns = [c for c in store.read("ranking_history").columns if c != "id"]
     new = rows.withColumn("created_at", F.col("snapshot_date")).select(*columns)
     # Ids follow (snapshot_date, rank_position): a day's rows are numbered
@@ -74,7 +73,8 @@ def write_rankings(store: Store, rows: DataFrame) -> None:
     offsets = per_day.select("snapshot_date",
                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     added = new.join(offsets, "snapshot_date").withColumn(
-        "id", (F.lit(base) + F.col("_off") + F.col("rank_position")).cast("long")).drop("_off")
+        "id", (F.lit(base) + F.col("_off") + F.col("rank_position")).cast("long")) \
+        .withColumn("backfilled", F.lit(True)).drop("_off")
     store.rewrite_days("ranking_history", days, keep=~earlier, add=added)
     rows.unpersist()
 
@@ -83,19 +83,3 @@ def write_daily_performance(store: Store, rows: DataFrame, as_of) -> None:
     """Upsert backfilled days into daily_performance, keeping ids and first writes."""
     merged = jobs.upsert_daily_performance(store.read("daily_performance"), rows, as_of)
     store.overwrite("daily_performance", merged)
-
-
-def backfill_all(store: Store, responses: DataFrame, as_of) -> dict[str, DataFrame]:
-    """Compute every backfilled table from one cached snapshot set and write two of them."""
-    snaps = daily_snapshots(responses)
-    out = {
-        "ranking_history": ranking_snapshots(snaps),
-        "daily_performance": daily_performance(snaps),
-        "market_sentiment": market_sentiment(snaps),
-        "volatility_analysis": volatility_classes(snaps),
-        "top_movers": top_movers(snaps),
-    }
-    write_rankings(store, out["ranking_history"])
-    write_daily_performance(store, out["daily_performance"], as_of)
-    return out
-

@@ -14,9 +14,10 @@ from it, so results do not depend on the wall clock.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.expressions import ts_lit
@@ -74,7 +75,11 @@ def upsert_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_price_history(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.append_price_history(ingest.accepted_ticks(_responses(spark, root)))
+    """Append all accepted ticks to the price history; returns the rows it then holds of them."""
+    store = open_store(spark, root, "append-history")
+    jobs.append_history(store, ingest.accepted_ticks(_responses(spark, root)))
+    return store.read("price_history", extras=True).where(F.col("seq").isNotNull()).select(
+        "seq", "pos", "cryptocurrency_id", "price_usd", "market_cap_usd", "volume_usd_24hr", "timestamp")
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -247,8 +252,7 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def prune_price_history(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "prune-history")
-    store.overwrite("price_history", maintenance.prune_price_history(
-        store.read("price_history", extras=True), AS_OF, days=30))
+    store.keep_since("price_history", AS_OF - timedelta(days=30))
     return store.read("price_history")
 
 
@@ -260,15 +264,13 @@ def prune_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def prune_reports(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "prune-headers")
-    store.overwrite("crypto_reports",
-                    maintenance.prune_reports(store.read("crypto_reports"), AS_OF, days=30))
+    jobs.prune_reports(store, AS_OF, days=30)
     return store.read("crypto_reports")
 
 
 def analyze_tables(spark: SparkSession, root: str) -> DataFrame:
-    base = root.rstrip("/")
-    return maintenance.analyze_tables(spark, {n: f"{base}/{n}.parquet"
-                                              for n in ("cryptocurrencies", "price_history")})
+    return jobs.refresh_statistics(open_store(spark, root, "statistics"),
+                                   ["cryptocurrencies", "price_history"])
 
 
 def run_maintenance(spark: SparkSession, root: str) -> DataFrame:
@@ -287,8 +289,7 @@ def data_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
-    store_root = scratch_dir(spark, "tables")
-    return views.create_tables(spark, store_root, prefix="ml_")
+    return views.create_tables(open_store(spark, root, "tables"), prefix="ml_")
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:

@@ -11,18 +11,22 @@ in a fixed order, so a rerun reuses the same ids.
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.functions.expressions import day_range, ts_lit
+from marketlens.functions.expressions import ts_lit
 from marketlens.functions.numbering import global_row_number
 from marketlens.operators import analysis, ingest, maintenance
 from marketlens.operators.market import maintenance_stats, on_date, updated_today
+from marketlens.plans import views
 from marketlens.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 class EmptyBatchError(RuntimeError):
     """Raised when a batch ingest finds no ticks at all."""
@@ -53,6 +57,22 @@ def next_ids(existing: DataFrame | None, new: DataFrame, order: list[Column | st
 
 # -- ingest -------------------------------------------------------------------
 
+def append_history(store: Store, accepted: DataFrame, since: datetime | None = None,
+                   until: datetime | None = None) -> None:
+    """Append accepted ticks to ``price_history``, but for those whose (seq, pos) is stored.
+
+    A tick is stored in the day partition of its fetch time, so with the first and last
+    fetch time of the ticks the check reads only those partitions.
+    """
+    stored = store.read("price_history", since=since, until=until, extras=True)
+    seen = stored.where(F.col("seq").isNotNull()).select("seq", "pos").distinct()
+    fresh = ingest.append_price_history(accepted).join(seen, ["seq", "pos"], "left_anti")
+    # Ids go on after the seed's, and depend on nothing else, so a rerun keeps them.
+    store.append("price_history", fresh.withColumn("id", (
+        F.lit(store.seed_max_id("price_history") + 1)
+        + F.col("seq") * F.lit(1 << 20) + F.col("pos")).cast("long")))
+
+
 def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
     """Parse landed responses, validate, upsert state, append history.
 
@@ -68,17 +88,9 @@ def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
         validated.unpersist()
         raise EmptyBatchError("the batch holds no ticks")
     accepted, rejected = ingest.split_validated(validated)
-    # A tick is stored in the day partition of its fetch time, so only the
-    # batch's days can already hold it: the check reads just those partitions.
     days = {"since": summary["first"], "until": summary["last"]}
 
-    stored_history = store.read("price_history", extras=True, **days)
-    seen = stored_history.where(F.col("seq").isNotNull()).select("seq", "pos").distinct()
-    fresh = ingest.append_price_history(accepted).join(seen, ["seq", "pos"], "left_anti")
-    # Ids go on after the seed's, and depend on nothing else, so a rerun keeps them.
-    history_rows = fresh.withColumn("id", (F.lit(store.seed_max_id("price_history") + 1)
-                                           + F.col("seq") * F.lit(1 << 20) + F.col("pos")).cast("long"))
-    store.append("price_history", history_rows)
+    append_history(store, accepted, **days)
 
     seen_rejects = store.read("rejected_ticks", **days).select("seq", "pos").distinct()
     store.append("rejected_ticks", rejected.join(seen_rejects, ["seq", "pos"], "left_anti"))
@@ -99,16 +111,6 @@ def _stamped(df: DataFrame, as_of: datetime) -> DataFrame:
     return df.withColumn("created_at", ts_lit(as_of))
 
 
-def replace_day(existing: DataFrame, new: DataFrame, time_col: str, as_of: datetime,
-                order: list[str]) -> DataFrame:
-    """Stored rows minus those on the day of ``as_of``, plus ``new`` with fresh ids."""
-    start, end = day_range(as_of)
-    c = F.col(time_col)
-    kept = existing.where(c.isNull() | (c < ts_lit(start)) | (c >= ts_lit(end)))
-    added = next_ids(kept, new, order)
-    return kept.unionByName(added.select(*existing.columns))
-
-
 def numbered_rows(store: Store, name: str, new: DataFrame, order: list[str],
                   base: int, bounded: bool = False) -> DataFrame:
     """New rows of a store table with ids ``base + 1, ...`` in ``order``.
@@ -124,9 +126,9 @@ def numbered_rows(store: Store, name: str, new: DataFrame, order: list[str],
 
 def store_replace_day(store: Store, name: str, new: DataFrame, as_of: datetime,
                       order: list[str], bounded: bool = False) -> int:
-    """``replace_day`` on a segmented store table: only the day of ``as_of`` is rewritten.
+    """Put ``new`` in place of a report table's rows of the day of ``as_of``.
 
-    Returns the number of rows added.
+    Only that day is rewritten. Returns the number of rows added.
     """
     day = {as_of.date()}
     added = numbered_rows(store, name, new, order, store.max_id(name, day), bounded).cache()
@@ -235,8 +237,8 @@ def run_daily_analysis(store: Store, as_of: datetime, replace: bool = True) -> D
                     upsert_daily_performance(store.read("daily_performance"), perf, as_of))
     written.append(("daily_performance", 1))
 
-    # A rerun replaces its own snapshot only; other runs of the day stay.
-    other_runs = F.col("snapshot_date") != ts_lit(as_of)
+    # A rerun replaces its own snapshot only; other runs of the day and backfills stay.
+    other_runs = (F.col("snapshot_date") != ts_lit(as_of)) | F.coalesce("backfilled", F.lit(False))
     day = {as_of.date()}
     columns = [c for c in store.read("ranking_history").columns if c != "id"]
     # rank positions already number the snapshot 1..n in the id order
@@ -265,30 +267,41 @@ def prune_segmented_reports(store: Store, as_of: datetime, days: int = 90) -> li
     return out
 
 
+def prune_reports(store: Store, as_of: datetime, days: int = 30) -> tuple[int, int]:
+    """Retention of report headers; returns and logs how many rows stay and are deleted."""
+    reports = store.read("crypto_reports")
+    cut = maintenance.days_before_midnight(as_of, days)
+    _, kept, deleted = maintenance.retention_counts("crypto_reports", reports, "created_at", cut).first()
+    store.overwrite("crypto_reports", maintenance.prune_reports(reports, as_of, days))
+    log.info("crypto_reports: %s rows kept, %s deleted", kept, deleted)
+    return kept, deleted
+
+
+def refresh_statistics(store: Store, names: list[str], prefix: str = "ml_") -> DataFrame:
+    """Declare the tables where their rows are now and analyse them for the optimizer."""
+    views.declare_tables(store.spark, {name: store.whole_path(name) for name in names}, prefix)
+    return maintenance.analyze_tables(store.spark, names, prefix)
+
+
 def run_maintenance(store: Store, as_of: datetime, days: int = 90, report_days: int = 30,
                     analyze: bool = True) -> DataFrame:
     """Report-table and report-header retention, statistics, and a summary.
 
     Report tables drop whole expired days from their manifests (their cut-offs
-    fall on midnight); report headers are rewritten without expired rows.
+    fall on midnight); report headers are rewritten without expired rows. With
+    ``analyze``, all five tables are brought together and analysed.
     """
-    summary = prune_segmented_reports(store, as_of, days)
-    reports = store.read("crypto_reports")
-    cut = maintenance.days_before_midnight(as_of, report_days)
-    rsum = maintenance.retention_counts("crypto_reports", reports, "created_at", cut).collect()
-    store.overwrite("crypto_reports", maintenance.prune_reports(reports, as_of, report_days))
+    rows = prune_segmented_reports(store, as_of, days)
+    rows.append(("crypto_reports", *prune_reports(store, as_of, report_days)))
     if analyze:
-        maintenance.analyze_tables(store.spark,
-                                   {"crypto_reports": store.current_path("crypto_reports")})
-    rows = summary + [tuple(r) for r in rsum]
+        refresh_statistics(store, [name for name, _, _ in rows])
     return store.spark.createDataFrame(rows, "table_name string, rows_kept bigint, rows_deleted bigint")
 
 
 def history_maintenance(store: Store, as_of: datetime, days: int = 30,
                         analyze: bool = True) -> DataFrame:
     """Prune price history to ``days``, refresh statistics, report store counts."""
-    history = store.read("price_history", extras=True)
-    store.overwrite("price_history", maintenance.prune_price_history(history, as_of, days))
+    store.keep_since("price_history", as_of - timedelta(days=days))
     if analyze:
-        maintenance.analyze_tables(store.spark, {"price_history": store.current_path("price_history")})
+        refresh_statistics(store, ["price_history"])
     return maintenance_stats(store.read("cryptocurrencies"), store.read("price_history"), as_of)

@@ -131,11 +131,14 @@ def market_analysis_report(assets: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def volatility_report(assets: DataFrame, as_of: datetime, limit: int = 20) -> DataFrame:
-    """High and medium volatility listings among the top assets, plus a summary."""
+    """High and medium volatility listings among the top assets, the number of those with
+    low volatility, if any, and a summary."""
     b = reports.volatility_buckets(assets, limit)
     summary = reports.volatility_summary(assets, limit)
+    low = b.agg(F.count_if(F.col("category") == "low").alias("n")).where("n > 0")
     sections = [("high", _bucket_lines(b, "high", "category_position", "category")),
                 ("medium", _bucket_lines(b, "medium", "category_position", "category")),
+                ("low", _lines(low, _kv(("low-volatility assets", F.col("n"))))),
                 ("summary", _lines(summary, _kv(("mean volatility", F.col("avg_volatility")),
                                                 ("max volatility", F.col("max_volatility")),
                                                 ("assets", F.col("assets_analyzed")))))]

@@ -1,8 +1,8 @@
 """SQL access: declare the stored tables and register views.
 
 ``create_tables`` declares every stored table in the session catalog as an
-external Parquet table with its columns and a description; it is idempotent
-(``IF NOT EXISTS``). ``register_views`` makes the tables, the four standing
+external Parquet table with its columns and a description, over the table's
+current rows; it can be repeated. ``register_views`` makes the tables, the four standing
 views and the three table-valued reports queryable by name from SQL as
 temporary views over lazy DataFrames.
 """
@@ -10,12 +10,14 @@ temporary views over lazy DataFrames.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.operators import maintenance, trends
+from marketlens.sources.store import Store
 
 STORED_TABLES = ["cryptocurrencies", "price_history", "crypto_reports", "volatility_analysis",
                  "top_movers", "market_trends", "market_sentiment", "daily_performance",
@@ -26,22 +28,32 @@ def _ddl_columns(name: str) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.TABLES[name].fields)
 
 
-def create_tables(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Declare the nine stored tables under ``root`` (``<root>/<table>``).
+def declare_tables(spark: SparkSession, locations: dict[str, str], prefix: str = "") -> None:
+    """Declare stored tables in the session catalog, each over the path that holds its rows.
 
-    Returns one row per table: name, column count, description and location.
+    A table declared before keeps its columns and description and moves to the path.
     """
-    rows = []
-    for name in STORED_TABLES:
-        table = f"{prefix}{name}"
-        location = f"{root.rstrip('/')}/{name}"
+    for name, location in locations.items():
         comment = schemas.TABLE_COMMENTS[name].replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns(name)}) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({_ddl_columns(name)}) USING parquet "
                   f"COMMENT '{comment}' LOCATION '{location}'")
-        rows.append((table, len(schemas.TABLES[name].fields), schemas.TABLE_COMMENTS[name],
-                     location))
-    return spark.createDataFrame(rows, "table_name string, column_count int, description string, "
-                                       "location string")
+        spark.sql(f"ALTER TABLE {prefix}{name} SET LOCATION '{location}'")
+
+
+def create_tables(store: Store, prefix: str = "") -> DataFrame:
+    """Declare the nine tables of a store so that SQL reads their current rows by name.
+
+    Returns one row per table: name, column count, description, location and the number
+    of rows read through the declaration.
+    """
+    locations = {name: store.whole_path(name) for name in STORED_TABLES}
+    declare_tables(store.spark, locations, prefix)
+    parts = [store.spark.table(f"{prefix}{name}").agg(F.count("*").alias("row_count")).select(
+        F.lit(f"{prefix}{name}").alias("table_name"),
+        F.lit(len(schemas.TABLES[name].fields)).alias("column_count"),
+        F.lit(schemas.TABLE_COMMENTS[name]).alias("description"), F.lit(location).alias("location"),
+        "row_count") for name, location in locations.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame], as_of: datetime) -> DataFrame:

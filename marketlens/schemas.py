@@ -129,14 +129,3 @@ TABLE_COMMENTS = {
     "daily_performance": "One performance summary per calendar day",
     "ranking_history": "Per-run ranking of assets by market cap",
 }
-
-# Time column of each report table, used by retention and rerun handling.
-TIME_COLUMNS = {
-    "price_history": "timestamp",
-    "crypto_reports": "created_at",
-    "volatility_analysis": "analysis_date",
-    "top_movers": "analysis_date",
-    "market_trends": "analysis_date",
-    "market_sentiment": "analysis_date",
-    "ranking_history": "snapshot_date",
-}

@@ -8,9 +8,10 @@ is ``{"data": asset}``.
 Numbers in the feed must keep their literal text: a price sent as the JSON
 number ``120400000.0`` must read as that text, not as ``1.204E8``. Spark's
 JSON reader turns numbers into doubles before handing them to a string
-field, so every number literal is first wrapped in quotes on the JVM with
-regular-expression replaces, then the body parses with a fixed all-string
-schema. The pattern matches a whole JSON string (escapes included) or a
+field, so every number literal is first wrapped in quotes on the JVM, after an
+escaped control character, then the body parses with a fixed all-string
+schema. The character tells numbers from strings, so that a field holding an
+object gets its numbers back without quotes. The pattern matches a whole JSON string (escapes included) or a
 number; only numbers get marked, so text inside strings is never touched,
 and everything else is left as it was, so a body is valid exactly when the
 original is.
@@ -27,23 +28,32 @@ from marketlens import schemas
 # A JSON string (possessive, so long strings need no backtracking) or a number
 # literal, including the non-finite words Spark's reader accepts.
 STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+|-?Infinity|NaN)'
-# A control character that valid JSON text never holds unescaped; it marks
-# where quotes go around a number.
-MARK = "\u0001"
+# Control characters that valid JSON text never holds unescaped; they mark
+# where a number begins and ends.
+BEGIN, END = "\u0001", "\u0002"
 
 _DATA_TEXT = T.StructType([T.StructField("data", T.StringType())])
 _DATA_ARRAY = T.ArrayType(schemas.FEED_ASSET_TEXT)
 
 
 def quote_numbers(body: Column) -> Column:
-    """The body with every number literal turned into a JSON string of its text.
+    """The body with every number literal turned into a JSON string: ``BEGIN`` and its text.
 
-    The first replace appends two marks to a string match (its number group is
-    empty) and wraps a number match in marks; the second drops mark pairs, the
-    third turns the remaining marks into quotes.
+    The first replace appends both marks to a string match (its number group is
+    empty) and wraps a number match in them; the second drops adjacent marks, the
+    others turn the remaining ones into quotes.
     """
-    marked = F.regexp_replace(body, STRING_OR_NUMBER, "$1" + MARK + "$2" + MARK)
-    return F.regexp_replace(F.regexp_replace(marked, MARK + MARK, ""), MARK, '"')
+    out = F.regexp_replace(body, STRING_OR_NUMBER, "$1" + BEGIN + "$2" + END)
+    for old, new in ((BEGIN + END, ""), (BEGIN, '"\\u0001'), (END, '"')):
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return out
+
+
+def as_sent(field: Column) -> Column:
+    """The text of a field whose numbers ``quote_numbers`` has turned into strings."""
+    return (F.when(field.startswith(BEGIN), F.substring(field, 2, 1 << 30))
+            .when(field.contains('"\\u0001'), F.regexp_replace(field, r'"\\u0001([^"]*)"', "$1"))
+            .otherwise(field))
 
 
 def successful(responses: DataFrame) -> DataFrame:
@@ -83,7 +93,7 @@ def raw_elements(responses: DataFrame, *, arrays: bool = True, objects: bool = T
     out = base.select("seq", "observed_at", F.posexplode(shapes).alias("pos", "a")) \
         .where(F.col("a").isNotNull())
     return out.select("seq", "observed_at", F.col("pos").cast("int").alias("pos"),
-                      *[F.col("a").getField(f).alias(f) for f in schemas.FEED_NAMES])
+                      *[as_sent(F.col("a").getField(f)).alias(f) for f in schemas.FEED_NAMES])
 
 
 def dedupe_ticks(elements: DataFrame) -> DataFrame:

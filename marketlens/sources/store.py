@@ -31,7 +31,9 @@ seed file becomes its first segment, without copying).
 ``price_history`` versions are partitioned by ``day`` (date of
 ``timestamp``) so that time-window reads prune partitions, and they carry
 the landing ``seq`` and ``pos`` of each ingested tick so that a rerun never
-appends the same tick twice. ``rejected_ticks`` is partitioned the same way
+appends the same tick twice. Its retention rewrites nothing: an empty file
+``_since-<instant>`` in the version folder tells readers which rows, and so
+which days, they skip. ``whole_path`` brings a table's rows together again. ``rejected_ticks`` is partitioned the same way
 by the fetch date.
 """
 
@@ -46,11 +48,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
-from marketlens.functions.expressions import date_lit
+from marketlens.functions.expressions import date_lit, midnight, on_days, ts_lit
 
 # Extra columns kept per table besides its declared schema, and the column a
 # table is partitioned by when written.
-EXTRA_COLUMNS = {"price_history": [("seq", T.LongType()), ("pos", T.IntegerType())]}
+EXTRA_COLUMNS = {"price_history": [("seq", T.LongType()), ("pos", T.IntegerType())],
+                 "ranking_history": [("backfilled", T.BooleanType())]}
 PARTITION_COLUMNS = {"price_history": ("day", lambda: F.to_date("timestamp")),
                      "rejected_ticks": ("day", lambda: F.to_date("observed_at"))}
 
@@ -58,6 +61,10 @@ PARTITION_COLUMNS = {"price_history": ("day", lambda: F.to_date("timestamp")),
 SEGMENTED = {"volatility_analysis": "analysis_date", "top_movers": "analysis_date",
              "market_sentiment": "analysis_date", "ranking_history": "snapshot_date"}
 
+# How the name of a ``_since-`` file states its instant.
+_INSTANT = "%Y%m%d%H%M%S%f"
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
@@ -185,21 +192,22 @@ class Store:
 
     def _hidden_filter(self, name: str, entry: dict) -> Column | None:
         """Rows of ``entry`` still visible: not in excluded days, not below its floor."""
-        day = F.to_date(SEGMENTED[name])
+        time = F.col(SEGMENTED[name])
         conds = []
         if entry.get("floor"):
-            conds.append(day >= F.lit(entry["floor"]).cast("date"))
+            conds.append(time >= ts_lit(midnight(date.fromisoformat(entry["floor"]))))
         if entry.get("exclude"):
-            conds.append(~day.isin([F.lit(d).cast("date") for d in entry["exclude"]]))
+            conds.append(~on_days(SEGMENTED[name], map(date.fromisoformat, entry["exclude"])))
         if not conds:
             return None
         visible = conds[0]
         for c in conds[1:]:
             visible = visible & c
-        return day.isNull() | visible
+        return time.isNull() | visible
 
     def _read_segments(self, name: str, entries: list[dict]) -> DataFrame:
-        schema = schemas.TABLES[name]
+        schema = T.StructType([*schemas.TABLES[name].fields,
+                               *(T.StructField(c, t) for c, t in EXTRA_COLUMNS.get(name, []))])
         plain = [e["path"] for e in entries if self._hidden_filter(name, e) is None]
         parts = [self.spark.read.schema(schema).parquet(*plain)] if plain else []
         for e in entries:
@@ -256,14 +264,12 @@ class Store:
         names = {d.isoformat() for d in days}
         touched = [e for e in entries if self._covers(e, names)]
         rest = [e for e in entries if not self._covers(e, names)]
-        day = F.to_date(SEGMENTED[name])
-        in_days = day.isin([F.lit(d).cast("date") for d in sorted(names)]) if names \
-            else F.lit(False)
+        in_days = on_days(SEGMENTED[name], days)
         parts = []
         if touched and keep is not None:
             parts.append(self._read_segments(name, touched).where(in_days & keep))
         if add is not None:
-            parts.append(add.select(*schemas.TABLES[name].fieldNames()))
+            parts.append(self._conform(name, add))
         fresh = []
         if parts:
             combined = parts[0]
@@ -295,9 +301,8 @@ class Store:
             [e for e in touched if not self._within(e, names)]
         best = max([e["max_id"] for e in listed if e["max_id"] is not None], default=0)
         if touched and keep is not None:
-            day = F.to_date(SEGMENTED[name])
-            in_days = day.isin([F.lit(d).cast("date") for d in sorted(names)])
-            inside = self._read_segments(name, touched).where(in_days & keep) \
+            inside = self._read_segments(name, touched) \
+                .where(on_days(SEGMENTED[name], days) & keep) \
                 .agg(F.max("id")).collect()[0][0]
             best = max(best, inside or 0)
         return best
@@ -312,7 +317,6 @@ class Store:
         """
         entries = self.segments(name)
         edge = cut.isoformat()
-        day = F.to_date(SEGMENTED[name])
         keep, deleted = [], 0
         for e in entries:
             first, last = self._span(e)
@@ -321,12 +325,50 @@ class Store:
             elif last < edge and not e["nulls"]:
                 deleted += e["rows"]
             else:
-                hidden = self._count(name, e, day < F.lit(edge).cast("date"))
+                hidden = self._count(name, e, F.col(SEGMENTED[name]) < ts_lit(midnight(cut)))
                 deleted += hidden
                 keep.append({**e, "floor": edge, "rows": e["rows"] - hidden})
         self._save_manifest(name, keep)
         return sum(e["rows"] for e in keep), deleted
 
+    def keep_since(self, name: str, cut: datetime) -> None:
+        """Retention by instant of a table partitioned by day: older rows leave the table.
+
+        Rows with a NULL time are kept. Nothing is rewritten.
+        """
+        path = self.current_path(name)
+        if path is None:
+            path = self.append(name, self.spark.createDataFrame([], schemas.TABLES[name]))
+        fs, p = self._fs_path(f"{path}/_since-{cut.strftime(_INSTANT)}")
+        fs.create(p, True).close()
+
+    def _since(self, version_path: str) -> datetime | None:
+        marks = self._numbered(version_path, "_since-", "")
+        return datetime.strptime(f"{marks[-1]:020d}", _INSTANT) if marks else None
+
+    def whole_path(self, name: str) -> str:
+        """The one path that holds the table's rows and no others.
+
+        A table whose rows lie in several places, or beside rows that have left it, is
+        first written anew.
+        """
+        if name in SEGMENTED:
+            entries = self.segments(name)
+            if len(entries) != 1 or self._hidden_filter(name, entries[0]) is not None:
+                self.overwrite(name, self.read(name, extras=True))
+                entries = self.segments(name)
+            if entries:
+                return entries[0]["path"]
+            path = f"{self.root}/{name}/none-{uuid.uuid4().hex[:12]}"
+            self.read(name).write.parquet(path)
+            return path
+        path = self.current_path(name)
+        if path is None and self.has(name):
+            return f"{self.seed}/{name}.parquet"
+        if path is None or self._seed_of(path) or self._since(path):
+            path = self.overwrite(name, self.read(name, extras=True))
+        return path
+
     # -- reads ---------------------------------------------------------------
     def current_path(self, name: str) -> str | None:
         versions = self._versions(name)
@@ -352,7 +394,9 @@ class Store:
                 chosen = [e for e in entries if e["first"] is None or e["nulls"] or (
                     (lo is None or e["last"] >= lo)
                     and (hi is None or self._span(e)[0] <= hi))]
-                return self._read_segments(name, chosen)
+                return self._read_segments(name, chosen).select(
+                    *schemas.TABLES[name].fieldNames(),
+                    *[c for c, _ in EXTRA_COLUMNS.get(name, []) if extras])
         return self._read_plain(name, since=since, until=until, extras=extras)
 
     def _read_plain(self, name: str, *, since: datetime | None = None,
@@ -372,6 +416,9 @@ class Store:
                 df = df.where(F.col(part[0]) >= date_lit(since.date()))
             if part is not None and until is not None:
                 df = df.where(F.col(part[0]) <= date_lit(until.date()))
+            kept = self._since(path)
+            if part is not None and kept is not None:
+                df = df.where(F.col(part[0]).isNull() | (F.col(part[0]) >= date_lit(kept.date())))
             base = self._seed_of(path)
             if base is not None:
                 seeded = self.spark.read.schema(schema).parquet(base)
@@ -379,6 +426,8 @@ class Store:
                     seeded = seeded.withColumn(col, F.lit(None).cast(dtype))
                 df = df.select(*schema.fieldNames(), *[c for c, _ in extra]).unionByName(
                     seeded.select(*schema.fieldNames(), *[c for c, _ in extra]))
+            if kept is not None:
+                df = df.where(F.col("timestamp").isNull() | (F.col("timestamp") >= ts_lit(kept)))
         elif self.seed and self._exists(f"{self.seed}/{name}.parquet"):
             df = self.spark.read.schema(schema).parquet(f"{self.seed}/{name}.parquet")
             for col, dtype in extra:
@@ -405,8 +454,11 @@ class Store:
 
     def _write(self, name: str, df: DataFrame, path: str, mode: str) -> None:
         out = self._conform(name, df)
-        writer = out.write.mode(mode)
         part = PARTITION_COLUMNS.get(name)
+        if part is not None and mode != "append":
+            # few files a day, with large days split
+            out = out.hint("rebalance", F.col(part[0]))
+        writer = out.write.mode(mode)
         if part is not None:
             writer = writer.partitionBy(part[0])
         writer.parquet(path)

@@ -182,3 +182,13 @@ def test_feed_quality(spark, hand_rows):
     assert (q.responses, q.failed, q.no_data) == (9, 2, 2)
     assert q.ticks == len(validated) == 18
     assert q.rejected == sum(v[-1] is not None for v in validated)
+
+
+def test_fields_keep_their_text(spark):
+    """Bodies made up for the test."""
+    from marketlens.sources import landed
+    body = '{"data": {"id": "x", "rank": 1.50, "symbol": {"k": 1, "l": ["2", -3e5]}, "name": "a 7 \\"8\\"", "supply": [1]}}'
+    rows = spark.createDataFrame([(1, None, "asset", 200, body)],
+                                 "seq long, observed_at timestamp_ntz, endpoint string, status int, body string")
+    row = landed.scan_asset_by_id(rows, "x").first()
+    assert (row["rank"], row.symbol, row.name, row.supply) == ("1.50", '{"k":1,"l":["2",-3e5]}', 'a 7 "8"', "[1]")

@@ -140,3 +140,82 @@ def test_backfill_rerun_changes_nothing(spark, sf001, workdir):
     assert _rows(store.read("ranking_history"), ["id"]) == once
     ids = [r[0] for r in once]
     assert len(ids) == len(set(ids))
+
+
+def test_backfill_and_daily_run_keep_each_others_rankings(spark, sf001, workdir):
+    from marketlens.plans import backfill
+    responses = catalog.read_table(spark, sf001, "landed_responses")
+    rows = backfill.ranking_snapshots(backfill.daily_snapshots(responses)).cache()
+    backfilled = rows.where(F.to_date("snapshot_date") == "2026-12-31").count()
+    ranked = catalog.ranking_snapshot(spark, sf001).count()
+    runs = {"backfill": lambda s: backfill.write_rankings(s, rows),
+            "daily": lambda s: jobs.run_daily_analysis(s, catalog.AS_OF)}
+    for order in (["backfill", "daily", "backfill"], ["daily", "backfill", "daily"]):
+        store = Store(spark, f"{workdir}/{order[0]}")
+        catalog.read_table(spark, sf001, "cryptocurrencies").write.parquet(f"{workdir}/{order[0]}/seed/cryptocurrencies.parquet")
+        store.seed = f"{workdir}/{order[0]}/seed"
+        for name in order:
+            runs[name](store)
+        today = store.read("ranking_history", extras=True).where(F.to_date("snapshot_date") == "2026-12-31")
+        assert today.where("backfilled").count() == backfilled > 0
+        assert today.where("backfilled is null").count() == ranked > 0
+        table = store.read("ranking_history")
+        assert table.count() == table.select("id").distinct().count()
+
+
+def test_price_history_retention_rewrites_nothing(spark, workdir):
+    cut = catalog.AS_OF - timedelta(days=30)
+    times = [None, cut, cut - timedelta(microseconds=1), cut - timedelta(days=9), catalog.AS_OF]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, timestamp timestamp_ntz")
+    store = Store(spark, workdir)
+    for name in ("cryptocurrency_id", "price_usd", "market_cap_usd", "volume_usd_24hr"):
+        rows = rows.withColumn(name, F.lit(None))
+    path = store.overwrite("price_history", rows)
+    files = set(store.read("price_history").inputFiles())
+    store.keep_since("price_history", cut)
+    assert {r.id for r in store.read("price_history").collect()} == {0, 1, 4}
+    assert set(store.read("price_history").inputFiles()) <= files and store.current_path("price_history") == path
+    assert {r.id for r in spark.read.parquet(store.whole_path("price_history")).collect()} == {0, 1, 4}
+
+
+def test_append_history_adds_each_tick_once(spark, sf001, workdir):
+    from marketlens.operators import ingest
+    store = Store(spark, workdir, seed=sf001)
+    stored = store.read("price_history").count()
+    ticks = ingest.accepted_ticks(catalog.read_table(spark, sf001, "landed_responses"))
+    for _ in range(2):
+        jobs.append_history(store, ticks)
+        assert store.read("price_history").count() == stored + ticks.count()
+
+
+def test_report_header_retention_tells_its_deletions(spark, sf001, workdir):
+    store = Store(spark, workdir, seed=sf001)
+    stored = store.read("crypto_reports")
+    old = stored.where("created_at < timestamp_ntz '2026-12-01'").count()
+    assert old and jobs.prune_reports(store, catalog.AS_OF) == (stored.count() - old, old)
+    assert store.read("crypto_reports").count() == stored.count() - old
+    assert jobs.prune_reports(store, catalog.AS_OF)[1] == 0
+
+
+def test_maintenance_analyses_the_tables_it_declares(spark, sf001, workdir):
+    store = Store(spark, workdir, seed=sf001)
+    kept = {r.table_name: r.rows_kept for r in jobs.run_maintenance(store, catalog.AS_OF).collect()}
+    assert len(kept) == 5
+    for name, rows in kept.items():
+        assert spark.table(f"ml_{name}").count() == store.read(name).count() == rows
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED ml_{name}").collect()}
+        assert about["Statistics"].endswith(f"{rows} rows") and about["Comment"]
+        assert about["Location"].endswith(store.whole_path(name))
+
+
+def test_several_days_reach_the_scan_as_ranges_of_time(spark, sf001, capsys):
+    from datetime import date
+
+    from marketlens.functions.expressions import on_days
+    days = [date(2026, 12, d) for d in (30, 31, 3)]
+    table = catalog.read_table(spark, sf001, "ranking_history")
+    chosen = table.where(on_days("snapshot_date", days))
+    assert chosen.count() == table.where(F.to_date("snapshot_date").isin(days)).count() > 0
+    chosen.explain()
+    pushed = capsys.readouterr().out.split("PushedFilters: [")[1]
+    assert all(f"GreaterThanOrEqual(snapshot_date,2026-12-{day}" in pushed for day in ("03", "30"))

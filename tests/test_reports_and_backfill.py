@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,7 +97,37 @@ def test_register_views_and_create_tables(spark, sf001):
         catalog.latest_reports(spark, sf001).count()
     tables = catalog.create_tables(spark, sf001).collect()
     assert len(tables) == 9
-    assert spark.catalog.tableExists("ml_market_trends")
+    for t in tables:
+        name = t.table_name.removeprefix("ml_")
+        assert t.row_count == (0 if name == "market_trends" else catalog.read_table(spark, sf001, name).count())
+    before = spark.sql("DESCRIBE EXTENDED ml_cryptocurrencies").where("col_name in ('Location', 'Comment')").collect()
+    analysed = {r.table_name: r.row_count for r in catalog.analyze_tables(spark, sf001).collect()}
+    assert analysed == {t.table_name.removeprefix("ml_"): t.row_count for t in tables
+                        if t.table_name in ("ml_cryptocurrencies", "ml_price_history")}
+    assert spark.sql("DESCRIBE EXTENDED ml_cryptocurrencies").where(
+        "col_name in ('Location', 'Comment')").collect() == before
+
+
+def test_performance_and_volatility_reports(spark):
+    from marketlens import schemas
+    from marketlens.plans import reports as report_plans
+
+    def lines(report, changes):
+        rows = [{"id": f"a{i}", "rank": i, "symbol": f"S{i}", "name": f"N{i}", "price_usd": Decimal(1),
+                 "market_cap_usd": Decimal(100 - i), "change_percent_24hr": Decimal(c)} for i, c in enumerate(changes, 1)]
+        schema = schemas.CRYPTOCURRENCIES
+        assets = spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
+        found = defaultdict(list)
+        for r in report(assets, catalog.AS_OF).collect():
+            found[r.section].append(r.line)
+        return found
+
+    found = lines(report_plans.performance_report, ["9", "6", "-7", "1"])
+    assert [len(found[s]) for s in ("gainers", "losers", "stable")] == [2, 1, 1]
+    assert "S1 (N1)" in found["gainers"][0] and "S3 (N3)" in found["losers"][0] and "1" in found["stable"][0]
+    assert set(lines(report_plans.performance_report, ["9"])) == {"header", "gainers"}
+    found = lines(report_plans.volatility_report, ["-12", "6", "1", "0"])
+    assert "S1 (N1)" in found["high"][0] and "S2 (N2)" in found["medium"][0] and "2" in found["low"][0]
 
 
 def test_data_integrity(spark, sf001):
