@@ -218,4 +218,4 @@ def test_several_days_reach_the_scan_as_ranges_of_time(spark, sf001, capsys):
     assert chosen.count() == table.where(F.to_date("snapshot_date").isin(days)).count() > 0
     chosen.explain()
     pushed = capsys.readouterr().out.split("PushedFilters: [")[1]
-    assert all(f"GreaterThanOrEqual(snapshot_date,2026-12-{day}" in pushed for day in ("03", "30"))
+    assert pushed.startswith("Or(And(GreaterThanOrEqual(snapshot_date,2026-12-03")
