@@ -33,6 +33,7 @@ BANDS, ROWS = 25, 4  # a pair at the threshold shares no band with a chance of 2
 STEP = 20  # signature values compared at a time
 TOLERANCE = 1e-4
 BLOCK = 512  # texts of one group that meet in a task, from each of two sides
+SLOTS = 1 << 24  # bits that mark documents by their hash; in words of 64, at most 262,144 small rows
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -185,6 +186,20 @@ def _in_bins(blocks: DataFrame, rows: int, run: Callable, schema: str) -> DataFr
     return blocks.groupBy(F.pmod("task", F.lit(bins))).applyInArrow(run, schema)
 
 
+def _marked(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows that may have a doc_id of ``ids`` (``left_semi``), or surely have none (``left_anti``).
+
+    ``ids`` mark bits by their hash. The bits have a fixed size, so they are broadcast whatever
+    the number of documents, and the texts of most other rows need no shuffle.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    marks = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")))
+    slot = F.pmod(F.xxhash64(rows["doc_id"]), F.lit(SLOTS))
+    same = (F.floor(slot / 64) == marks["word"]) & (F.getbit(marks["bits"], (slot % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(marks), same, how)
+
+
 def join_similar(documents: DataFrame, threshold: float = THRESHOLD, size: int = SIZE) -> DataFrame:
     """Per document: ``class_id``, the smallest doc_id of its group of linked documents, and
     ``n_links``, how many other documents are at least as similar as the threshold."""
@@ -214,7 +229,8 @@ def join_similar(documents: DataFrame, threshold: float = THRESHOLD, size: int =
                                              names=[*rest.schema.names, "shingles"])
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = (texts.join(groups.join(sizes, "component").withColumnRenamed("node", "doc_id"), "doc_id")
+    groups = groups.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    members = (_marked(texts, groups, "left_semi").join(groups, "doc_id")
                .join(copies.select("doc_id", "copies"), "doc_id")
                .mapInArrow(sets, "doc_id long, component long, n long, copies long, shingles binary"))
     checked = stored(_in_bins(_blocks(members, "component", BLOCK), 1_000, _verify(threshold),
@@ -232,5 +248,7 @@ def join_similar(documents: DataFrame, threshold: float = THRESHOLD, size: int =
 
 def drop_similar(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with one of each group of similar ones; columns as they came."""
-    kept = join_similar(documents, threshold).where("doc_id = class_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    gone = stored(join_similar(documents, threshold).where("doc_id <> class_id").select("doc_id"), "similar")
+    documents = documents.where("doc_id is not null")
+    return _marked(documents, gone, "left_anti").union(
+        _marked(documents, gone, "left_semi").join(gone, "doc_id", "left_anti").select(*documents.columns))
