@@ -56,6 +56,11 @@ def days_before_midnight(as_of: datetime, days: int) -> datetime:
     return midnight(as_of) - timedelta(days=days)
 
 
+def period_start(column: str, length: str) -> Column:
+    """Start of the period of the clock, such as ``1 hour``, that a time falls in."""
+    return F.window(column, length).getField("start")
+
+
 def half_up(col: Column | str, scale: int, dtype: T.DecimalType | None = None) -> Column:
     """Round half away from zero (decimal ``round``), optionally cast to ``dtype``."""
     out = F.round(F.col(col) if isinstance(col, str) else col, scale)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.functions.expressions import period_start
 from marketlens.sources import landed
 
 # Longest text each column accepts, in characters.
@@ -206,3 +207,26 @@ def feed_quality(responses: DataFrame) -> DataFrame:
     out = per_response.join(per_tick, "day", "left")
     return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                for c in ("responses", "failed", "no_data", "ticks", "rejected")])
+
+
+def collection_gaps(responses: DataFrame, every: int = 5) -> DataFrame:
+    """Stretches of the clock's ``every``-minute slots in which no poll brought assets.
+
+    A gap lies between two slots with a good response: status 200 and ``data`` that is an
+    object or a filled array. ``failed_responses`` counts the others that landed in it.
+    """
+    good = landed.successful(responses).where(F.col("data_text").rlike(r"^(\{|\[\s*[^\]\s])"))
+    marked = responses.select("seq", "observed_at", F.lit(False).alias("good")).unionByName(
+        good.select("seq", "observed_at", F.lit(True).alias("good")))
+    slots = (marked.groupBy("seq", period_start("observed_at", f"{every} minutes").alias("slot"))
+             .agg(F.bool_or("good").alias("good"))
+             .groupBy("slot").agg(F.bool_or("good").alias("good"), F.count(F.lit(1)).alias("responses")))
+    # One row per slot is left, so one task can run through them.
+    since = F.max(F.when(F.col("good"), F.col("slot"))).over(Window.orderBy("slot"))
+    length = F.expr(f"INTERVAL '{every}' MINUTE")
+    runs = (slots.withColumn("since", since).where(F.col("since").isNotNull()).groupBy("since")
+            .agg(F.sum(F.when(F.col("good"), 0).otherwise(F.col("responses"))).alias("failed_responses"))
+            .withColumn("gap_end", F.lead("since").over(Window.orderBy("since")))
+            .withColumn("gap_start", F.col("since") + length).where(F.col("gap_end") > F.col("gap_start")))
+    minutes = (F.col("gap_end") - F.col("gap_start")).cast("interval minute").cast("long")
+    return runs.select("gap_start", "gap_end", F.floor(minutes / every).alias("missed_polls"), "failed_responses")

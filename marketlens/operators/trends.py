@@ -280,3 +280,30 @@ def volatility_transitions(stored: DataFrame) -> DataFrame:
              .groupBy("from_category", "to_category").agg(F.count(F.lit(1)).alias("transitions")))
     total = F.sum("transitions").over(Window.partitionBy("from_category"))
     return pairs.withColumn("share_pct", (100 * F.col("transitions")).cast("double") / total)
+
+
+def weekly_ranking_changes(rankings: DataFrame, days: int = 7) -> DataFrame:
+    """Which assets climbed, fell, entered or left between the newest ranking run and the latest
+    one at least ``days`` calendar days before it.
+
+    The two runs' times are looked up first, so that only their rows are read in full.
+    """
+    runs = rankings.select("snapshot_date")
+    new = runs.agg(F.max("snapshot_date")).first()[0]
+    if new is None:
+        old = None
+    else:
+        end = ts_lit(days_before_midnight(new, days - 1))
+        old = runs.where(F.col("snapshot_date") < end).agg(F.max("snapshot_date")).first()[0]
+    times = [ts_lit(time) for time in (new, old) if time is not None]
+    is_new = F.col("snapshot_date") == (times[0] if times else F.lit(None))
+    places = F.col("old_position") - F.col("new_position")
+    return (rankings.where(F.col("snapshot_date").isin(*times) if times else F.lit(False))
+            .groupBy("symbol", "name").agg(
+                F.min(F.when(~is_new, F.col("rank_position"))).alias("old_position"),
+                F.min(F.when(is_new, F.col("rank_position"))).alias("new_position"),
+                F.bool_or(is_new).alias("listed"), F.bool_or(~is_new).alias("was_listed"))
+            .select("symbol", "name", "old_position", "new_position", places.alias("places"),
+                    F.when(~F.col("was_listed"), "entered").when(~F.col("listed"), "left")
+                    .when(places > 0, "up").when(places < 0, "down").when(places == 0, "stable")
+                    .alias("movement")))

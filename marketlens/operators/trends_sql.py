@@ -176,3 +176,18 @@ pairs AS (
 SELECT *, (100 * transitions)::DOUBLE / sum(transitions) OVER (PARTITION BY from_category) AS share_pct
 FROM pairs
 """
+
+WEEKLY_RANKING_CHANGES_SQL = """
+WITH newest AS (SELECT max(snapshot_date) AS run FROM ranking_history),
+oldest AS (SELECT max(snapshot_date) AS run FROM ranking_history
+           WHERE snapshot_date::DATE <= (SELECT run::DATE - 7 FROM newest)),
+a AS (SELECT symbol, name, min(rank_position) AS position, true AS listed FROM ranking_history
+      WHERE snapshot_date = (SELECT run FROM oldest) GROUP BY ALL),
+b AS (SELECT symbol, name, min(rank_position) AS position, true AS listed FROM ranking_history
+      WHERE snapshot_date = (SELECT run FROM newest) GROUP BY ALL)
+SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.name, b.name) AS name,
+       a.position AS old_position, b.position AS new_position, a.position - b.position AS places,
+       CASE WHEN a.listed IS NULL THEN 'entered' WHEN b.listed IS NULL THEN 'left'
+            ELSE ['down', 'stable', 'up'][sign(a.position - b.position)::INT + 2] END AS movement
+FROM a FULL JOIN b ON a.symbol = b.symbol AND a.name IS NOT DISTINCT FROM b.name
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.expressions import ts_lit
-from marketlens.operators import analysis, ingest, maintenance, market, reports, trends
+from marketlens.operators import analysis, history, ingest, maintenance, market, reports, trends
 from marketlens.plans import backfill, jobs, views
 from marketlens.plans import reports as report_plans
 from marketlens.session import scratch_dir
@@ -96,6 +96,10 @@ def feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return ingest.feed_quality(_responses(spark, root))
 
 
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.collection_gaps(_responses(spark, root), every=5)
+
+
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.reject_counts(ingest.landed_ticks(_responses(spark, root)))
 
@@ -256,6 +260,13 @@ def prune_price_history(spark: SparkSession, root: str) -> DataFrame:
     return store.read("price_history")
 
 
+def repair_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Take unusable rows out of the price history; returns what it then holds."""
+    store = open_store(spark, root, "repair-history")
+    jobs.repair_price_history(store)
+    return store.read("price_history")
+
+
 def prune_report_tables(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "prune-reports")
     return spark.createDataFrame(jobs.prune_segmented_reports(store, AS_OF, days=90),
@@ -331,6 +342,18 @@ def asset_daily_ohlc(spark: SparkSession, root: str) -> DataFrame:
     return trends.daily_candles(read_table(spark, root, "price_history"))
 
 
+def asset_risk(spark: SparkSession, root: str) -> DataFrame:
+    return history.asset_risk(_history(spark, root))
+
+
+def hourly_market_value(spark: SparkSession, root: str) -> DataFrame:
+    return history.hourly_market_value(_history(spark, root), _assets(spark, root), symbol="BTC")
+
+
+def weekly_ranking_changes(spark: SparkSession, root: str) -> DataFrame:
+    return trends.weekly_ranking_changes(_rankings(spark, root), days=7)
+
+
 def volatility_transitions(spark: SparkSession, root: str) -> DataFrame:
     return trends.volatility_transitions(read_table(spark, root, "volatility_analysis"))
 
@@ -444,7 +467,7 @@ def backfill_ranking_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_daily_performance(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "backfill-performance")
-    rows = backfill.daily_performance(_snapshots(spark, root))
+    rows = backfill.daily_performance(_snapshots(spark, root)).persist()  # one row per day, used twice
     backfill.write_daily_performance(store, rows, AS_OF)
     return rows
 
@@ -488,14 +511,23 @@ def stream_latest_assets(spark: SparkSession, root: str) -> DataFrame:
     return store.read("cryptocurrencies")
 
 
+def stream_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the alert stream to completion over the landed responses, then return the alerts."""
+    folder = scratch_dir(spark, "price-alerts")
+    query = collector.stream_price_alerts(spark, landed_glob(root), f"{folder}/moves",
+                                          f"{folder}/_checkpoint", base_path=root.rstrip("/"))
+    query.awaitTermination()
+    return collector.price_alerts(spark.read.parquet(f"{folder}/moves"), percent=5)
+
+
 # -- reference SQL -----------------------------------------------------------------------
 
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating the result of each job that SQL can state."""
-    from marketlens.operators import (analysis_sql, maintenance_sql, market_sql, reports_sql,
+    from marketlens.operators import (analysis_sql, history_sql, maintenance_sql, market_sql, reports_sql,
                                       trends_sql)
     out = {}
-    for module in (market_sql, analysis_sql, reports_sql, trends_sql, maintenance_sql):
+    for module in (market_sql, analysis_sql, reports_sql, trends_sql, history_sql, maintenance_sql):
         for const, text in vars(module).items():
             if const.endswith("_SQL") and const.isupper():
                 out[const[:-4].lower()] = text

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.functions.expressions import ts_lit
 from marketlens.functions.numbering import global_row_number
-from marketlens.operators import analysis, ingest, maintenance
+from marketlens.operators import analysis, history, ingest, maintenance
 from marketlens.operators.market import maintenance_stats, on_date, updated_today
 from marketlens.plans import views
 from marketlens.sources.store import Store
@@ -105,6 +105,25 @@ def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
                                              "total_ticks bigint, stored bigint, errors bigint")}
 
 
+def repair_price_history(store: Store) -> dict[str, int]:
+    """Take the rows that no history query can use out of ``price_history``.
+
+    They go to ``faulty_history`` with the reason. Returns how many rows stayed (``kept``)
+    and how many went for each reason. A second repair changes nothing.
+    """
+    rows = history.find_faults(store.read("price_history", extras=True),
+                               store.read("cryptocurrencies")).persist()
+    counts = {r["fault"] or "kept": r["count"] for r in rows.groupBy("fault").count().collect()}
+    # Faulty rows are stored first: after a failure between the two writes none is lost.
+    earlier = store.read("faulty_history").select("id")
+    faulty = rows.where(F.col("fault").isNotNull())
+    store.append("faulty_history", faulty.join(earlier, "id", "left_anti"))
+    store.overwrite("price_history", rows.where(F.col("fault").isNull()))
+    rows.unpersist()
+    log.info("price history repaired: %s", counts)
+    return counts
+
+
 # -- daily analysis -------------------------------------------------------------
 
 def _stamped(df: DataFrame, as_of: datetime) -> DataFrame:

@@ -103,6 +103,9 @@ REJECTED_TICKS = _struct(
     ("seq", T.LongType()), ("observed_at", TS), ("pos", T.IntegerType()),
     *[(c, t) for _, c, t in FEED_FIELDS], ("reject_reason", T.StringType()))
 
+# Price-history rows that a repair took out, with the reason.
+FAULTY_HISTORY = T.StructType([*PRICE_HISTORY.fields, T.StructField("fault", T.StringType())])
+
 TABLES: dict[str, T.StructType] = {
     "cryptocurrencies": CRYPTOCURRENCIES,
     "price_history": PRICE_HISTORY,
@@ -115,6 +118,7 @@ TABLES: dict[str, T.StructType] = {
     "ranking_history": RANKING_HISTORY,
     "landed_responses": LANDED_RESPONSES,
     "rejected_ticks": REJECTED_TICKS,
+    "faulty_history": FAULTY_HISTORY,
 }
 
 # What each stored table holds, used as table comments.

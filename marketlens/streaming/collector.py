@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.expressions import period_start
 from marketlens.operators import ingest, market
 from marketlens.plans import jobs
 from marketlens.sources.store import Store
@@ -75,6 +76,48 @@ def stream_latest_assets(spark: SparkSession, landing: str, store: Store, checkp
     return writer.start()
 
 
+def hourly_moves(responses: DataFrame) -> DataFrame:
+    """Per asset and hour, the first and last accepted price above 0 (batch and streaming).
+
+    ``ticks`` grows whenever an hour gets more ticks, however late, so of several rows of an
+    hour the one with the most ticks is the newest.
+    """
+    ticks = ingest.accepted_ticks(responses, dedupe=False).where(F.col("price_usd") > 0)
+    return ticks.groupBy("id", period_start("observed_at", "1 hour").alias("hour")).agg(
+        F.min_by("price_usd", ingest.tick_order()).alias("first_price"),
+        F.max_by("price_usd", ingest.tick_order()).alias("last_price"), F.count(F.lit(1)).alias("ticks"))
+
+
+def price_alerts(moves: DataFrame, percent: int = 5) -> DataFrame:
+    """The hours in which an asset's price moved by more than ``percent``, by their newest rows."""
+    newest = moves.groupBy("id", "hour").agg(
+        F.max_by(F.struct("first_price", "last_price"), "ticks").alias("_newest")).select("id", "hour", "_newest.*")
+    change = 100 * (F.col("last_price") - F.col("first_price"))
+    return newest.where(F.abs(change) > percent * F.col("first_price")).withColumn(
+        "move_pct", change.cast("double") / F.col("first_price").cast("double"))
+
+
+def stream_price_alerts(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                        available_now: bool = True, every: str = "5 minutes",
+                        max_files_per_trigger: int | None = None, base_path: str | None = None):
+    """Start the alert stream; read its alerts with ``price_alerts`` over the Parquet folder ``table``.
+
+    Each trigger appends the new prices of every hour that got ticks, alert or not, so that a
+    late tick can also take an alert back. A batch repeated after a stop appends
+    equal rows, which changes no alert. State is one small row per asset and hour.
+    """
+    moves = hourly_moves(read_landed_stream(spark, landing, max_files_per_trigger, base_path))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("append").parquet(table)
+
+    writer = (moves.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=every)
+    return writer.start()
+
+
 def stream_ingest(spark: SparkSession, landing: str, store: Store, checkpoint: str,
                   available_now: bool = True, every: str = "5 minutes",
                   max_files_per_trigger: int | None = None, base_path: str | None = None):
