@@ -119,6 +119,15 @@ def test_copies_of_a_document_do_not_make_its_lines_boilerplate(spark):
     assert linerules.judge(frame).where("kept").count() == 50
 
 
+def test_template_with_lines_longer_than_the_pages_own_is_boilerplate(spark):
+    template = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("licence", 60), ("cookie", 50), ("menu", 4))]
+    own = [" ".join(f"own{i}x{j}" for j in range(40)) for i in range(60)]
+    frame = spark.createDataFrame([(i, "\n".join([*template, text]), "one") for i, text in enumerate(own)],
+                                  "doc_id long, text string, source string")
+    found = _rows(linerules.judge(frame))
+    assert all(len(row.removed) == 3 and row.n_words_left == 40 for row in found.values())
+
+
 def test_byte_bpe(documents, texts):
     import tiktoken
 
