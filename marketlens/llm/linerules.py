@@ -27,7 +27,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of the words
 LINE_DOCUMENTS = 10  # documents of a host that may share a line
-LINE_SHARE = 0.01  # and the share of its documents that may
+LINE_SHARE = 0.01  # and the share of its distinct documents that may
 LEAST_LEFT = 0.3  # share of the words that must stay
 # One factor per MinHash value. More values tell more pages of one template apart, but also more near copies.
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 3, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,7 +83,7 @@ def judge(documents: DataFrame) -> DataFrame:
                      .withColumn("host", F.coalesce("host", F.lit(""))), "lines")
     lines = scanned.select("doc_id", "host", F.inline(F.arrays_zip("lines", "line_words", "others"))
                            .alias("line", "words", "document"))
-    limits = scanned.groupBy("host").agg(
+    limits = scanned.select("host", "document").distinct().groupBy("host").agg(
         F.greatest(F.lit(LINE_DOCUMENTS), F.count("*") * LINE_SHARE).alias("most"))
     common = (lines.select("host", "line", "document").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("documents"))

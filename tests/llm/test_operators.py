@@ -128,6 +128,15 @@ def test_template_with_lines_longer_than_the_pages_own_is_boilerplate(spark):
     assert all(len(row.removed) == 3 and row.n_words_left == 40 for row in found.values())
 
 
+def test_copies_do_not_raise_the_limit_for_boilerplate(spark):
+    words = lambda name, n: " ".join(f"{name}x{j}" for j in range(n))
+    rows = [(i, words("copied", 30), "one") for i in range(3000)]
+    rows += [(i, words(f"own{i}", 30) + ("\nall rights reserved here" if i % 5 == 0 else ""), "one")
+             for i in range(3000, 3100)]
+    found = _rows(linerules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert {i for i, row in found.items() if row.removed} == set(range(3000, 3100, 5))
+
+
 def test_byte_bpe(documents, texts):
     import tiktoken
 
