@@ -1,7 +1,8 @@
 """Replace personal data by keyed surrogates of the same kind and format.
 
 Detected are e-mail addresses, phone numbers, card numbers (with a valid check digit), IPv4
-addresses, assigned secrets and names after a title. A surrogate depends on the key and on
+addresses, assigned secrets, names after a title, and all other capitalised mentions of these
+names in the same document. A surrogate depends on the key and on
 the entity's normal form, so an entity has the same surrogate in every document and spelling.
 Letters stay letters of their case and script, digits stay digits, names keep their gender,
 card numbers their check digit. Over the whole corpus, no two entities share a surrogate and
@@ -32,8 +33,13 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ka ke ko la le li lo ma me
              "cyrillic": "ба бе бо да де до га го ка ке ко ла ле ли ло ма ме ми мо на не но ра ре ри ро са се со та те то ва ве ви".split()}
 ENDINGS = {"latin": {"m": "n", "f": "na", "": "r"}, "cyrillic": {"m": "н", "f": "на", "": "р"}}
 
-_NAME = r"[A-ZÀ-ÞА-Я][a-zß-ÿа-я'-]+"
-NAMES = re.compile(rf"\b({'|'.join(TITLES)})\b\.? ({_NAME})(?: ({_NAME}))?")
+_UPPER, _LOWER = "A-ZÀ-ÞА-Я", "a-zß-ÿа-я"
+# Inner capitals, hyphens and apostrophes belong to a name (O'Neil), a possessive or short verb doesn't.
+_NAME = (rf"[{_UPPER}](?:[{_LOWER}]|[{_UPPER}](?=[{_LOWER}])"
+         rf"|['’-](?=[{_UPPER}{_LOWER}][{_LOWER}])(?!(?:ll|re|ve)\b))+")
+_TITLE = rf"(?:{'|'.join(TITLES)})\b"
+NAMES = re.compile(rf"\b({_TITLE})\.?((?: (?!{_TITLE}){_NAME})+)")
+CAPITALISED = re.compile(rf"(?<!\w)(?:{_NAME}|[{_UPPER}]{{2,}}(?:-[{_UPPER}]{{2,}})*)")
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 NUMBERS = re.compile(
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
@@ -48,6 +54,29 @@ def check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """The names that follow a title, wherever they stand capitalised; each is of one kind in a text."""
+    kinds: dict[str, str] = {}
+    for m in NAMES.finditer(text):
+        *given, surname = m.group(2).split()
+        script = lambda name: "cyrillic" if "А" <= name[0] <= "Я" else "latin"
+        for name in given:
+            kinds.setdefault(name.lower(), f"given {script(name)} {TITLES[m.group(1)]}")
+        kinds.setdefault(surname.lower(), f"surname {script(surname)} ")
+
+    def known(word: str) -> str | None:
+        """The name that a word is, with or without the s of a genitive."""
+        word = word.lower()
+        return next((x for x in (word, word.removesuffix("s"), word + "s") if x in kinds), None)
+
+    for m in CAPITALISED.finditer(text) if kinds else []:
+        whole = known(m.group())
+        for part in re.finditer(r".+" if whole else r"[^-]+", m.group()):  # Weber-Haus has a name as a part
+            if value := whole or known(part.group()):
+                start = m.start() + part.start()
+                yield start, start + min(len(part.group()), len(value)), kinds[value], value
+
+
 def find(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and normal form of every entity, in order and without overlap."""
     out = []
@@ -61,12 +90,7 @@ def find(text: str) -> list[tuple[int, int, str, str]]:
             out.append((*m.span(), kind, m.group()))
         elif kind == "card" and check_digit(digits[:-1]) == digits[-1] or kind == "phone":
             out.append((*m.span(), kind, digits))
-    for m in NAMES.finditer(text):
-        script = "cyrillic" if "А" <= m.group(2)[0] <= "Я" else "latin"
-        last = 3 if m.group(3) else 2
-        out.append((*m.span(last), f"surname {script} ", m.group(last).lower()))
-        if m.group(3):
-            out.append((*m.span(2), f"given {script} {TITLES[m.group(1)]}", m.group(2).lower()))
+    out += _names(text)
     kept: list[tuple[int, int, str, str]] = []
     for one in sorted(out, key=lambda x: (x[0], -x[1])):
         if not kept or one[0] >= kept[-1][1]:
@@ -104,7 +128,7 @@ def dress(mention: str, surrogate: str, kind: str) -> str:
         digits = iter(surrogate)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
     if kind.startswith(("surname", "given")):
-        return surrogate.capitalize()
+        return surrogate.upper() if mention.isupper() else surrogate.capitalize()
     if len(mention) == len(surrogate):
         return "".join(s.upper() if c.isupper() else s for c, s in zip(mention, surrogate))
     return surrogate

@@ -185,6 +185,19 @@ def test_surrogates(spark):
     assert first == second != given
 
 
+def test_names_are_replaced_without_their_title_too(spark):
+    texts = {1: "Weber was late. Frau Anna Maria Weber came. Later Weber said that ANNA and Weber's dog left Webers Haus.",
+             2: "Mr. O'Neil-Smith met Mrs Kim. O'Neil-Smith and Kim'll stay in the Kim-Haus.",
+             3: "Weber without a title, and the weber of cloth"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {i: row.text for i, row in _rows(surrogates.replace_private(frame, "key")).items()}
+    weber, anna, maria = re.fullmatch(
+        r"(\w+) was late\. Frau (\w+) (\w+) \1 came\. Later \1 said that [A-Z]+ and \1's dog left \1s Haus\.", found[1]).groups()
+    assert anna.upper() in found[1] and len({weber, anna, maria, "Weber", "Anna", "Maria"}) == 6
+    smith, kim = re.fullmatch(r"Mr\. (\w+) met Mrs (\w+)\. \1 and \2'll stay in the \2-Haus\.", found[2]).groups()
+    assert smith != kim != "Kim" and found[3] == texts[3]
+
+
 def test_surrogates_are_distinct_and_new(spark):
     names = [f"name{i}" for i in range(400)]
     names += [surrogates.draw(b"key", "surname latin ", name, 0) for name in names[:50]]  # already in use
