@@ -5,8 +5,9 @@ markup declares, and a prior from the page's address. The prior comes from the o
 the languages found on a host are smoothed by those of its domain, these by those of the
 address suffix, and these by those of all pages.
 
-The text likelihoods are learned from documents of known language. A NULL or empty page is
-judged by its address alone; a NULL address counts as one host.
+The text likelihoods are learned from documents of known language, from about equally many of
+each common language and from all of a rare one. A NULL or empty page is judged by its address
+alone; a NULL address counts as one host.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.buffers import pieces, stored
 
-SAMPLE = 10_000  # documents to learn from, at most
+SAMPLE = 10_000  # documents to learn a language from, about; all if it has no more
 BITS = 15  # of the table of byte trigrams
 WEIGHT = 0.3  # of a trigram's evidence, as neighbours overlap
 MOST_TRIGRAMS = 300.0  # a text counts as at most so many
@@ -40,8 +41,9 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 def learn(documents: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """The languages and, per trigram and language, the log likelihood."""
-    known = documents.where("lang is not null and text is not null")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    known = documents.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("documents"))  # one row per language
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(2.0 ** 53)  # from 0 to below 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in pieces(batches, "text"):
@@ -55,8 +57,7 @@ def learn(documents: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.nda
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen),
                                                   pa.array(total[seen])], names=["lang", "slot", "n"])
 
-    # The sample's size is bounded, so it may go to every task.
-    counts = (known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+    counts = (known.join(F.broadcast(sizes), "lang").where(place * F.col("documents") < sample)
               .mapInArrow(count, "lang string, slot long, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
     if counts.empty:

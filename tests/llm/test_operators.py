@@ -233,6 +233,16 @@ def test_language(spark):
     assert found[1].declared == "en" and found[3].probability < found[2].probability
 
 
+def test_rare_language_is_learned(spark):
+    known = {"en": "the house and the river were there with them", "de": "und der hund ist nicht mit ihnen gegangen"}
+    rows = [(i, known["de" if i in (7, 900) else "en"], "de" if i in (7, 900) else "en") for i in range(2000)]
+    languages, table = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 50)
+    assert languages == ["de", "en"]
+    pages = spark.createDataFrame([(1, "http://a.example/1", f"<html lang='de'>{known['de']}")],
+                                  "page_id long, url string, html string")
+    assert language.identify(pages, languages, table).first().lang == "de"
+
+
 def test_revisits(spark):
     day = dt.datetime(2024, 5, 1)
     at = lambda hours: day + dt.timedelta(hours=hours)
