@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (bytebpe, copies, language, linerules, packing, quality, repeats, revisits,
                             similarity, surrogates)
 
@@ -262,6 +263,15 @@ def test_revisits(spark):
     assert found[3].headers == {"etag": "2", "server": "s", "date": "d"}
 
 
+def test_documents_without_an_id_stay_in_the_pipeline(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    frame = spark.createDataFrame([(i if i < 5 else None, text(i), "one") for i in range(20)],
+                                  "doc_id long, text string, source string").repartition(3)
+    found = _rows(corpus_pipeline.good_documents(spark, frame, ""))
+    assert set(found) == set(range(20)) and {row.text for row in found.values()} == {text(i) for i in range(20)}
+    assert all(found[i].text == text(i) for i in range(5))
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     folder = os.environ["TOKENIZER_DIR"]
