@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import bytebpe, copies, language, linerules, packing, quality, repeats, similarity, surrogates
+from marketlens.llm import (bytebpe, copies, language, licences, linerules, manifest, packing, quality, repeats,
+                            resampling, similarity, surrogates)
 
 
 def _tokenizer(name: str) -> str:
@@ -61,3 +62,19 @@ def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return surrogates.replace_private(spark.read.parquet(f"{root}/documents.parquet"),
                                       os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its weight, and the rank of those drawn to resemble the benchmark's texts."""
+    return resampling.resample(spark.read.parquet(f"{root}/documents.parquet"),
+                               spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle tree, and whether a changed copy is found out."""
+    return manifest.tamper_check(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def stated_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the licences that it states."""
+    return licences.summarised(licences.scan(spark.read.parquet(f"{root}/documents.parquet")))
