@@ -135,8 +135,7 @@ FROM h
 """
 
 REPLACE_DAY_SQL = f"""
-WITH base AS (SELECT coalesce(max(id), 0) AS top FROM volatility_analysis),
-fresh AS (SELECT (SELECT top FROM base) + row_number() OVER (ORDER BY symbol, name, id) AS id,
+WITH fresh AS (SELECT ((epoch_us({AS_OF}) // 1000000 * 2) << 30) + row_number() OVER (ORDER BY symbol, name, id) AS id,
                  symbol, name, price_usd, change_percent_24hr,
                  abs(coalesce(change_percent_24hr, 0)) AS a, market_cap_usd, volume_usd_24hr
           FROM ({_TODAY_ROWS}))

@@ -14,21 +14,27 @@ from marketlens import schemas
 from marketlens.functions.expressions import period_start
 
 
-def find_faults(history: DataFrame, assets: DataFrame) -> DataFrame:
-    """Every row with ``fault``: why no history query can use it, NULL if it is sound.
+def faulty_rows(history: DataFrame, assets: DataFrame) -> DataFrame:
+    """The rows that no history query can use, with ``fault``, the reason.
 
     The first that applies counts: ``no_asset``, ``unknown_asset`` (not in ``assets``),
     ``no_time``, ``repeated`` (equal to a row with a smaller id in every other column).
+
+    Repeated polls are looked for by a hash: only its counts go through the shuffle, and
+    only rows whose hash occurs twice are compared.
     """
     poll = [c for c in schemas.PRICE_HISTORY.fieldNames() if c != "id"]
     known = assets.select(F.col("id").alias("_known")).distinct()
-    rows = history.join(known, F.col("cryptocurrency_id") == F.col("_known"), "left")
-    copy = F.row_number().over(Window.partitionBy(*poll).orderBy("id"))
-    return rows.withColumn("_copy", copy).withColumn(
+    joined = history.join(known, F.col("cryptocurrency_id") == F.col("_known"), "left")
+    rows = joined.withColumn(
         "fault", F.when(F.col("cryptocurrency_id").isNull(), "no_asset")
-        .when(F.col("_known").isNull(), "unknown_asset")
-        .when(F.col("timestamp").isNull(), "no_time")
-        .when(F.col("_copy") > 1, "repeated")).drop("_known", "_copy")
+        .when(F.col("_known").isNull(), "unknown_asset").when(F.col("timestamp").isNull(), "no_time")).drop("_known")
+    sound = rows.where(F.col("fault").isNull()).withColumn("_hash", F.xxhash64(*poll))
+    twice = sound.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    copy = F.row_number().over(Window.partitionBy(*poll).orderBy("id"))
+    repeated = sound.join(twice, "_hash", "left_semi").drop("_hash").withColumn("_copy", copy).where("_copy > 1")
+    return rows.where(F.col("fault").isNotNull()).unionByName(
+        repeated.drop("_copy").withColumn("fault", F.lit("repeated")))
 
 
 def hourly_market_value(history: DataFrame, assets: DataFrame, symbol: str = "BTC") -> DataFrame:

@@ -1,30 +1,19 @@
 """Retention, integrity checks and table statistics.
 
-Retention keeps every row whose delete predicate is not true: a row exactly
-on the cut-off stays, and so does a row with a NULL time. Each pruning
-function returns the rows that stay; the jobs write them as the table's next
-version.
+The jobs apply the retention periods; a row exactly on a cut-off stays, and so
+does a row with a NULL time.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import days_before_midnight, midnight, ts_lit
-
-
-def keep_since(df: DataFrame, col: str, cut: datetime) -> DataFrame:
-    """Rows not older than ``cut`` (NULL times kept)."""
-    c = F.col(col)
-    return df.where(c.isNull() | (c >= ts_lit(cut)))
-
-
-def prune_price_history(history: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
-    """Drop history older than the instant ``as_of - days``."""
-    return keep_since(history, "timestamp", as_of - timedelta(days=days))
+from marketlens.session import settings, together
 
 
 # Report table -> (time column, multiple of the base retention in days).
@@ -36,20 +25,6 @@ REPORT_RETENTION = {
 }
 
 
-def prune_reports(reports: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
-    """Report headers created since midnight of ``as_of`` minus ``days``."""
-    return keep_since(reports, "created_at", days_before_midnight(as_of, days))
-
-
-def retention_counts(name: str, stored: DataFrame, time_col: str, cut: datetime) -> DataFrame:
-    """One (table_name, rows_kept, rows_deleted) row for a retention cut."""
-    c = F.col(time_col)
-    return stored.agg(
-        F.count_if(c.isNull() | (c >= ts_lit(cut))).cast("long").alias("rows_kept"),
-        F.count_if(c < ts_lit(cut)).cast("long").alias("rows_deleted"),
-    ).select(F.lit(name).alias("table_name"), "rows_kept", "rows_deleted")
-
-
 def data_integrity(assets: DataFrame, volatility: DataFrame, sentiment: DataFrame,
                    daily: DataFrame, as_of: datetime) -> DataFrame:
     """Five checks: today's rows exist in four tables, and no priced-less asset today.
@@ -91,16 +66,19 @@ def data_integrity(assets: DataFrame, volatility: DataFrame, sentiment: DataFram
     return out
 
 
-def analyze_tables(spark: SparkSession, names: list[str], prefix: str = "") -> DataFrame:
-    """Refresh table and column statistics of declared tables.
+def analyze_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Refresh table and column statistics, with histograms, where the tables lie.
 
-    Returns one row per table with its row count and size as recorded in the catalog.
+    ``tables`` maps a label to the name that SQL knows the table by. Sessions use the
+    statistics once ``spark.sql.cbo.enabled`` is set. Returns one row per table with its row
+    count and size as recorded in the catalog.
     """
-    rows = []
-    for name in names:
-        spark.sql(f"ANALYZE TABLE {prefix}{name} COMPUTE STATISTICS FOR ALL COLUMNS")
-        text = spark.sql(f"DESCRIBE TABLE EXTENDED {prefix}{name}") \
-            .where(F.col("col_name") == "Statistics").first()["data_type"]
+    def analyse(label: str, name: str) -> tuple[str, int, int]:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        text = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Statistics").first()["data_type"]
         size, count = text.split(" bytes, ")
-        rows.append((name, int(count.split(" rows")[0]), int(size)))
+        return label, int(count.split(" rows")[0]), int(size)
+
+    with settings(spark, {"spark.sql.statistics.histogram.enabled": "true"}):
+        rows = together(partial(analyse, *table) for table in tables.items())
     return spark.createDataFrame(rows, "table_name string, row_count bigint, size_in_bytes bigint")

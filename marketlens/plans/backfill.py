@@ -9,7 +9,7 @@ step groups by day, so days are processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators import analysis, ingest
@@ -52,34 +52,14 @@ def top_movers(snaps: DataFrame, k: int = 5) -> DataFrame:
                       "price_usd", "change_percent_24hr", "market_cap_usd", "volume_24hr")
 
 
-def write_rankings(store: Store, rows: DataFrame) -> None:
-    """Append backfilled rankings, replacing earlier backfills of the same days.
+def write_rankings(store: Store, rows: DataFrame) -> int:
+    """Store backfilled rankings in place of earlier backfills of the same days.
 
-    Only the backfilled days' segments of ``ranking_history`` are rewritten;
-    the regular runs of those days stay.
+    The rows of regular runs stay, and other days are not touched.
     """
-    rows = rows.cache()
-    days = {r[0].date() for r in rows.select("snapshot_date").distinct().collect()}
-    # These days' rows of an earlier backfill go; those of regular runs stay.
-    earlier = F.coalesce("backfilled", F.lit(False))
-    columns = [c for c in store.read("ranking_history").columns if c != "id"]
-    new = rows.withColumn("created_at", F.col("snapshot_date")).select(*columns)
-    # Ids follow (snapshot_date, rank_position): a day's rows are numbered
-    # 1..n already, so an id is the base, plus the rows of earlier days
-    # (cumulative counts over one row per day), plus the rank position.
-    base = store.max_id("ranking_history", days, ~earlier)
-    per_day = new.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("snapshot_date",
-                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    added = new.join(offsets, "snapshot_date").withColumn(
-        "id", (F.lit(base) + F.col("_off") + F.col("rank_position")).cast("long")) \
-        .withColumn("backfilled", F.lit(True)).drop("_off")
-    store.rewrite_days("ranking_history", days, keep=~earlier, add=added)
+    rows = rows.persist()
+    days = [r[0].date() for r in rows.select("snapshot_date").distinct().collect()]
+    written = jobs.merge_rankings(store, rows.withColumn("created_at", F.col("snapshot_date")), days,
+                                  ~F.coalesce("backfilled", F.lit(False)), backfilled=True) if days else 0
     rows.unpersist()
-
-
-def write_daily_performance(store: Store, rows: DataFrame, as_of) -> None:
-    """Upsert backfilled days into daily_performance, keeping ids and first writes."""
-    merged = jobs.upsert_daily_performance(store.read("daily_performance"), rows, as_of)
-    store.overwrite("daily_performance", merged)
+    return written

@@ -4,8 +4,8 @@ Each function takes ``(spark, root)`` where ``root`` holds the stored tables
 as ``<table>.parquet`` (``landed_responses``, ``cryptocurrencies``,
 ``price_history``, ``ranking_history``, the report tables), runs one job with
 the standard parameters, and returns its result as a DataFrame. Jobs that
-write open a store in a fresh folder under the session's checkpoint folder,
-with ``root`` as its read-only seed, so the input folder is never modified.
+write first load the tables they need into a store of their own, in a fresh folder
+under the session's checkpoint folder, so the input folder is never modified.
 
 ``AS_OF`` is the reporting instant the stored tables run up to: the last
 microsecond of 2026. Every "now", "today" and trailing window is measured
@@ -27,7 +27,7 @@ from marketlens.plans import reports as report_plans
 from marketlens.session import scratch_dir
 from marketlens.streaming import collector
 from marketlens.sources import landed
-from marketlens.sources.store import Store
+from marketlens.sources.store import Store, load
 
 AS_OF = datetime(2026, 12, 31, 23, 59, 59, 999999)
 
@@ -37,9 +37,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def open_store(spark: SparkSession, root: str, label: str) -> Store:
-    """A writable store in a fresh scratch folder, seeded read-only by ``root``."""
-    return Store(spark, scratch_dir(spark, label), seed=root)
+def open_store(spark: SparkSession, root: str, label: str, *names: str) -> Store:
+    """A store in a fresh scratch folder, with the named tables of ``root`` loaded."""
+    folder = scratch_dir(spark, label)
+    return load(Store(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder), root, names)
 
 
 def _assets(spark, root):
@@ -75,7 +76,7 @@ def upsert_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Append all accepted ticks to the price history; returns the rows it then holds of them."""
+    """Append all accepted ticks to a price history; returns the rows it then holds of them."""
     store = open_store(spark, root, "append-history")
     jobs.append_history(store, ingest.accepted_ticks(_responses(spark, root)))
     return store.read("price_history", extras=True).where(F.col("seq").isNotNull()).select(
@@ -225,71 +226,74 @@ def daily_report_record(spark: SparkSession, root: str) -> DataFrame:
 # -- jobs that write the store --------------------------------------------------------
 
 def append_report(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.append_report(open_store(spark, root, "append-report"), AS_OF)
+    store = open_store(spark, root, "append-report", "crypto_reports")
+    return jobs.append_report(store, AS_OF, _assets(spark, root))
 
 
 def replace_day(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "replace-day")
-    new = jobs.volatility_rows(store.read("cryptocurrencies"), AS_OF)
-    jobs.store_replace_day(store, "volatility_analysis", new, AS_OF, ["symbol", "name", "id"])
+    store = open_store(spark, root, "replace-day", "volatility_analysis")
+    new = jobs.volatility_rows(_assets(spark, root), AS_OF)
+    jobs.replace_day(store, "volatility_analysis", new, AS_OF, F.col("_n"))
     return store.read("volatility_analysis")
 
 
 def upsert_daily_performance(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "daily-performance")
-    new = jobs.performance_row(store.read("cryptocurrencies"), AS_OF)
-    merged = jobs.upsert_daily_performance(store.read("daily_performance"), new, AS_OF)
-    store.overwrite("daily_performance", merged)
+    store = open_store(spark, root, "daily-performance", "daily_performance")
+    jobs.write_performance(store, jobs.performance_row(_assets(spark, root), AS_OF), AS_OF)
     return store.read("daily_performance").select(
         "id", "created_at", *[c for c in schemas.DAILY_PERFORMANCE.fieldNames()
                               if c not in ("id", "created_at")])
 
 
 def run_daily_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_daily_analysis(open_store(spark, root, "daily-analysis"), AS_OF, replace=True)
+    store = open_store(spark, root, "daily-analysis", "cryptocurrencies", "volatility_analysis", "top_movers",
+                       "market_sentiment", "daily_performance", "ranking_history", "crypto_reports")
+    return jobs.run_daily_analysis(store, AS_OF, replace=True)
 
 
 def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "ingest")
+    store = open_store(spark, root, "ingest", "cryptocurrencies")
     return jobs.ingest_batch(store, _responses(spark, root))["state"]
 
 
 def prune_price_history(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "prune-history")
+    store = open_store(spark, root, "prune-history", "price_history")
     store.keep_since("price_history", AS_OF - timedelta(days=30))
     return store.read("price_history")
 
 
 def repair_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Take unusable rows out of the price history; returns what it then holds."""
-    store = open_store(spark, root, "repair-history")
+    store = open_store(spark, root, "repair-history", "price_history", "cryptocurrencies")
     jobs.repair_price_history(store)
     return store.read("price_history")
 
 
 def prune_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "prune-reports")
-    return spark.createDataFrame(jobs.prune_segmented_reports(store, AS_OF, days=90),
+    store = open_store(spark, root, "prune-reports", *maintenance.REPORT_RETENTION)
+    return spark.createDataFrame(jobs.prune_report_tables(store, AS_OF, days=90),
                                  "table_name string, rows_kept bigint, rows_deleted bigint")
 
 
 def prune_reports(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "prune-headers")
+    store = open_store(spark, root, "prune-headers", "crypto_reports")
     jobs.prune_reports(store, AS_OF, days=30)
     return store.read("crypto_reports")
 
 
 def analyze_tables(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.refresh_statistics(open_store(spark, root, "statistics"),
-                                   ["cryptocurrencies", "price_history"])
+    names = ["cryptocurrencies", "price_history"]
+    return jobs.refresh_statistics(open_store(spark, root, "statistics", *names), names)
 
 
 def run_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_maintenance(open_store(spark, root, "maintenance"), AS_OF)
+    store = open_store(spark, root, "maintenance", *maintenance.REPORT_RETENTION, "crypto_reports")
+    return jobs.run_maintenance(store, AS_OF)
 
 
 def history_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.history_maintenance(open_store(spark, root, "history-maintenance"), AS_OF)
+    store = open_store(spark, root, "history-maintenance", "price_history", "cryptocurrencies")
+    return jobs.history_maintenance(store, AS_OF)
 
 
 def data_integrity(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +304,8 @@ def data_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
-    return views.create_tables(open_store(spark, root, "tables"), prefix="ml_")
+    """Declare the stored tables and load the assets' state; returns what SQL then sees."""
+    return views.table_list(open_store(spark, root, "tables", "cryptocurrencies"))
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
@@ -459,16 +464,16 @@ def _snapshots(spark, root):
 
 
 def backfill_ranking_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "backfill-rankings")
+    store = open_store(spark, root, "backfill-rankings", "ranking_history")
     rows = backfill.ranking_snapshots(_snapshots(spark, root))
     backfill.write_rankings(store, rows)
     return rows
 
 
 def backfill_daily_performance(spark: SparkSession, root: str) -> DataFrame:
-    store = open_store(spark, root, "backfill-performance")
+    store = open_store(spark, root, "backfill-performance", "daily_performance")
     rows = backfill.daily_performance(_snapshots(spark, root)).persist()  # one row per day, used twice
-    backfill.write_daily_performance(store, rows, AS_OF)
+    jobs.write_performance(store, rows, AS_OF)
     return rows
 
 
@@ -493,31 +498,26 @@ def landed_glob(root: str) -> str:
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the collector to completion over the landed responses, then return the state."""
-    store = open_store(spark, root, "stream-ingest")
-    query = collector.stream_ingest(spark, landed_glob(root), store,
-                                    f"{store.root}/_checkpoint", available_now=True,
-                                    base_path=root.rstrip("/"))
-    query.awaitTermination()
+    store = open_store(spark, root, "stream-ingest", "cryptocurrencies")
+    collector.stream_ingest(spark, landed_glob(root), store, scratch_dir(spark, "progress"),
+                            base_path=root.rstrip("/")).awaitTermination()
     return store.read("cryptocurrencies")
 
 
 def stream_latest_assets(spark: SparkSession, root: str) -> DataFrame:
     """Run the keyed-state stream to completion over the landed responses."""
-    store = Store(spark, scratch_dir(spark, "stream-latest"))
-    query = collector.stream_latest_assets(spark, landed_glob(root),
-                                           store, f"{store.root}/_checkpoint", available_now=True,
-                                           base_path=root.rstrip("/"))
-    query.awaitTermination()
+    store = open_store(spark, root, "stream-latest")
+    collector.stream_latest_assets(spark, landed_glob(root), store, scratch_dir(spark, "progress"),
+                                   base_path=root.rstrip("/")).awaitTermination()
     return store.read("cryptocurrencies")
 
 
 def stream_price_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Run the alert stream to completion over the landed responses, then return the alerts."""
-    folder = scratch_dir(spark, "price-alerts")
-    query = collector.stream_price_alerts(spark, landed_glob(root), f"{folder}/moves",
-                                          f"{folder}/_checkpoint", base_path=root.rstrip("/"))
-    query.awaitTermination()
-    return collector.price_alerts(spark.read.parquet(f"{folder}/moves"), percent=5)
+    store = open_store(spark, root, "price-alerts")
+    collector.stream_price_alerts(spark, landed_glob(root), store, scratch_dir(spark, "progress"),
+                                  base_path=root.rstrip("/")).awaitTermination()
+    return store.read("price_alerts")
 
 
 # -- reference SQL -----------------------------------------------------------------------

@@ -1,18 +1,16 @@
-"""Jobs that read and write the table store.
+"""Jobs that read and write the stored tables.
 
 Every job is idempotent: rerunning it with the same input and ``as_of``
-leaves the store as one run did. Parquet has no transactions spanning
+leaves the tables as one run did. Parquet has no transactions spanning
 tables, so a job validates and computes first and writes each table as one
 Spark job; after a failure it is simply rerun.
-
-New surrogate ids are ``max(stored id) + n`` with ``n`` numbering the new rows
-in a fixed order, so a rerun reuses the same ids.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,64 +20,63 @@ from marketlens.functions.expressions import ts_lit
 from marketlens.functions.numbering import global_row_number
 from marketlens.operators import analysis, history, ingest, maintenance
 from marketlens.operators.market import maintenance_stats, on_date, updated_today
-from marketlens.plans import views
-from marketlens.sources.store import Store
+from marketlens.session import together
+from marketlens.sources.store import PARTITIONS, Store
 
 log = logging.getLogger(__name__)
 
+# Ids of ingested ticks begin here, far above those of rows numbered one by one.
+FIRST_TICK_ID = 1 << 62
+
+MOVERS = 5  # on each side that a run keeps
+
 
 class EmptyBatchError(RuntimeError):
     """Raised when a batch ingest finds no ticks at all."""
 
 
-def next_ids(existing: DataFrame | None, new: DataFrame, order: list[Column | str],
-             id_col: str = "id", base: int | None = None, bounded: bool = False) -> DataFrame:
-    """``new`` with ids ``base + 1, + 2, ...`` in ``order``.
+def run_id(time: Column, number: Column, backfilled: bool = False) -> Column:
+    """The id of a run's ``number``-th row: always the same, and no other run's.
 
-    ``base`` defaults to the largest id of ``existing``; a segmented table
-    passes it from its manifest instead of scanning the table. ``bounded``
-    says ``new`` has a small size fixed by construction (a top-k, one row per
-    run or per day); it is then numbered in one ordered window instead of the
-    distributed sort with a checkpoint.
+    It follows from the run's time, to the second, so no stored row has to be looked at.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    rows = new.drop(id_col) if id_col in new.columns else new
-    if bounded:
-        numbered = rows.withColumn("_n", F.row_number().over(Window.orderBy(*cols)))
-    else:
-        numbered = global_row_number(rows, cols, "_n")
-    if base is None:
-        start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_base"))
-        return numbered.crossJoin(start).withColumn(
-            id_col, (F.col("_base") + F.col("_n")).cast("long")).drop("_base", "_n")
-    return numbered.withColumn(id_col, (F.lit(base) + F.col("_n")).cast("long")).drop("_n")
+    seconds = F.timestamp_diff("SECOND", ts_lit(datetime(1970, 1, 1)), time)
+    return (F.shiftleft(2 * seconds + int(backfilled), 30) + number).cast("long")
 
 
 # -- ingest -------------------------------------------------------------------
 
 def append_history(store: Store, accepted: DataFrame, since: datetime | None = None,
                    until: datetime | None = None) -> None:
-    """Append accepted ticks to ``price_history``, but for those whose (seq, pos) is stored.
+    """Append accepted ticks to ``price_history``, but for those whose (seq, pos) is known.
 
-    A tick is stored in the day partition of its fetch time, so with the first and last
-    fetch time of the ticks the check reads only those partitions.
+    Known are the ticks stored there and those that a repair has taken out. A tick is stored
+    in the day partition of its fetch time, so with the first and last fetch time of the ticks
+    the check reads only those partitions.
     """
-    stored = store.read("price_history", since=since, until=until, extras=True)
-    seen = stored.where(F.col("seq").isNotNull()).select("seq", "pos").distinct()
-    fresh = ingest.append_price_history(accepted).join(seen, ["seq", "pos"], "left_anti")
-    # Ids go on after the seed's, and depend on nothing else, so a rerun keeps them.
-    store.append("price_history", fresh.withColumn("id", (
-        F.lit(store.seed_max_id("price_history") + 1)
-        + F.col("seq") * F.lit(1 << 20) + F.col("pos")).cast("long")))
+    fresh = ingest.append_price_history(accepted)
+    for name in ("price_history", "faulty_history"):
+        known = store.read(name, since=since, until=until, extras=True).where(F.col("seq").isNotNull())
+        fresh = fresh.join(known.select("seq", "pos"), ["seq", "pos"], "left_anti")
+    store.append("price_history", fresh.withColumn(
+        "id", F.lit(FIRST_TICK_ID) + F.shiftleft("seq", 20) + F.col("pos")))
+
+
+def upsert_state(store: Store, accepted: DataFrame) -> None:
+    """Merge accepted ticks into ``cryptocurrencies``, rewriting only the buckets of their ids."""
+    touched = [r[0] for r in accepted.select(store.part_of("cryptocurrencies")).distinct().collect()]
+    if touched:  # at most the number of buckets
+        state = store.read("cryptocurrencies", parts=touched)
+        store.overwrite("cryptocurrencies", ingest.upsert_assets(state, accepted))
 
 
 def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
     """Parse landed responses, validate, upsert state, append history.
 
-    Writes ``cryptocurrencies`` (next version), appends accepted ticks to
-    ``price_history`` (skipping ticks whose (seq, pos) is already stored) and
-    rejected ticks to ``rejected_ticks``. Raises ``EmptyBatchError`` when the
-    responses hold no tick. Returns the new state and the batch summary.
+    Overwrites the touched buckets of ``cryptocurrencies``, appends accepted ticks to
+    ``price_history`` and rejected ones to ``rejected_ticks``, each only once. Raises
+    ``EmptyBatchError`` when the responses hold no tick. Returns the new state and the batch
+    summary.
     """
     validated = ingest.landed_ticks(responses).persist()
     summary = ingest.ingest_summary(validated).crossJoin(validated.agg(
@@ -91,35 +88,39 @@ def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
     days = {"since": summary["first"], "until": summary["last"]}
 
     append_history(store, accepted, **days)
-
-    seen_rejects = store.read("rejected_ticks", **days).select("seq", "pos").distinct()
-    store.append("rejected_ticks", rejected.join(seen_rejects, ["seq", "pos"], "left_anti"))
-
-    state = ingest.upsert_assets(store.read("cryptocurrencies"), accepted)
-    store.overwrite("cryptocurrencies", state)
+    if summary["errors"]:
+        known = store.read("rejected_ticks", **days).select("seq", "pos")
+        store.append("rejected_ticks", rejected.join(known, ["seq", "pos"], "left_anti"))
+    upsert_state(store, accepted)
     validated.unpersist()
-    spark = responses.sparkSession
     counts = (summary["total_ticks"], summary["stored"], summary["errors"])
     return {"state": store.read("cryptocurrencies"),
-            "summary": spark.createDataFrame([counts],
-                                             "total_ticks bigint, stored bigint, errors bigint")}
+            "summary": responses.sparkSession.createDataFrame(
+                [counts], "total_ticks bigint, stored bigint, errors bigint")}
 
 
 def repair_price_history(store: Store) -> dict[str, int]:
     """Take the rows that no history query can use out of ``price_history``.
 
-    They go to ``faulty_history`` with the reason. Returns how many rows stayed (``kept``)
-    and how many went for each reason. A second repair changes nothing.
+    They go to ``faulty_history`` with the reason; only days with such rows are rewritten.
+    Returns how many rows stayed (``kept``) and how many went for each reason. A second
+    repair changes nothing.
     """
-    rows = history.find_faults(store.read("price_history", extras=True),
-                               store.read("cryptocurrencies")).persist()
-    counts = {r["fault"] or "kept": r["count"] for r in rows.groupBy("fault").count().collect()}
-    # Faulty rows are stored first: after a failure between the two writes none is lost.
-    earlier = store.read("faulty_history").select("id")
-    faulty = rows.where(F.col("fault").isNotNull())
-    store.append("faulty_history", faulty.join(earlier, "id", "left_anti"))
-    store.overwrite("price_history", rows.where(F.col("fault").isNull()))
-    rows.unpersist()
+    faulty = history.faulty_rows(store.read("price_history", extras=True),
+                                 store.read("cryptocurrencies")).persist()
+    found = faulty.groupBy("fault", store.part_of("price_history").alias("day")).count().collect()
+    days = {r["day"] for r in found}
+    if days:
+        # Faulty rows are stored first: after a failure between the two writes none is lost.
+        earlier = store.read("faulty_history", parts=days).select("id")
+        store.append("faulty_history", faulty.join(earlier, "id", "left_anti"))
+        sound = store.read("price_history", parts=days, extras=True).join(
+            store.read("faulty_history", parts=days).select("id"), "id", "left_anti")
+        store.replace("price_history", sound, days)
+    faulty.unpersist()
+    counts = {"kept": store.read("price_history").count()}
+    for r in found:
+        counts[r["fault"]] = counts.get(r["fault"], 0) + r["count"]
     log.info("price history repaired: %s", counts)
     return counts
 
@@ -130,39 +131,37 @@ def _stamped(df: DataFrame, as_of: datetime) -> DataFrame:
     return df.withColumn("created_at", ts_lit(as_of))
 
 
-def numbered_rows(store: Store, name: str, new: DataFrame, order: list[str],
-                  base: int, bounded: bool = False) -> DataFrame:
-    """New rows of a store table with ids ``base + 1, ...`` in ``order``.
+def put_rows(store: Store, name: str, new: DataFrame, days: list[date], stay: Column) -> int:
+    """Put the rows ``new`` in place of all rows of ``days`` but those that ``stay``.
 
-    A row's own asset ``id`` (when it has one) is renamed ``asset_id`` first,
-    so it can end the order and make it total: a rerun gives the same ids.
+    Only the partitions of these days are rewritten. Returns the number of new rows.
     """
-    src = new.withColumnRenamed("id", "asset_id") if "id" in new.columns else new
-    columns = [c for c in store.read(name).columns if c != "id"]
-    keys = ["asset_id" if c == "id" else c for c in order]
-    return next_ids(None, src, keys, base=base, bounded=bounded).select("id", *columns)
+    parts = {store.part_at(name, day) for day in days}
+    kept = store.read(name, parts=parts, extras=True).where(stay)
+    count = kept.count()
+    return store.replace(name, kept.unionByName(new.select(*[c for c in kept.columns if c in new.columns]),
+                                                allowMissingColumns=True), parts) - count
 
 
-def store_replace_day(store: Store, name: str, new: DataFrame, as_of: datetime,
-                      order: list[str], bounded: bool = False) -> int:
-    """Put ``new`` in place of a report table's rows of the day of ``as_of``.
+def replace_day(store: Store, name: str, new: DataFrame, as_of: datetime, number: Column,
+                replace: bool = True) -> int:
+    """Put the rows ``new`` of a run in place of a report table's rows of the day of ``as_of``.
 
-    Only that day is rewritten. Returns the number of rows added.
+    ``number`` counts the rows from 1. Without ``replace`` the day's other runs stay, and only
+    rows of the same ``as_of`` go. Returns the number of rows written.
     """
-    day = {as_of.date()}
-    added = numbered_rows(store, name, new, order, store.max_id(name, day), bounded).cache()
-    store.rewrite_days(name, day, keep=None, add=added)
-    count = added.count()
-    added.unpersist()
-    return count
+    time = F.col(PARTITIONS[name][1])
+    stay = F.to_date(time) != F.lit(as_of.date()) if replace else time != ts_lit(as_of)
+    return put_rows(store, name, new.withColumn("id", run_id(ts_lit(as_of), number)), [as_of.date()], stay)
 
 
 def volatility_rows(assets: DataFrame, as_of: datetime) -> DataFrame:
+    """Today's volatility classes, with ``_n`` numbering them by symbol, name and asset."""
     rows = analysis.volatility_classes(updated_today(assets, as_of), ts_lit(as_of))
-    return _stamped(rows, as_of)
+    return global_row_number(_stamped(rows, as_of), [F.col("symbol"), F.col("name"), F.col("id")], "_n")
 
 
-def mover_rows(assets: DataFrame, as_of: datetime, k: int = 5) -> DataFrame:
+def mover_rows(assets: DataFrame, as_of: datetime, k: int = MOVERS) -> DataFrame:
     return _stamped(analysis.top_movers(updated_today(assets, as_of), ts_lit(as_of), k=k), as_of)
 
 
@@ -196,14 +195,22 @@ def upsert_daily_performance(existing: DataFrame, new: DataFrame, as_of: datetim
         F.when(F.col("o.id").isNotNull(), F.col("o.created_at"))
         .otherwise(ts_lit(as_of)).alias("created_at"),
         F.col("o.id").isNull().alias("_is_new"))
-    stay = merged.where(~F.col("_is_new")).drop("_is_new")
-    # one new row per new date at most
-    added = next_ids(existing, merged.where(F.col("_is_new")).drop("_is_new"), ["report_date"],
-                     bounded=True)
-    return stay.unionByName(added.select(*stay.columns)).select(
+    # One new row per new date at most, so one task can number them.
+    number = F.row_number().over(Window.partitionBy("_is_new").orderBy("report_date"))
+    last = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
+    return merged.crossJoin(last).withColumn(
+        "id", F.when(F.col("_is_new"), F.col("_last") + number).otherwise(F.col("id"))).select(
         *schemas.DAILY_PERFORMANCE.fieldNames())
 
 
+def write_performance(store: Store, new: DataFrame, as_of: datetime) -> int:
+    """Upsert days into ``daily_performance``, rewriting only their months."""
+    months = [r[0] for r in new.select(store.part_of("daily_performance")).distinct().collect()]
+    merged = upsert_daily_performance(store.read("daily_performance"), new, as_of)
+    return store.overwrite("daily_performance", merged.where(
+        store.part_of("daily_performance").isin(months))) if months else 0
+
+
 def report_header(existing: DataFrame, header: DataFrame, as_of: datetime) -> DataFrame:
     """The header row with its id: the id of a stored header with the same type
     and report date (a rerun), else ``max(id) + 1``."""
@@ -218,99 +225,85 @@ def report_header(existing: DataFrame, header: DataFrame, as_of: datetime) -> Da
 
 
 def append_report(store: Store, as_of: datetime, assets: DataFrame | None = None) -> DataFrame:
-    """Append today's 'daily_analysis' header; a rerun reuses its id and row."""
+    """Append today's 'daily_analysis' header and return it; a rerun reuses its id and row."""
     assets = assets if assets is not None else store.read("cryptocurrencies")
-    existing = store.read("crypto_reports")
     header = analysis.daily_report_record(updated_today(assets, as_of), as_of)
-    row = report_header(existing, header, as_of)
-    prior = existing.join(row.select("id"), "id", "left_anti")
-    store.overwrite("crypto_reports", prior.unionByName(row))
-    return store.read("crypto_reports").join(row.select("id"), "id", "left_semi")
+    row = store.spark.createDataFrame(
+        report_header(store.read("crypto_reports"), header, as_of).collect(), schemas.CRYPTO_REPORTS)
+    put_rows(store, "crypto_reports", row, [as_of.date()], F.col("id") != row.first()["id"])
+    return row
 
 
 def run_daily_analysis(store: Store, as_of: datetime, replace: bool = True) -> DataFrame:
-    """Compute today's six analysis results and write them; return (table, rows)."""
+    """Compute today's six analysis results and write them; return (table, rows).
+
+    With ``replace`` the day's volatility, mover and sentiment rows of other runs go; without
+    it they accumulate. Rankings of other runs always stay. A rerun of the same ``as_of``
+    changes nothing either way.
+    """
     assets = store.read("cryptocurrencies")
     today = updated_today(assets, as_of).persist()
-    written = []
-
-    def daily_table(name: str, new: DataFrame, order: list[str], bounded: bool) -> None:
-        if replace:
-            written.append((name, store_replace_day(store, name, new, as_of, order, bounded)))
-        else:
-            added = numbered_rows(store, name, new, order, store.max_id(name), bounded).cache()
-            store.append(name, added)
-            written.append((name, added.count()))
-            added.unpersist()
-
-    daily_table("volatility_analysis", volatility_rows(today, as_of), ["symbol", "name", "id"],
-                bounded=False)
-    # at most 2 * k movers and one sentiment row per run
-    daily_table("top_movers", mover_rows(today, as_of), ["movement_type", "rank_position"],
-                bounded=True)
-    daily_table("market_sentiment", sentiment_rows(today, as_of), ["analysis_date"],
-                bounded=True)
-
-    perf = performance_row(assets, as_of)
-    store.overwrite("daily_performance",
-                    upsert_daily_performance(store.read("daily_performance"), perf, as_of))
-    written.append(("daily_performance", 1))
-
-    # A rerun replaces its own snapshot only; other runs of the day and backfills stay.
-    other_runs = (F.col("snapshot_date") != ts_lit(as_of)) | F.coalesce("backfilled", F.lit(False))
-    day = {as_of.date()}
-    columns = [c for c in store.read("ranking_history").columns if c != "id"]
-    # rank positions already number the snapshot 1..n in the id order
-    base = store.max_id("ranking_history", day, other_runs)
-    new_rank = ranking_rows(today, as_of).select(*columns).withColumn(
-        "id", (F.lit(base) + F.col("rank_position")).cast("long")).cache()
-    store.rewrite_days("ranking_history", day, keep=other_runs, add=new_rank)
-    written.append(("ranking_history", new_rank.count()))
-    new_rank.unpersist()
-
-    append_report(store, as_of, assets)
-    written.append(("crypto_reports", 1))
+
+    def add(name: str, rows: DataFrame, number: Column) -> int:
+        return replace_day(store, name, rows, as_of, number, replace)
+
+    def rankings() -> int:
+        # A rerun replaces its own snapshot only; other runs of the day and backfills stay.
+        other = (F.col("snapshot_date") != ts_lit(as_of)) | F.coalesce("backfilled", F.lit(False))
+        return merge_rankings(store, ranking_rows(today, as_of), [as_of.date()], other)
+
+    def performance() -> int:
+        write_performance(store, performance_row(assets, as_of), as_of)
+        return 1
+
+    side = F.when(F.col("movement_type") == "loser", MOVERS).otherwise(0)
+    steps = {
+        "volatility_analysis": lambda: add("volatility_analysis", volatility_rows(today, as_of), F.col("_n")),
+        "top_movers": lambda: add("top_movers", mover_rows(today, as_of), side + F.col("rank_position")),
+        "market_sentiment": lambda: add("market_sentiment", sentiment_rows(today, as_of), F.lit(1)),
+        "daily_performance": performance,
+        "ranking_history": rankings,
+        "crypto_reports": lambda: len(append_report(store, as_of, assets).collect()),
+    }
+    written = list(zip(steps, together(steps.values())))
     today.unpersist()
     return store.spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
+def merge_rankings(store: Store, new: DataFrame, days: list[date], others: Column,
+                   backfilled: bool = False) -> int:
+    """Put ranking snapshots in place of the rows of ``days`` that aren't ``others``."""
+    rows = new.withColumn("id", run_id(F.col("snapshot_date"), F.col("rank_position"), backfilled)).withColumn(
+        "backfilled", F.lit(True if backfilled else None).cast("boolean"))
+    return put_rows(store, "ranking_history", rows, days, others)
+
+
 # -- maintenance ------------------------------------------------------------------
 
-def prune_segmented_reports(store: Store, as_of: datetime, days: int = 90) -> list[tuple]:
-    """Report-table retention on whole days: (table, rows kept, rows deleted) per table."""
-    out = []
-    for name, (_, factor) in maintenance.REPORT_RETENTION.items():
-        cut = maintenance.days_before_midnight(as_of, days * factor).date()
-        kept, dropped = store.drop_days_before(name, cut)
-        out.append((name, kept, dropped))
-    return out
+def prune_report_tables(store: Store, as_of: datetime, days: int = 90) -> list[tuple[str, int, int]]:
+    """Report-table retention from midnight: (table, rows kept, rows deleted) per table."""
+    def prune(name: str, factor: int) -> tuple[str, int, int]:
+        return name, *store.keep_since(name, maintenance.days_before_midnight(as_of, days * factor))
+
+    return together(partial(prune, name, factor) for name, (_, factor) in maintenance.REPORT_RETENTION.items())
 
 
 def prune_reports(store: Store, as_of: datetime, days: int = 30) -> tuple[int, int]:
     """Retention of report headers; returns and logs how many rows stay and are deleted."""
-    reports = store.read("crypto_reports")
-    cut = maintenance.days_before_midnight(as_of, days)
-    _, kept, deleted = maintenance.retention_counts("crypto_reports", reports, "created_at", cut).first()
-    store.overwrite("crypto_reports", maintenance.prune_reports(reports, as_of, days))
+    kept, deleted = store.keep_since("crypto_reports", maintenance.days_before_midnight(as_of, days))
     log.info("crypto_reports: %s rows kept, %s deleted", kept, deleted)
     return kept, deleted
 
 
-def refresh_statistics(store: Store, names: list[str], prefix: str = "ml_") -> DataFrame:
-    """Declare the tables where their rows are now and analyse them for the optimizer."""
-    views.declare_tables(store.spark, {name: store.whole_path(name) for name in names}, prefix)
-    return maintenance.analyze_tables(store.spark, names, prefix)
+def refresh_statistics(store: Store, names: list[str]) -> DataFrame:
+    """Analyse tables where they lie, for the optimizer; returns their rows and size."""
+    return maintenance.analyze_tables(store.spark, {name: store.table(name) for name in names})
 
 
 def run_maintenance(store: Store, as_of: datetime, days: int = 90, report_days: int = 30,
                     analyze: bool = True) -> DataFrame:
-    """Report-table and report-header retention, statistics, and a summary.
-
-    Report tables drop whole expired days from their manifests (their cut-offs
-    fall on midnight); report headers are rewritten without expired rows. With
-    ``analyze``, all five tables are brought together and analysed.
-    """
-    rows = prune_segmented_reports(store, as_of, days)
+    """Report-table and report-header retention, statistics, and a summary."""
+    rows = prune_report_tables(store, as_of, days)
     rows.append(("crypto_reports", *prune_reports(store, as_of, report_days)))
     if analyze:
         refresh_statistics(store, [name for name, _, _ in rows])

@@ -1,11 +1,4 @@
-"""SQL access: declare the stored tables and register views.
-
-``create_tables`` declares every stored table in the session catalog as an
-external Parquet table with its columns and a description, over the table's
-current rows; it can be repeated. ``register_views`` makes the tables, the four standing
-views and the three table-valued reports queryable by name from SQL as
-temporary views over lazy DataFrames.
-"""
+"""SQL access: the stored tables by name, standing views, and reports that take parameters."""
 
 from __future__ import annotations
 
@@ -16,85 +9,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators import maintenance, trends
-from marketlens.sources.store import Store
+from marketlens.operators import trends
+from marketlens.plans.table_functions import TABLE_FUNCTIONS
+from marketlens.sources.store import PARTITIONS, Store
 
 STORED_TABLES = ["cryptocurrencies", "price_history", "crypto_reports", "volatility_analysis",
                  "top_movers", "market_trends", "market_sentiment", "daily_performance",
                  "ranking_history"]
 
 
-def _ddl_columns(name: str) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.TABLES[name].fields)
-
-
-def declare_tables(spark: SparkSession, locations: dict[str, str], prefix: str = "") -> None:
-    """Declare stored tables in the session catalog, each over the path that holds its rows.
-
-    A table declared before keeps its columns and description and moves to the path.
-    """
-    for name, location in locations.items():
-        comment = schemas.TABLE_COMMENTS[name].replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({_ddl_columns(name)}) USING parquet "
-                  f"COMMENT '{comment}' LOCATION '{location}'")
-        spark.sql(f"ALTER TABLE {prefix}{name} SET LOCATION '{location}'")
-
+def table_list(store: Store) -> DataFrame:
+    """The nine tables of a store as SQL sees them.
 
-def create_tables(store: Store, prefix: str = "") -> DataFrame:
-    """Declare the nine tables of a store so that SQL reads their current rows by name.
-
-    Returns one row per table: name, column count, description, location and the number
-    of rows read through the declaration.
+    One row per table: its name, column count, the column that it is partitioned by, its
+    description and its number of rows.
     """
-    locations = {name: store.whole_path(name) for name in STORED_TABLES}
-    declare_tables(store.spark, locations, prefix)
-    parts = [store.spark.table(f"{prefix}{name}").agg(F.count("*").alias("row_count")).select(
-        F.lit(f"{prefix}{name}").alias("table_name"),
-        F.lit(len(schemas.TABLES[name].fields)).alias("column_count"),
-        F.lit(schemas.TABLE_COMMENTS[name]).alias("description"), F.lit(location).alias("location"),
-        "row_count") for name, location in locations.items()]
-    return reduce(DataFrame.unionByName, parts)
+    rows = [store.spark.table(store.table(name)).agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.lit(len(schemas.TABLES[name].fields)).alias("column_count"),
+        F.lit(PARTITIONS[name][0]).alias("partitioned_by"), F.lit(schemas.TABLE_COMMENTS[name]).alias("description"),
+        "row_count") for name in STORED_TABLES]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame], as_of: datetime) -> DataFrame:
-    """Register tables, views and table-valued reports as temporary views.
+    """Make tables, views and table functions queryable by name in this session.
 
-    Views: ``latest_reports``, ``current_volatility``, ``current_market_sentiment``,
-    ``top_performers_7d``. Table-valued reports: ``weekly_trends``,
-    ``market_correlations`` and ``data_integrity``. Returns the registered names
-    with their kind.
+    Views: ``latest_reports``, ``current_volatility``, ``current_market_sentiment`` and
+    ``top_performers_7d``. Table functions, whose parameters all have defaults:
+    ``weekly_trends(days, min_points, as_of)``, ``market_correlations(days, more_than, as_of)``
+    and ``data_integrity(as_of)``. What needs a table that is missing is left out. Returns the
+    registered names with their kind.
     """
     registered = []
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
         registered.append((name, "table"))
     views = {
-        "latest_reports": lambda: trends.latest_reports(tables["crypto_reports"]),
-        "current_volatility": lambda: trends.current_volatility(tables["volatility_analysis"], as_of),
-        "current_market_sentiment":
-            lambda: trends.current_market_sentiment(tables["market_sentiment"], as_of),
-        "top_performers_7d": lambda: trends.top_performers_7d(tables["ranking_history"], as_of),
-    }
-    functions = {
-        "weekly_trends": lambda: trends.weekly_trends(tables["ranking_history"], as_of),
-        "market_correlations":
-            lambda: trends.market_correlations(tables["cryptocurrencies"], as_of),
-        "data_integrity": lambda: maintenance.data_integrity(
-            tables["cryptocurrencies"], tables["volatility_analysis"],
-            tables["market_sentiment"], tables["daily_performance"], as_of),
+        "latest_reports": ("crypto_reports", lambda df: trends.latest_reports(df)),
+        "current_volatility": ("volatility_analysis", lambda df: trends.current_volatility(df, as_of)),
+        "current_market_sentiment": ("market_sentiment", lambda df: trends.current_market_sentiment(df, as_of)),
+        "top_performers_7d": ("ranking_history", lambda df: trends.top_performers_7d(df, as_of)),
     }
-    for kind, group in (("view", views), ("table_function", functions)):
-        for name, build in group.items():
-            needed = {"latest_reports": ["crypto_reports"],
-                      "current_volatility": ["volatility_analysis"],
-                      "current_market_sentiment": ["market_sentiment"],
-                      "top_performers_7d": ["ranking_history"],
-                      "weekly_trends": ["ranking_history"],
-                      "market_correlations": ["cryptocurrencies"],
-                      "data_integrity": ["cryptocurrencies", "volatility_analysis",
-                                         "market_sentiment", "daily_performance"]}[name]
-            if all(t in tables for t in needed):
-                build().createOrReplaceTempView(name)
-                registered.append((name, kind))
-    return spark.createDataFrame(registered, "name string, kind string") \
-        .orderBy(F.col("kind"), F.col("name"))
+    for name, (table, build) in views.items():
+        if table in tables:
+            build(tables[table]).createOrReplaceTempView(name)
+            registered.append((name, "view"))
+    now = f"TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S.%f}'"
+    for name, (needed, definition) in TABLE_FUNCTIONS.items():
+        if needed <= tables.keys():
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition.replace('{now}', now)}")
+            registered.append((name, "table_function"))
+    return spark.createDataFrame(registered, "name string, kind string").orderBy("kind", "name")

@@ -106,6 +106,11 @@ REJECTED_TICKS = _struct(
 # Price-history rows that a repair took out, with the reason.
 FAULTY_HISTORY = T.StructType([*PRICE_HISTORY.fields, T.StructField("fault", T.StringType())])
 
+# Hours in which an asset's price moved a lot, as the alert stream writes them.
+PRICE_ALERTS = _struct(
+    ("id", T.StringType()), ("hour", TS), ("first_price", D20_8), ("last_price", D20_8),
+    ("move_pct", T.DoubleType()))
+
 TABLES: dict[str, T.StructType] = {
     "cryptocurrencies": CRYPTOCURRENCIES,
     "price_history": PRICE_HISTORY,
@@ -119,6 +124,7 @@ TABLES: dict[str, T.StructType] = {
     "landed_responses": LANDED_RESPONSES,
     "rejected_ticks": REJECTED_TICKS,
     "faulty_history": FAULTY_HISTORY,
+    "price_alerts": PRICE_ALERTS,
 }
 
 # What each stored table holds, used as table comments.
@@ -132,4 +138,7 @@ TABLE_COMMENTS = {
     "market_sentiment": "Per-run market sentiment: up, down and stable counts and label",
     "daily_performance": "One performance summary per calendar day",
     "ranking_history": "Per-run ranking of assets by market cap",
+    "rejected_ticks": "Feed ticks that failed validation, with the reason",
+    "faulty_history": "Price-history rows that a repair took out, with the reason",
+    "price_alerts": "Hours in which an asset's price moved by more than the alert threshold",
 }

@@ -7,11 +7,17 @@ the session runs in local mode and nothing is configured.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Settings that matter for the workload: UTC wall time, adaptive execution
 # (partition coalescing and skew-join splitting), and ANSI arithmetic.
 DEFAULT_CONF = {
@@ -59,3 +65,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def together(tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run jobs that don't depend on one another at the same time; their results in order.
+
+    Small jobs one after the other would leave most of a cluster idle.
+    """
+    with ThreadPoolExecutor() as pool:
+        return [started.result() for started in [pool.submit(task) for task in tasks]]
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,507 +1,210 @@
-"""Parquet table store.
-
-A store is a folder with one sub-folder per table. Parquet has no row-level
-update or delete, so nothing is ever rewritten in place and nothing is
-deleted; changed contents always go to new files.
-
-Most tables are a sequence of versions ``v000001``, ``v000002``, ...: a
-rewrite (upsert, retention) writes the new contents into the next version,
-and readers take the newest version Spark committed (its ``_SUCCESS`` marker
-exists). A failed write leaves the previous version in place. Appends add
-files to the newest version; the first append to a table that exists only
-in the seed writes just the new rows, and version 1 refers to the seed file
-for the rest.
-
-The report tables that gain rows every run (``SEGMENTED``) are instead a set
-of one-day segments listed in a manifest (``_manifest/000001.json``, ...).
-A segment covers a range of days; a run's rows form one new segment. A
-rerun of a day writes a new segment for that day and commits a manifest that
-no longer lists the day's old one-day segment, or lists a multi-day segment
-with that day excluded; retention drops segments wholly before the cut-off
-and gives a straddling one a floor. No data of another day is ever
-rewritten, so a daily run costs the rows of its own day, not the whole
-table. Each manifest entry records the segment's day range, visible row
-count, largest id, and any excluded days or floor.
-
-A store may be opened over a read-only *seed* folder holding
-``<table>.parquet`` files; a table not yet written in the store is read from
-the seed, and its first write creates version 1 (for a segmented table the
-seed file becomes its first segment, without copying).
-
-``price_history`` versions are partitioned by ``day`` (date of
-``timestamp``) so that time-window reads prune partitions, and they carry
-the landing ``seq`` and ``pos`` of each ingested tick so that a rerun never
-appends the same tick twice. Its retention rewrites nothing: an empty file
-``_since-<instant>`` in the version folder tells readers which rows, and so
-which days, they skip. ``whole_path`` brings a table's rows together again. ``rejected_ticks`` is partitioned the same way
-by the fetch date.
+"""The stored tables: partitioned Parquet tables in a database of the session's catalog.
+
+Tables that grow with time have a partition per day or, where a run adds only a few rows, per
+month. The current state of the assets is split into buckets by a hash of the id. Every write
+touches only the partitions that it has rows for, and every read of a range of time only the
+partitions in it.
+
+* New rows are appended to their partitions.
+* A rerun or an upsert overwrites the partitions of its rows (Spark's dynamic partition
+  overwrite, which replaces them when all rows are written).
+* Retention drops the partitions that have expired and overwrites the one that the cut-off
+  falls into.
+
+``price_history`` also keeps the landing ``seq`` and ``pos`` of ingested ticks, so that none is
+stored twice, and ``ranking_history`` tells backfilled rows from those of regular runs. The
+database outlives the session if its catalog does; the files are plain Parquet in any case.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from datetime import date, datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime
+from datetime import time as time_of_day
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
-from marketlens.functions.expressions import date_lit, midnight, on_days, ts_lit
-
-# Extra columns kept per table besides its declared schema, and the column a
-# table is partitioned by when written.
-EXTRA_COLUMNS = {"price_history": [("seq", T.LongType()), ("pos", T.IntegerType())],
-                 "ranking_history": [("backfilled", T.BooleanType())]}
-PARTITION_COLUMNS = {"price_history": ("day", lambda: F.to_date("timestamp")),
-                     "rejected_ticks": ("day", lambda: F.to_date("observed_at"))}
-
-# Tables kept as one-day segments, with the time column that assigns a row's day.
-SEGMENTED = {"volatility_analysis": "analysis_date", "top_movers": "analysis_date",
-             "market_sentiment": "analysis_date", "ranking_history": "snapshot_date"}
-
-# How the name of a ``_since-`` file states its instant.
-_INSTANT = "%Y%m%d%H%M%S%f"
+from marketlens.functions.expressions import date_lit, ts_lit
+from marketlens.session import settings, together
+
+# How each table is split: the partition column, and the time that it follows from.
+PARTITIONS = {
+    "price_history": ("day", "timestamp"),
+    "faulty_history": ("day", "timestamp"),
+    "rejected_ticks": ("day", "observed_at"),
+    "volatility_analysis": ("day", "analysis_date"),
+    "ranking_history": ("day", "snapshot_date"),
+    "price_alerts": ("day", "hour"),
+    "top_movers": ("month", "analysis_date"),
+    "market_trends": ("month", "analysis_date"),
+    "market_sentiment": ("month", "analysis_date"),
+    "daily_performance": ("month", "report_date"),
+    "crypto_reports": ("month", "created_at"),
+    "cryptocurrencies": ("bucket", "id"),
+}
+BUCKETS = 16  # of the assets' state; a table keeps the number that it was created with
+
+# Columns kept besides those of the declared schema.
+EXTRA_COLUMNS = {
+    "price_history": [("seq", T.LongType()), ("pos", T.IntegerType())],
+    "faulty_history": [("seq", T.LongType()), ("pos", T.IntegerType())],
+    "ranking_history": [("backfilled", T.BooleanType())],
+}
+
+_UNKNOWN = "__HIVE_DEFAULT_PARTITION__"  # Spark's name for the partition of NULL
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.seed = seed.rstrip("/") if seed else None
-        self._seed_ids: dict[str, int] = {}
-        self._jvm = spark.sparkContext._jvm
-        self._hconf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    # -- file-system helpers -------------------------------------------------
-    def _fs_path(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._hconf), p
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
-
-    def _numbered(self, folder: str, prefix: str, suffix: str,
-                  marker: str | None = None) -> list[int]:
-        fs, p = self._fs_path(folder)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            leaf = status.getPath().getName()
-            core = leaf[len(prefix):len(leaf) - len(suffix)] if leaf.endswith(suffix) else ""
-            if leaf.startswith(prefix) and core.isdigit() and (
-                    marker is None or fs.exists(
-                        self._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker))):
-                out.append(int(core))
-        return sorted(out)
-
-    def _versions(self, name: str) -> list[int]:
-        return self._numbered(f"{self.root}/{name}", "v", "", marker="_SUCCESS")
-
-    def _next_version(self, name: str) -> int:
-        """After every version folder there is, also what a failed write has left."""
-        return max(self._numbered(f"{self.root}/{name}", "v", ""), default=0) + 1
-
-    def seed_max_id(self, name: str) -> int:
-        """The largest id of the seed's rows, which never change; 0 without a seed."""
-        if name not in self._seed_ids:
-            path = f"{self.seed}/{name}.parquet"
-            found = None
-            if self.seed and self._exists(path):
-                found = self.spark.read.schema(schemas.TABLES[name]).parquet(path).agg(F.max("id")).first()[0]
-            self._seed_ids[name] = found or 0
-        return self._seed_ids[name]
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
-
-    # -- segment manifests ---------------------------------------------------
-    def _manifest_dir(self, name: str) -> str:
-        return f"{self.root}/{name}/_manifest"
-
-    def _load_manifest(self, name: str) -> list[dict] | None:
-        numbers = self._numbered(self._manifest_dir(name), "", ".json")
-        if not numbers:
-            return None
-        fs, p = self._fs_path(f"{self._manifest_dir(name)}/{numbers[-1]:06d}.json")
-        reader = self._jvm.java.io.BufferedReader(
-            self._jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return json.loads("\n".join(lines))["segments"]
-
-    def _save_manifest(self, name: str, segments: list[dict]) -> None:
-        numbers = self._numbered(self._manifest_dir(name), "", ".json")
-        final = f"{self._manifest_dir(name)}/{(numbers[-1] if numbers else 0) + 1:06d}.json"
-        temp = f"{self._manifest_dir(name)}/_writing-{uuid.uuid4().hex}"
-        fs, tp = self._fs_path(temp)
-        out = fs.create(tp, False)
-        out.write(bytearray(json.dumps({"segments": segments}, indent=0).encode("utf-8")))
-        out.close()
-        if not fs.rename(tp, self._jvm.org.apache.hadoop.fs.Path(final)):
-            raise RuntimeError(f"could not commit manifest {final}")
-
-    def _segment_entry(self, name: str, path: str, stats: dict) -> list[dict]:
-        if not stats.get("rows"):
-            return []
-        return [{"path": path, "first": stats["first"].isoformat() if stats["first"] else None,
-                 "last": stats["last"].isoformat() if stats["last"] else None,
-                 "rows": int(stats["rows"]), "max_id": stats["max_id"],
-                 "nulls": int(stats["nulls"])}]
-
-    def _stats_columns(self, name: str) -> list[Column]:
-        day = F.to_date(SEGMENTED[name])
-        return [F.min(day).alias("first"), F.max(day).alias("last"),
-                F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"),
-                F.count_if(day.isNull()).alias("nulls")]
-
-    def _segment_stats(self, name: str, path: str) -> list[dict]:
-        """Manifest entry for existing Parquet data at ``path`` (one scan)."""
-        df = self.spark.read.schema(schemas.TABLES[name]).parquet(path)
-        return self._segment_entry(name, path, df.agg(*self._stats_columns(name)).collect()[0]
-                                   .asDict())
-
-    def _write_segment(self, name: str, df: DataFrame) -> list[dict]:
-        """Write ``df`` as one new segment; its statistics are observed while writing."""
-        folder = f"{self.root}/{name}/seg-{uuid.uuid4().hex[:12]}"
-        seen = Observation(f"segment-{uuid.uuid4().hex[:8]}")
-        self._conform(name, df).observe(seen, *self._stats_columns(name)).write.parquet(folder)
-        return self._segment_entry(name, folder, seen.get)
-
-    def segments(self, name: str) -> list[dict]:
-        """Manifest entries of a segmented table.
-
-        On first use the table's existing data (a seed file or a plain
-        version) becomes one multi-day segment in place, without copying.
-        """
-        current = self._load_manifest(name)
-        if current is None:
-            source = self.current_path(name)
-            if source is None and self.seed and self._exists(f"{self.seed}/{name}.parquet"):
-                source = f"{self.seed}/{name}.parquet"
-            current = self._segment_stats(name, source) if source else []
-            self._save_manifest(name, current)
-        return current
-
-    def _hidden_filter(self, name: str, entry: dict) -> Column | None:
-        """Rows of ``entry`` still visible: not in excluded days, not below its floor."""
-        time = F.col(SEGMENTED[name])
-        conds = []
-        if entry.get("floor"):
-            conds.append(time >= ts_lit(midnight(date.fromisoformat(entry["floor"]))))
-        if entry.get("exclude"):
-            conds.append(~on_days(SEGMENTED[name], map(date.fromisoformat, entry["exclude"])))
-        if not conds:
-            return None
-        visible = conds[0]
-        for c in conds[1:]:
-            visible = visible & c
-        return time.isNull() | visible
-
-    def _read_segments(self, name: str, entries: list[dict]) -> DataFrame:
-        schema = T.StructType([*schemas.TABLES[name].fields,
-                               *(T.StructField(c, t) for c, t in EXTRA_COLUMNS.get(name, []))])
-        plain = [e["path"] for e in entries if self._hidden_filter(name, e) is None]
-        parts = [self.spark.read.schema(schema).parquet(*plain)] if plain else []
-        for e in entries:
-            visible = self._hidden_filter(name, e)
-            if visible is not None:
-                parts.append(self.spark.read.schema(schema).parquet(e["path"]).where(visible))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    @staticmethod
-    def _span(entry: dict) -> tuple[str | None, str | None]:
-        """First and last visible day of a segment (NULL-day rows aside)."""
-        first = entry["first"]
-        if first is not None and entry.get("floor") and entry["floor"] > first:
-            first = entry["floor"]
-        return first, entry["last"]
-
-    def _covers(self, entry: dict, days: set[str]) -> bool:
-        first, last = self._span(entry)
-        hidden = set(entry.get("exclude", []))
-        return first is not None and any(first <= d <= last and d not in hidden for d in days)
-
-    def _within(self, entry: dict, days: set[str]) -> bool:
-        """Whether every visible day of ``entry`` is one of ``days`` (no NULL days)."""
-        first, last = self._span(entry)
-        if first is None or entry["nulls"]:
-            return False
-        hidden = set(entry.get("exclude", []))
-        day, end = date.fromisoformat(first), date.fromisoformat(last)
-        while day <= end:
-            if day.isoformat() not in days and day.isoformat() not in hidden:
-                return False
-            day += timedelta(days=1)
-        return True
-
-    def _count(self, name: str, entry: dict, cond: Column) -> int:
-        return self._read_segments(name, [entry]).where(cond).count()
-
-    def rewrite_days(self, name: str, days: set[date], keep: Column | None = None,
-                     add: DataFrame | None = None) -> None:
-        """Replace the given days of a segmented table.
-
-        Rows of those days that satisfy ``keep`` stay (none when ``keep`` is
-        None) and ``add`` is appended; together they form one new segment. A
-        segment whose days are all replaced leaves the manifest; one that also
-        holds other days stays listed with the replaced days excluded, so no
-        other day's rows are ever rewritten.
-        """
-        entries = self.segments(name)
-        names = {d.isoformat() for d in days}
-        touched = [e for e in entries if self._covers(e, names)]
-        rest = [e for e in entries if not self._covers(e, names)]
-        in_days = on_days(SEGMENTED[name], days)
-        parts = []
-        if touched and keep is not None:
-            parts.append(self._read_segments(name, touched).where(in_days & keep))
-        if add is not None:
-            parts.append(self._conform(name, add))
-        fresh = []
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None,
+                 buckets: int = BUCKETS) -> None:
+        """Open ``database``, and create it (at ``location``, if given) and its tables where they are missing."""
+        self.spark, self.database = spark, database
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+        existing = {row.tableName for row in spark.sql(f"SHOW TABLES IN `{database}`").collect()
+                    if not row.isTemporary}
+        for name in PARTITIONS:
+            if name not in existing:
+                self._create(name, buckets)
+        stored = spark.sql(f"SHOW TBLPROPERTIES {self.table('cryptocurrencies')} ('buckets')")
+        self.buckets = int(stored.first()["value"])
+
+    def _create(self, name: str, buckets: int) -> None:
+        part = PARTITIONS[name][0]
+        columns = [*schemas.TABLES[name].fields, *(T.StructField(*extra) for extra in EXTRA_COLUMNS.get(name, []))]
+        declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        comment = schemas.TABLE_COMMENTS[name].replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(name)} "
+                       f"({declared}, {part} {'INT' if part == 'bucket' else 'DATE'}) USING parquet "
+                       f"PARTITIONED BY ({part}) COMMENT '{comment}' TBLPROPERTIES ('buckets' = '{buckets}')")
+
+    def table(self, name: str) -> str:
+        """The name by which SQL knows a table."""
+        return f"`{self.database}`.`{name}`"
+
+    # -- partitions ----------------------------------------------------------
+    def part_of(self, name: str, column: str | None = None) -> Column:
+        """The partition that a row belongs to, worked out from its key column."""
+        part, key = PARTITIONS[name]
+        value = F.col(column or key)
+        if part == "bucket":
+            return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
+        return F.to_date(value) if part == "day" else F.trunc(value, "month")
+
+    def part_at(self, name: str, day: date) -> date:
+        """The partition of a day in a table that is split by time."""
+        return day.replace(day=1) if PARTITIONS[name][0] == "month" else day
+
+    def partitions(self, name: str) -> list[date | int | None]:
+        """The partitions that a table has; None is that of rows without a time."""
+        found = [row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.table(name)}").collect()]
+        kind = int if PARTITIONS[name][0] == "bucket" else date.fromisoformat
+        return [None if value in (_UNKNOWN, "null") else kind(value) for value in found]
+
+    def _in_parts(self, name: str, parts: Iterable[date | int | None]) -> Column:
+        column, parts = F.col(PARTITIONS[name][0]), set(parts)
+        known = [date_lit(p) if isinstance(p, date) else F.lit(p) for p in parts if p is not None]
+        chosen = column.isin(*known) if known else F.lit(False)
+        return chosen | column.isNull() if None in parts else chosen
+
+    def drop(self, name: str, parts: Iterable[date | int | None]) -> None:
+        """Remove whole partitions with their rows."""
+        parts = set(parts) & set(self.partitions(name))
         if parts:
-            combined = parts[0]
-            for p in parts[1:]:
-                combined = combined.unionByName(p)
-            fresh = self._write_segment(name, combined)
-        narrowed = []
-        for e in touched:
-            if self._within(e, names):
-                continue
-            first, last = self._span(e)
-            gone = sorted(d for d in names if first <= d <= last)
-            hidden = self._count(name, e, in_days)
-            narrowed.append({**e, "exclude": sorted(set(e.get("exclude", [])) | set(gone)),
-                             "rows": e["rows"] - hidden})
-        self._save_manifest(name, rest + narrowed + fresh)
-
-    def max_id(self, name: str, days: set[date] = frozenset(), keep: Column | None = None) -> int:
-        """Base for new ids when ``days`` are rewritten with ``keep``.
-
-        The largest recorded id of every segment that stays listed, and of the
-        kept rows of the rewritten days. It depends only on what stays, so a
-        rerun gets the same base.
-        """
-        entries = self.segments(name)
-        names = {d.isoformat() for d in days}
-        touched = [e for e in entries if self._covers(e, names)]
-        listed = [e for e in entries if not self._covers(e, names)] + \
-            [e for e in touched if not self._within(e, names)]
-        best = max([e["max_id"] for e in listed if e["max_id"] is not None], default=0)
-        if touched and keep is not None:
-            inside = self._read_segments(name, touched) \
-                .where(on_days(SEGMENTED[name], days) & keep) \
-                .agg(F.max("id")).collect()[0][0]
-            best = max(best, inside or 0)
-        return best
-
-    def drop_days_before(self, name: str, cut: date) -> tuple[int, int]:
-        """Retention on whole days: rows of days before ``cut`` leave the table.
-
-        Segments wholly before the cut leave the manifest; a segment that
-        straddles it stays listed with the cut as its floor. No data is
-        rewritten. Rows with a NULL time are kept. Returns (rows kept, rows
-        deleted).
-        """
-        entries = self.segments(name)
-        edge = cut.isoformat()
-        keep, deleted = [], 0
-        for e in entries:
-            first, last = self._span(e)
-            if first is None or first >= edge:
-                keep.append(e)
-            elif last < edge and not e["nulls"]:
-                deleted += e["rows"]
-            else:
-                hidden = self._count(name, e, F.col(SEGMENTED[name]) < ts_lit(midnight(cut)))
-                deleted += hidden
-                keep.append({**e, "floor": edge, "rows": e["rows"] - hidden})
-        self._save_manifest(name, keep)
-        return sum(e["rows"] for e in keep), deleted
-
-    def keep_since(self, name: str, cut: datetime) -> None:
-        """Retention by instant of a table partitioned by day: older rows leave the table.
-
-        Rows with a NULL time are kept. Nothing is rewritten.
-        """
-        path = self.current_path(name)
-        if path is None:
-            path = self.append(name, self.spark.createDataFrame([], schemas.TABLES[name]))
-        fs, p = self._fs_path(f"{path}/_since-{cut.strftime(_INSTANT)}")
-        fs.create(p, True).close()
-
-    def _since(self, version_path: str) -> datetime | None:
-        marks = self._numbered(version_path, "_since-", "")
-        return datetime.strptime(f"{marks[-1]:020d}", _INSTANT) if marks else None
-
-    def whole_path(self, name: str) -> str:
-        """The one path that holds the table's rows and no others.
-
-        A table whose rows lie in several places, or beside rows that have left it, is
-        first written anew.
-        """
-        if name in SEGMENTED:
-            entries = self.segments(name)
-            if len(entries) != 1 or self._hidden_filter(name, entries[0]) is not None:
-                self.overwrite(name, self.read(name, extras=True))
-                entries = self.segments(name)
-            if entries:
-                return entries[0]["path"]
-            path = f"{self.root}/{name}/none-{uuid.uuid4().hex[:12]}"
-            self.read(name).write.parquet(path)
-            return path
-        path = self.current_path(name)
-        if path is None and self.has(name):
-            return f"{self.seed}/{name}.parquet"
-        if path is None or self._seed_of(path) or self._since(path):
-            path = self.overwrite(name, self.read(name, extras=True))
-        return path
+            value = {p: "NULL" if p is None else f"DATE'{p}'" if isinstance(p, date) else str(p) for p in parts}
+            self.spark.sql(f"ALTER TABLE {self.table(name)} DROP IF EXISTS " + ", ".join(
+                f"PARTITION ({PARTITIONS[name][0]} = {value[p]})" for p in parts))
 
     # -- reads ---------------------------------------------------------------
-    def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return self._version_path(name, versions[-1]) if versions else None
-
-    def has(self, name: str) -> bool:
-        if self.current_path(name) or (name in SEGMENTED and self._load_manifest(name)):
-            return True
-        return bool(self.seed) and self._exists(f"{self.seed}/{name}.parquet")
-
     def read(self, name: str, *, since: datetime | None = None, until: datetime | None = None,
-             extras: bool = False) -> DataFrame:
-        """The table's rows with its declared columns (plus extras on request).
+             parts: Iterable[date | int | None] | None = None, extras: bool = False) -> DataFrame:
+        """A table's rows with its declared columns, and on request the extra ones.
 
-        ``since`` and ``until`` (inclusive days) prune day partitions or
-        segments; callers still filter the time column itself.
+        ``parts`` chooses partitions. ``since`` and ``until`` choose those of a range of time;
+        callers still filter the time itself.
         """
-        if name in SEGMENTED:
-            entries = self._load_manifest(name)
-            if entries is not None:
-                lo = since.date().isoformat() if since else None
-                hi = until.date().isoformat() if until else None
-                chosen = [e for e in entries if e["first"] is None or e["nulls"] or (
-                    (lo is None or e["last"] >= lo)
-                    and (hi is None or self._span(e)[0] <= hi))]
-                return self._read_segments(name, chosen).select(
-                    *schemas.TABLES[name].fieldNames(),
-                    *[c for c, _ in EXTRA_COLUMNS.get(name, []) if extras])
-        return self._read_plain(name, since=since, until=until, extras=extras)
-
-    def _read_plain(self, name: str, *, since: datetime | None = None,
-                    until: datetime | None = None, extras: bool = False) -> DataFrame:
-        schema = schemas.TABLES[name]
-        extra = EXTRA_COLUMNS.get(name, [])
-        path = self.current_path(name)
-        if path is not None:
-            full = T.StructType(list(schema.fields))
-            for col, dtype in extra:
-                full = full.add(col, dtype)
-            part = PARTITION_COLUMNS.get(name)
-            if part is not None:
-                full = full.add(part[0], T.DateType())
-            df = self.spark.read.schema(full).parquet(path)
-            if part is not None and since is not None:
-                df = df.where(F.col(part[0]) >= date_lit(since.date()))
-            if part is not None and until is not None:
-                df = df.where(F.col(part[0]) <= date_lit(until.date()))
-            kept = self._since(path)
-            if part is not None and kept is not None:
-                df = df.where(F.col(part[0]).isNull() | (F.col(part[0]) >= date_lit(kept.date())))
-            base = self._seed_of(path)
-            if base is not None:
-                seeded = self.spark.read.schema(schema).parquet(base)
-                for col, dtype in extra:
-                    seeded = seeded.withColumn(col, F.lit(None).cast(dtype))
-                df = df.select(*schema.fieldNames(), *[c for c, _ in extra]).unionByName(
-                    seeded.select(*schema.fieldNames(), *[c for c, _ in extra]))
-            if kept is not None:
-                df = df.where(F.col("timestamp").isNull() | (F.col("timestamp") >= ts_lit(kept)))
-        elif self.seed and self._exists(f"{self.seed}/{name}.parquet"):
-            df = self.spark.read.schema(schema).parquet(f"{self.seed}/{name}.parquet")
-            for col, dtype in extra:
-                df = df.withColumn(col, F.lit(None).cast(dtype))
-        else:
-            df = self.spark.createDataFrame([], schema)
-            for col, dtype in extra:
-                df = df.withColumn(col, F.lit(None).cast(dtype))
-        cols = schema.fieldNames() + ([c for c, _ in extra] if extras else [])
-        return df.select(*cols)
+        # A session remembers a table's files; another one, such as a stream's, may have changed them.
+        self.spark.catalog.refreshTable(self.table(name))
+        rows = self.spark.table(self.table(name))
+        part = PARTITIONS[name][0]
+        if parts is not None:
+            rows = rows.where(self._in_parts(name, parts))
+        for bound, after in ((since, True), (until, False)):
+            if bound is not None:
+                edge = date_lit(self.part_at(name, bound.date()))
+                rows = rows.where(F.col(part) >= edge if after else F.col(part) <= edge)
+        return rows.select(*schemas.TABLES[name].fieldNames(),
+                           *[column for column, _ in EXTRA_COLUMNS.get(name, []) if extras])
 
     # -- writes --------------------------------------------------------------
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = schemas.TABLES[name]
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        for col, dtype in EXTRA_COLUMNS.get(name, []):
-            value = F.col(col) if col in df.columns else F.lit(None)
-            cols.append(value.cast(dtype).alias(col))
-        out = df.select(*cols)
-        part = PARTITION_COLUMNS.get(name)
-        if part is not None:
-            out = out.withColumn(part[0], part[1]())
-        return out
-
-    def _write(self, name: str, df: DataFrame, path: str, mode: str) -> None:
-        out = self._conform(name, df)
-        part = PARTITION_COLUMNS.get(name)
-        if part is not None and mode != "append":
-            # few files a day, with large days split
-            out = out.hint("rebalance", F.col(part[0]))
-        writer = out.write.mode(mode)
-        if part is not None:
-            writer = writer.partitionBy(part[0])
-        writer.parquet(path)
-
-    def overwrite(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's whole new contents and return where it went."""
-        if name in SEGMENTED:
-            self._save_manifest(name, self._write_segment(name, df))
-            return self._manifest_dir(name)
-        path = self._version_path(name, self._next_version(name))
-        self._write(name, df, path, "errorifexists")
-        return path
-
-    # A version may name a seed file whose rows belong to it: the file
-    # ``_seed`` in the version folder holds that path (Spark skips files whose
-    # names start with an underscore). The first append to a seeded table
-    # thus writes only the new rows instead of copying the seed.
-    def _seed_of(self, version_path: str) -> str | None:
-        fs, p = self._fs_path(f"{version_path}/_seed")
-        if not fs.exists(p):
-            return None
-        reader = self._jvm.java.io.BufferedReader(
-            self._jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-        text = reader.readLine()
-        reader.close()
-        return text
-
-    def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to the newest version (the first version refers to the seed, if any)."""
-        if name in SEGMENTED:
-            self.rewrite_days(name, set(), add=df)
-            return self._manifest_dir(name)
-        path = self.current_path(name)
-        if path is None:
-            path = self._version_path(name, self._next_version(name))
-            seed = f"{self.seed}/{name}.parquet" if self.seed else None
-            if seed and self._exists(seed):
-                fs, p = self._fs_path(f"{path}/_seed")
-                out = fs.create(p, False)
-                out.write(bytearray(seed.encode("utf-8")))
-                out.close()
-        self._write(name, df, path, "append")
-        return path
+    def _write(self, name: str, rows: DataFrame, overwrite: bool) -> int:
+        """Write rows to their partitions and return their number."""
+        part = PARTITIONS[name][0]
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields]
+        for column, kind in EXTRA_COLUMNS.get(name, []):
+            columns.append((F.col(column) if column in rows.columns else F.lit(None)).cast(kind).alias(column))
+        seen = Observation()
+        # Few files per partition, with large ones split.
+        dealt = rows.select(*columns).withColumn(part, self.part_of(name)).hint("rebalance", F.col(part))
+        (dealt.observe(seen, F.count(F.lit(1)).alias("n")).write
+         .option("partitionOverwriteMode", "dynamic").insertInto(self.table(name), overwrite=overwrite))
+        return seen.get["n"]
+
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Add rows and return their number."""
+        return self._write(name, rows, overwrite=False)
+
+    def overwrite(self, name: str, rows: DataFrame) -> int:
+        """Replace the partitions that ``rows`` have; all others stay untouched.
+
+        ``rows`` may be worked out from the table itself. Returns their number.
+        """
+        return self._write(name, rows, overwrite=True)
+
+    def replace(self, name: str, rows: DataFrame, parts: Iterable[date | int | None]) -> int:
+        """Put ``rows``, which must belong to ``parts``, in place of all that these hold.
+
+        Unlike ``overwrite`` this also empties partitions that get no row.
+        """
+        parts = set(parts)
+        filled = None
+        if len(parts) > 1:
+            filled = {r[0] for r in rows.select(self.part_of(name)).distinct().collect()}  # as many as ``parts``
+        written = self.overwrite(name, rows)
+        self.drop(name, parts - filled if filled is not None else () if written else parts)
+        return written
+
+    def keep_since(self, name: str, cut: datetime) -> tuple[int, int]:
+        """Retention: rows older than ``cut`` leave the table. Returns how many stay and go.
+
+        Rows on the cut-off and those without a time stay.
+        """
+        time = PARTITIONS[name][1]
+        first = self.part_at(name, cut.date())
+        old = [p for p in self.partitions(name) if p is not None and p <= first]
+        expired = self.read(name, parts=old).where(F.col(time) < ts_lit(cut)).count() if old else 0
+        if expired:
+            self.drop(name, [p for p in old if p < first])
+            if first in old and cut > datetime.combine(first, time_of_day.min):
+                rest = self.read(name, parts=[first], extras=True).where(F.col(time) >= ts_lit(cut))
+                self.replace(name, rest, [first])
+        return self.read(name).count(), expired
+
+
+def load(store: Store, folder: str, names: Iterable[str]) -> Store:
+    """Fill tables of a new store from the Parquet files ``<folder>/<table>.parquet``."""
+    def fill(name: str) -> int:
+        return store.append(name, store.spark.read.schema(schemas.TABLES[name]).parquet(
+            f"{folder.rstrip('/')}/{name}.parquet"))
+
+    # Even a small table can have many partitions, which one task would write one by one.
+    with settings(store.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        together(partial(fill, name) for name in names)
+    return store
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],

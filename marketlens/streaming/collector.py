@@ -2,9 +2,10 @@
 
 ``stream_latest_assets`` keeps the only keyed state of the collector: the
 latest accepted tick per asset, as a streaming aggregate (``max_by`` per id)
-whose state lives in the checkpoint and never expires. Ticks are ordered by
-(``observed_at``, ``seq``, ``pos``), so a response that lands late never
-replaces a newer tick.
+whose state never expires. It grows with the number of assets, so it is kept in
+RocksDB, on disk beside the executors, and a trigger writes only what changed to the
+checkpoint. Ticks are ordered by (``observed_at``, ``seq``, ``pos``), so a response
+that lands late never replaces a newer tick.
 
 ``stream_ingest`` is the continuous collector: each micro-batch runs the
 batch ingest (validate, append history, upsert state) against the table
@@ -19,15 +20,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens import schemas
 from marketlens.functions.expressions import period_start
 from marketlens.operators import ingest, market
 from marketlens.plans import jobs
+from marketlens.session import settings
 from marketlens.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# For state that never expires: kept on disk, with only changes written to the checkpoint.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landed_stream(spark: SparkSession, landing: str,
                        max_files_per_trigger: int | None = None,
@@ -55,72 +65,71 @@ def latest_assets_aggregate(responses: DataFrame) -> DataFrame:
                       F.col("_latest.observed_at").alias("created_at"))
 
 
+def _start(writer: DataStreamWriter, available_now: bool, every: str) -> StreamingQuery:
+    trigger = {"availableNow": True} if available_now else {"processingTime": every}
+    with settings(writer._spark, GROWING_STATE):  # a query keeps the settings that it started with
+        return writer.trigger(**trigger).start()
+
+
 def stream_latest_assets(spark: SparkSession, landing: str, store: Store, checkpoint: str,
                          available_now: bool = True, every: str = "5 minutes",
-                         base_path: str | None = None):
-    """Start the keyed-state stream; each trigger upserts changed ids into the
-    store's ``latest_assets`` view of ``cryptocurrencies``-shaped rows."""
+                         base_path: str | None = None) -> StreamingQuery:
+    """Start the keyed-state stream; each trigger upserts changed assets into
+    ``cryptocurrencies``, rewriting only their buckets."""
     changes = latest_assets_aggregate(read_landed_stream(spark, landing, base_path=base_path))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        current = store.read("cryptocurrencies") if store.current_path("cryptocurrencies") \
-            else spark.createDataFrame([], schemas.CRYPTOCURRENCIES)
         fresh = batch.withColumn("seq", F.lit(0).cast("long")).withColumn("pos", F.lit(0)) \
-            .withColumnRenamed("created_at", "observed_at")
-        store.overwrite("cryptocurrencies", ingest.upsert_assets(current, fresh))
+            .withColumnRenamed("created_at", "observed_at").persist()
+        jobs.upsert_state(store, fresh)
+        fresh.unpersist()
 
-    writer = (changes.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=every)
-    return writer.start()
+    return _start(changes.writeStream.outputMode("update").foreachBatch(merge)
+                  .option("checkpointLocation", checkpoint), available_now, every)
 
 
 def hourly_moves(responses: DataFrame) -> DataFrame:
-    """Per asset and hour, the first and last accepted price above 0 (batch and streaming).
-
-    ``ticks`` grows whenever an hour gets more ticks, however late, so of several rows of an
-    hour the one with the most ticks is the newest.
-    """
+    """Per asset and hour, the first and last accepted price above 0 (batch and streaming)."""
     ticks = ingest.accepted_ticks(responses, dedupe=False).where(F.col("price_usd") > 0)
     return ticks.groupBy("id", period_start("observed_at", "1 hour").alias("hour")).agg(
         F.min_by("price_usd", ingest.tick_order()).alias("first_price"),
-        F.max_by("price_usd", ingest.tick_order()).alias("last_price"), F.count(F.lit(1)).alias("ticks"))
+        F.max_by("price_usd", ingest.tick_order()).alias("last_price"))
 
 
 def price_alerts(moves: DataFrame, percent: int = 5) -> DataFrame:
-    """The hours in which an asset's price moved by more than ``percent``, by their newest rows."""
-    newest = moves.groupBy("id", "hour").agg(
-        F.max_by(F.struct("first_price", "last_price"), "ticks").alias("_newest")).select("id", "hour", "_newest.*")
+    """The hours in which an asset's price moved by more than ``percent``."""
     change = 100 * (F.col("last_price") - F.col("first_price"))
-    return newest.where(F.abs(change) > percent * F.col("first_price")).withColumn(
-        "move_pct", change.cast("double") / F.col("first_price").cast("double"))
+    return moves.where(F.abs(change) > percent * F.col("first_price")).select(
+        "id", "hour", "first_price", "last_price",
+        (change.cast("double") / F.col("first_price").cast("double")).alias("move_pct"))
 
 
-def stream_price_alerts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        available_now: bool = True, every: str = "5 minutes",
-                        max_files_per_trigger: int | None = None, base_path: str | None = None):
-    """Start the alert stream; read its alerts with ``price_alerts`` over the Parquet folder ``table``.
+def stream_price_alerts(spark: SparkSession, landing: str, store: Store, checkpoint: str,
+                        available_now: bool = True, every: str = "5 minutes", percent: int = 5,
+                        max_files_per_trigger: int | None = None, base_path: str | None = None) -> StreamingQuery:
+    """Start the alert stream, which keeps the table ``price_alerts`` up to date.
 
-    Each trigger appends the new prices of every hour that got ticks, alert or not, so that a
-    late tick can also take an alert back. A batch repeated after a stop appends
-    equal rows, which changes no alert. State is one small row per asset and hour.
+    Each trigger judges the hours anew that got ticks, however late, so an alert can also be
+    taken back; only the days of these hours are rewritten. A batch repeated after a stop
+    changes nothing. State is one small row per asset and hour.
     """
     moves = hourly_moves(read_landed_stream(spark, landing, max_files_per_trigger, base_path))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(table)
+        judged = batch.persist()
+        days = [r[0] for r in judged.select(F.to_date("hour")).distinct().collect()]
+        if days:
+            others = store.read("price_alerts", parts=days).join(judged, ["id", "hour"], "left_anti")
+            store.replace("price_alerts", others.unionByName(price_alerts(judged, percent)), days)
+        judged.unpersist()
 
-    writer = (moves.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=every)
-    return writer.start()
+    return _start(moves.writeStream.outputMode("update").foreachBatch(write)
+                  .option("checkpointLocation", checkpoint), available_now, every)
 
 
 def stream_ingest(spark: SparkSession, landing: str, store: Store, checkpoint: str,
                   available_now: bool = True, every: str = "5 minutes",
-                  max_files_per_trigger: int | None = None, base_path: str | None = None):
+                  max_files_per_trigger: int | None = None, base_path: str | None = None) -> StreamingQuery:
     """Start the continuous collector; returns the running ``StreamingQuery``.
 
     Each micro-batch logs a store health check, then runs the batch ingest.
@@ -138,8 +147,5 @@ def stream_ingest(spark: SparkSession, landing: str, store: Store, checkpoint: s
         except jobs.EmptyBatchError:
             log.info("batch %s: no ticks", epoch_id)
 
-    writer = (responses.writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=every)
-    return writer.start()
+    return _start(responses.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),
+                  available_now, every)

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
 from marketlens import build_session
+from marketlens.sources.store import Store, load
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,13 @@ def sf001(data_dir) -> str:
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="marketlens-test-")
+
+
+@pytest.fixture()
+def new_store(spark, data_dir, workdir):
+    """Makes stores, each with the named tables of the small test folder loaded."""
+    def make(*names: str, buckets: int = 4) -> Store:
+        label = f"t{uuid.uuid4().hex[:12]}"
+        return load(Store(spark, label, f"{workdir}/{label}", buckets), f"{data_dir}/sf0.01", names)
+
+    return make

@@ -9,7 +9,7 @@ import pytest
 
 from marketlens import schemas
 from marketlens.functions.expressions import ts_lit
-from marketlens.operators import analysis, maintenance, market, reports, trends
+from marketlens.operators import analysis, market, reports, trends
 from marketlens.plans import jobs
 
 AS_OF = datetime(2024, 1, 30, 12, 0, 0)
@@ -178,14 +178,17 @@ def test_price_volatility_needs_more_than_five(spark, edge):
     assert trends.price_volatility(_history(spark, six), edge, AS_OF).count() == 1
 
 
-def test_time_boundaries(spark, edge):
+def test_time_boundaries(spark, edge, new_store):
     h = _history(spark, [(1, "a", 1, AS_OF - timedelta(hours=24)),
                          (2, "a", 2, AS_OF - timedelta(hours=23)),
                          (3, "a", 3, AS_OF - timedelta(days=30)),
                          (4, "a", 4, AS_OF - timedelta(days=30, seconds=1)),
                          (5, "a", 5, None)])
     assert [r.history_id for r in trends.symbol_price_history(h, edge, AS_OF).collect()] == [2]
-    kept = {r.id for r in maintenance.prune_price_history(h, AS_OF).collect()}
+    store = new_store()
+    store.append("price_history", h)
+    store.keep_since("price_history", AS_OF - timedelta(days=30))
+    kept = {r.id for r in store.read("price_history").collect()}
     assert kept == {1, 2, 3, 5}
 
 

@@ -10,7 +10,6 @@ from decimal import Decimal
 from marketlens import schemas
 from marketlens.operators import history, ingest, trends
 from marketlens.plans import jobs
-from marketlens.sources.store import Store
 from marketlens.streaming import collector
 
 DAY = datetime(2024, 3, 1)
@@ -33,8 +32,8 @@ def assets(spark, symbols):
     return spark.createDataFrame(rows, schemas.CRYPTOCURRENCIES)
 
 
-def test_repair_keeps_each_sound_poll_once(spark, workdir):
-    store = Store(spark, os.path.join(workdir, "store"))
+def test_repair_keeps_each_sound_poll_once(spark, new_store):
+    store = new_store()
     store.overwrite("cryptocurrencies", assets(spark, [("a", "A"), ("b", "B")]))
     store.overwrite("price_history", polls(spark, [
         (9, "a", 1, None, 0), (2, "a", 1, None, 0), (3, "a", 1, 5, 0), (4, None, 1, 1, 0), (5, "A", 1, 1, 0),
@@ -95,7 +94,7 @@ def test_collection_gaps(spark):
     assert [tuple(r) for r in found] == [(at(5 / 60), at(15 / 60), 2, 2), (at(25 / 60), at(40 / 60), 3, 0)]
 
 
-def test_price_alerts_survive_restarts_and_late_ticks(spark, workdir):
+def test_price_alerts_survive_restarts_and_late_ticks(spark, new_store, workdir):
     def body(**prices):
         return json.dumps({"data": [{"id": i, "symbol": i, "name": i, "priceUsd": p} for i, p in prices.items()]})
 
@@ -103,13 +102,13 @@ def test_price_alerts_survive_restarts_and_late_ticks(spark, workdir):
               [(4, 70, 200, body(a="0", b="10")), (5, 119, 200, body(a="5", b="11"))],
               # landed late: b did not move that much after all, and c did
               [(1, 5, 200, body(b="95", c="1.0")), (5, 119, 200, body(a="5", b="11"))]]
-    landing, table, checkpoint = (os.path.join(workdir, name) for name in ("landing", "moves", "checkpoint"))
+    landing, checkpoint, store = os.path.join(workdir, "landing"), os.path.join(workdir, "checkpoint"), new_store()
     seen = []
     for i, rows in enumerate(pieces):
         responses(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
-        collector.stream_price_alerts(spark, os.path.join(landing, "*"), table, checkpoint,
+        collector.stream_price_alerts(spark, os.path.join(landing, "*"), store, checkpoint,
                                       base_path=landing).awaitTermination()
-        found = collector.price_alerts(spark.read.parquet(table)).collect()
+        found = store.read("price_alerts").collect()
         seen.append({(r.id, r.hour): round(r.move_pct, 6) for r in found})
     assert seen[0] == {("a", DAY): 6, ("b", DAY): -5.1}
     assert seen[1] == {**seen[0], ("b", at(1)): 10}

@@ -1,27 +1,50 @@
-"""Jobs that write the store: reruns, ids and retention."""
+"""Jobs that write the stored tables: reruns, ids, retention, and which files they touch."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import catalog, jobs
-from marketlens.sources.store import Store
+from marketlens import schemas
+from marketlens.operators import ingest, maintenance
+from marketlens.plans import backfill, catalog, jobs, views
+from marketlens.session import settings
+
+ANALYSED = ("cryptocurrencies", "volatility_analysis", "top_movers", "market_sentiment", "daily_performance",
+            "ranking_history", "crypto_reports")
 
 
 def _rows(df, order):
     return [tuple(r) for r in df.orderBy(*order).collect()]
 
 
-def test_daily_analysis_rerun_changes_nothing(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
+def _files(store, name):
+    """The files of each partition of a table."""
+    found = {}
+    for path in store.spark.table(store.table(name)).inputFiles():
+        found.setdefault(path.split("/")[-2].split("=")[1], set()).add(path)
+    return found
+
+
+def _ticks(spark, rows):
+    """(id, minutes, price) as accepted ticks."""
+    start = datetime(2026, 12, 31)
+    made = [{"seq": i, "observed_at": start + timedelta(minutes=m), "pos": 0, "id": a, "symbol": a, "name": a,
+             "price_usd": Decimal(p)} for i, (a, m, p) in enumerate(rows)]
+    schema = "seq long, observed_at timestamp_ntz, pos int, " + ", ".join(
+        f"{c} {t.simpleString()}" for _, c, t in schemas.FEED_FIELDS)
+    names = ["seq", "observed_at", "pos", *schemas.ASSET_COLUMNS]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in made], schema)
+
+
+def test_daily_analysis_rerun_changes_nothing(new_store):
+    store = new_store(*ANALYSED)
     first = {r.table_name: r.rows_written
              for r in jobs.run_daily_analysis(store, catalog.AS_OF).collect()}
-    snapshot = {t: _rows(store.read(t), ["id"]) for t in
-                ("volatility_analysis", "top_movers", "market_sentiment", "daily_performance",
-                 "ranking_history", "crypto_reports")}
+    snapshot = {t: _rows(store.read(t), ["id"]) for t in ANALYSED[1:]}
     second = {r.table_name: r.rows_written
               for r in jobs.run_daily_analysis(store, catalog.AS_OF).collect()}
     assert first == second
@@ -31,119 +54,150 @@ def test_daily_analysis_rerun_changes_nothing(spark, sf001, workdir):
     assert first["top_movers"] <= 10
 
 
-def test_new_ids_are_fresh_and_unique(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
-    before = store.read("volatility_analysis").agg(F.max("id")).collect()[0][0]
+def test_daily_analyses_accumulate(new_store):
+    store = new_store(*ANALYSED)
+    names = ("volatility_analysis", "top_movers", "market_sentiment", "ranking_history", "crypto_reports")
+    before = {t: store.read(t).count() for t in names}
+    runs = (catalog.AS_OF - timedelta(hours=6), catalog.AS_OF, catalog.AS_OF)  # the last one is a rerun
+    written = [{r.table_name: r.rows_written for r in jobs.run_daily_analysis(store, t, replace=False).collect()}
+               for t in runs]
+    assert written[0] == written[1] == written[2]
+    for t in names:
+        table = store.read(t)
+        assert table.count() == before[t] + 2 * written[0][t], t
+        assert table.select("id").distinct().count() == table.count(), t
+    day = store.read("daily_performance").where("report_date = date'2026-12-31'")
+    assert day.count() == 1
+    jobs.run_daily_analysis(store, catalog.AS_OF, replace=True)
+    today = store.read("volatility_analysis").where(F.to_date("analysis_date") == "2026-12-31")
+    assert today.count() == written[0]["volatility_analysis"]
+
+
+def test_new_ids_are_fresh_and_unique(new_store):
+    store = new_store(*ANALYSED)
+    before = {r.id for r in store.read("volatility_analysis").select("id").collect()}
     jobs.run_daily_analysis(store, catalog.AS_OF)
     table = store.read("volatility_analysis")
     assert table.count() == table.select("id").distinct().count()
-    kept = store.read("volatility_analysis").where(F.to_date("analysis_date") < "2026-12-31")
-    today = table.where(F.col("analysis_date") == F.lit("2026-12-31 23:59:59.999999")
-                        .cast("timestamp_ntz"))
-    assert before and today.join(kept, "id", "left_semi").isEmpty()
+    today = table.where(F.col("analysis_date") == F.lit("2026-12-31 23:59:59.999999").cast("timestamp_ntz"))
+    new = {r.id for r in today.collect()}
+    assert before and new and not before & new
 
 
-def test_a_failed_write_does_not_block_the_next(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
+def test_a_failed_write_changes_nothing(new_store):
+    store = new_store("crypto_reports")
     rows = store.read("crypto_reports")
+    before = _rows(rows, ["id"])
     broken = rows.withColumn("total_cryptos", F.raise_error(F.lit("stop")).cast("int"))
     for write in (store.overwrite, store.append):
         with pytest.raises(Exception, match="stop"):
             write("crypto_reports", broken)
+        assert _rows(store.read("crypto_reports"), ["id"]) == before
     store.append("crypto_reports", rows.limit(1))
-    assert store.read("crypto_reports").count() == rows.count() + 1
-    with pytest.raises(Exception, match="stop"):
-        store.overwrite("crypto_reports", broken)
-    store.overwrite("crypto_reports", rows.limit(3))
-    assert store.read("crypto_reports").count() == 3
-
-
-def test_new_history_ids_go_on_after_the_stored_ones(spark, sf001, workdir):
-    seed = f"{workdir}/seed"
-    old = spark.read.parquet(f"{sf001}/price_history.parquet").limit(5)
-    old.withColumn("id", F.lit(1 << 30) + F.col("id")).write.parquet(f"{seed}/price_history.parquet")
-    store = Store(spark, f"{workdir}/store", seed=seed)
+    assert store.read("crypto_reports").count() == len(before) + 1
+
+
+def test_new_history_ids_are_apart_from_the_stored_ones(spark, sf001, new_store):
+    store = new_store("price_history")
+    stored = store.read("price_history").agg(F.max("id"), F.count("*")).first()
     jobs.ingest_batch(store, spark.read.parquet(f"{sf001}/landed_responses.parquet").limit(20))
     history = store.read("price_history")
-    assert history.count() > 5 and history.count() == history.select("id").distinct().count()
-    assert history.where(F.col("id") > (1 << 30)).count() == history.count()
+    assert history.count() > stored[1] and history.count() == history.select("id").distinct().count()
+    assert history.where(F.col("id") <= stored[0]).count() == stored[1]
 
 
-def test_append_report_rerun_reuses_id(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
+def test_append_report_rerun_reuses_id(new_store):
+    store = new_store("crypto_reports", "cryptocurrencies")
+    before = store.read("crypto_reports").agg(F.max("id"), F.count("*")).first()
     a = jobs.append_report(store, catalog.AS_OF).collect()
     b = jobs.append_report(store, catalog.AS_OF).collect()
-    assert len(a) == len(b) == 1 and a[0].id == b[0].id
-    assert store.read("crypto_reports").where(F.col("id") == a[0].id).count() == 1
+    assert len(a) == len(b) == 1 and a[0].id == b[0].id == before[0] + 1
+    assert [tuple(r) for r in store.read("crypto_reports").where(F.col("id") == a[0].id).collect()] == [tuple(a[0])]
+    assert store.read("crypto_reports").count() == before[1] + 1
 
 
 def test_retention_counts_add_up(spark, sf001):
     summary = catalog.prune_report_tables(spark, sf001).collect()
+    assert len(summary) == 4
     for r in summary:
         stored = catalog.read_table(spark, sf001, r.table_name).count()
         assert r.rows_kept + r.rows_deleted == stored
 
 
-def test_store_versions_do_not_overwrite_input(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
-    seed_count = store.read("crypto_reports").count()
-    jobs.append_report(store, catalog.AS_OF)
-    assert catalog.read_table(spark, sf001, "crypto_reports").count() == seed_count
-    assert store.current_path("crypto_reports").endswith("v000001")
-
-
-def test_ingest_batch_rerun_appends_nothing(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
+def test_ingest_batch_rerun_appends_nothing(spark, sf001, new_store):
+    store = new_store("cryptocurrencies")
     responses = catalog.read_table(spark, sf001, "landed_responses")
     state1 = _rows(jobs.ingest_batch(store, responses)["state"], ["id"])
-    history1 = store.read("price_history").count()
+    counts = [store.read(t).count() for t in ("price_history", "rejected_ticks")]
     state2 = _rows(jobs.ingest_batch(store, responses)["state"], ["id"])
-    assert state1 == state2
-    assert store.read("price_history").count() == history1
+    assert state1 == state2 and all(counts)
+    assert [store.read(t).count() for t in ("price_history", "rejected_ticks")] == counts
+
+
+def test_a_tick_of_one_asset_rewrites_one_bucket(spark, new_store):
+    store = new_store("cryptocurrencies")
+    before, state = _files(store, "cryptocurrencies"), {r.id: r for r in store.read("cryptocurrencies").collect()}
+    assert len(before) == 4
+    jobs.upsert_state(store, _ticks(spark, [("aurelia", 1441, "7"), ("aurelia", 1440, "6")]))
+    after = _files(store, "cryptocurrencies")
+    assert [bucket for bucket in before if before[bucket] != after[bucket]] == [
+        str(spark.range(1).select(F.pmod(F.xxhash64(F.lit("aurelia")), F.lit(4))).first()[0])]
+    found = {r.id: r for r in store.read("cryptocurrencies").collect()}
+    assert found["aurelia"].price_usd == 7 and found["aurelia"].created_at == datetime(2027, 1, 1, 0, 1)
+    assert {i: r for i, r in found.items() if i != "aurelia"} == {i: r for i, r in state.items() if i != "aurelia"}
+    again = type(store)(spark, store.database, buckets=9)  # a table keeps its number of buckets
+    assert again.buckets == 4
+
+
+def test_a_rerun_writes_only_its_day(new_store):
+    store = new_store(*ANALYSED)
+    before = {t: _files(store, t) for t in ("volatility_analysis", "ranking_history", "top_movers")}
+    jobs.run_daily_analysis(store, catalog.AS_OF)
+    for name, files in before.items():
+        own = "2026-12-01" if name == "top_movers" else "2026-12-31"
+        after = _files(store, name)
+        assert {part for part in after if after[part] != files.get(part)} == {own}, name
 
 
-def test_rerun_rewrites_only_its_day(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
-    jobs.run_daily_analysis(store, catalog.AS_OF)
-    first = store.segments("volatility_analysis")
-    jobs.run_daily_analysis(store, catalog.AS_OF)
-    second = store.segments("volatility_analysis")
-    older = [e for e in first if e["last"] != "2026-12-31" or e["first"] != e["last"]]
-    assert older and older == [e for e in second if e in older]
-    today = [e for e in second if e["first"] == e["last"] == "2026-12-31"]
-    assert len(today) == 1 and today[0] not in first
-    total = sum(e["rows"] for e in second)
-    assert total == store.read("volatility_analysis").count()
-
-
-def test_retention_drops_whole_days(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
-    stored = store.read("market_sentiment").count()
-    cut = (catalog.AS_OF - timedelta(days=180)).date()
-    kept, dropped = store.drop_days_before("market_sentiment", cut)
-    assert kept + dropped == stored
-    rows = store.read("market_sentiment")
-    assert rows.count() == kept
-    assert rows.where(F.to_date("analysis_date") < F.lit(cut.isoformat()).cast("date")).count() == 0
-    again = store.drop_days_before("market_sentiment", cut)
-    assert again == (kept, 0)
-
-
-def test_backfill_rerun_changes_nothing(spark, sf001, workdir):
-    from marketlens.plans import backfill
-    store = Store(spark, workdir, seed=sf001)
+def test_retention_removes_expired_rows_from_the_files(spark, new_store):
+    cut = catalog.AS_OF - timedelta(days=30)
+    times = [None, cut, cut - timedelta(microseconds=1), cut - timedelta(days=9), catalog.AS_OF]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, timestamp timestamp_ntz")
+    for name in ("cryptocurrency_id", "price_usd", "market_cap_usd", "volume_usd_24hr"):
+        rows = rows.withColumn(name, F.lit(None))
+    store = new_store()
+    store.append("price_history", rows)
+    before = _files(store, "price_history")
+    folder = next(iter(before["2026-12-31"])).rsplit("/", 2)[0]
+    assert store.keep_since("price_history", cut) == (3, 2)
+    after = _files(store, "price_history")
+    assert set(before) - set(after) == {"2026-11-22"}
+    assert [part for part in after if after[part] != before[part]] == ["2026-12-01"]
+    assert {r.id for r in spark.read.parquet(folder).collect()} == {0, 1, 4}
+    assert store.keep_since("price_history", cut) == (3, 0) and _files(store, "price_history") == after
+
+
+def test_retention_empties_a_boundary_partition(spark, new_store):
+    store = new_store("market_sentiment")
+    everything = store.read("market_sentiment").count()
+    assert store.keep_since("market_sentiment", datetime(2027, 1, 1)) == (
+        store.read("market_sentiment").where("analysis_date is null").count(), everything)
+    assert store.keep_since("market_sentiment", datetime(2027, 1, 1))[1] == 0
+
+
+def test_backfill_rerun_changes_nothing(spark, sf001, new_store):
+    store = new_store("ranking_history")
     responses = catalog.read_table(spark, sf001, "landed_responses")
     rows = backfill.ranking_snapshots(backfill.daily_snapshots(responses))
-    backfill.write_rankings(store, rows)
+    written = backfill.write_rankings(store, rows)
     once = _rows(store.read("ranking_history"), ["id"])
-    backfill.write_rankings(store, rows)
+    assert backfill.write_rankings(store, rows) == written == rows.count()
     assert _rows(store.read("ranking_history"), ["id"]) == once
     ids = [r[0] for r in once]
     assert len(ids) == len(set(ids))
 
 
-def test_backfill_and_daily_run_keep_each_others_rankings(spark, sf001, workdir):
-    from marketlens.plans import backfill
+def test_backfill_and_daily_run_keep_each_others_rankings(spark, sf001, new_store):
     responses = catalog.read_table(spark, sf001, "landed_responses")
     rows = backfill.ranking_snapshots(backfill.daily_snapshots(responses)).cache()
     backfilled = rows.where(F.to_date("snapshot_date") == "2026-12-31").count()
@@ -151,9 +205,7 @@ def test_backfill_and_daily_run_keep_each_others_rankings(spark, sf001, workdir)
     runs = {"backfill": lambda s: backfill.write_rankings(s, rows),
             "daily": lambda s: jobs.run_daily_analysis(s, catalog.AS_OF)}
     for order in (["backfill", "daily", "backfill"], ["daily", "backfill", "daily"]):
-        store = Store(spark, f"{workdir}/{order[0]}")
-        catalog.read_table(spark, sf001, "cryptocurrencies").write.parquet(f"{workdir}/{order[0]}/seed/cryptocurrencies.parquet")
-        store.seed = f"{workdir}/{order[0]}/seed"
+        store = new_store("cryptocurrencies")
         for name in order:
             runs[name](store)
         today = store.read("ranking_history", extras=True).where(F.to_date("snapshot_date") == "2026-12-31")
@@ -163,24 +215,8 @@ def test_backfill_and_daily_run_keep_each_others_rankings(spark, sf001, workdir)
         assert table.count() == table.select("id").distinct().count()
 
 
-def test_price_history_retention_rewrites_nothing(spark, workdir):
-    cut = catalog.AS_OF - timedelta(days=30)
-    times = [None, cut, cut - timedelta(microseconds=1), cut - timedelta(days=9), catalog.AS_OF]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, timestamp timestamp_ntz")
-    store = Store(spark, workdir)
-    for name in ("cryptocurrency_id", "price_usd", "market_cap_usd", "volume_usd_24hr"):
-        rows = rows.withColumn(name, F.lit(None))
-    path = store.overwrite("price_history", rows)
-    files = set(store.read("price_history").inputFiles())
-    store.keep_since("price_history", cut)
-    assert {r.id for r in store.read("price_history").collect()} == {0, 1, 4}
-    assert set(store.read("price_history").inputFiles()) <= files and store.current_path("price_history") == path
-    assert {r.id for r in spark.read.parquet(store.whole_path("price_history")).collect()} == {0, 1, 4}
-
-
-def test_append_history_adds_each_tick_once(spark, sf001, workdir):
-    from marketlens.operators import ingest
-    store = Store(spark, workdir, seed=sf001)
+def test_append_history_adds_each_tick_once(spark, sf001, new_store):
+    store = new_store("price_history")
     stored = store.read("price_history").count()
     ticks = ingest.accepted_ticks(catalog.read_table(spark, sf001, "landed_responses"))
     for _ in range(2):
@@ -188,29 +224,82 @@ def test_append_history_adds_each_tick_once(spark, sf001, workdir):
         assert store.read("price_history").count() == stored + ticks.count()
 
 
-def test_report_header_retention_tells_its_deletions(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
-    stored = store.read("crypto_reports")
-    old = stored.where("created_at < timestamp_ntz '2026-12-01'").count()
-    assert old and jobs.prune_reports(store, catalog.AS_OF) == (stored.count() - old, old)
-    assert store.read("crypto_reports").count() == stored.count() - old
+def test_a_replay_does_not_undo_a_repair(spark, new_store):
+    store = new_store()
+    ticks = _ticks(spark, [("a", 0, "1"), ("a", 0, "1"), ("a", 5, "1"), ("b", 0, "1")])
+    jobs.upsert_state(store, ticks.where("id = 'a'"))
+    jobs.append_history(store, ticks)
+    assert jobs.repair_price_history(store) == {"kept": 2, "repeated": 1, "unknown_asset": 1}
+    jobs.append_history(store, ticks)
+    assert store.read("price_history").count() == 2
+    assert jobs.repair_price_history(store) == {"kept": 2}
+
+
+def test_a_repair_rewrites_only_days_with_faults(spark, new_store):
+    store = new_store()
+    jobs.upsert_state(store, _ticks(spark, [("a", 0, "1")]))
+    jobs.append_history(store, _ticks(spark, [("a", 0, "1"), ("a", 1440, "1"), ("b", 1441, "1"), ("b", 2880, "1")]))
+    before = _files(store, "price_history")
+    jobs.repair_price_history(store)
+    after = _files(store, "price_history")
+    assert set(before) - set(after) == {"2027-01-02"}  # nothing was left of it
+    assert [part for part in after if after[part] != before[part]] == ["2027-01-01"]
+
+
+def test_report_header_retention_tells_its_deletions(new_store):
+    store = new_store("crypto_reports")
+    everything = store.read("crypto_reports").count()
+    old = store.read("crypto_reports").where("created_at < timestamp_ntz '2026-12-01'").count()
+    assert old and jobs.prune_reports(store, catalog.AS_OF) == (everything - old, old)
+    assert store.read("crypto_reports").count() == everything - old
     assert jobs.prune_reports(store, catalog.AS_OF)[1] == 0
 
 
-def test_maintenance_analyses_the_tables_it_declares(spark, sf001, workdir):
-    store = Store(spark, workdir, seed=sf001)
+def test_maintenance_analyses_the_tables_where_they_lie(spark, new_store):
+    store = new_store(*maintenance.REPORT_RETENTION, "crypto_reports")
     kept = {r.table_name: r.rows_kept for r in jobs.run_maintenance(store, catalog.AS_OF).collect()}
     assert len(kept) == 5
+    files = {name: _files(store, name) for name in kept}
+    jobs.refresh_statistics(store, list(kept))
     for name, rows in kept.items():
-        assert spark.table(f"ml_{name}").count() == store.read(name).count() == rows
-        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED ml_{name}").collect()}
+        assert _files(store, name) == files[name]
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {store.table(name)}").collect()}
         assert about["Statistics"].endswith(f"{rows} rows") and about["Comment"]
-        assert about["Location"].endswith(store.whole_path(name))
 
 
-def test_several_days_reach_the_scan_as_ranges_of_time(spark, sf001, capsys):
-    from datetime import date
+def test_histograms_improve_row_estimates(spark, new_store):
+    store = new_store()
+    # Most prices are 1; few reach up to 1000.
+    rows = _ticks(spark, [("a", i, "1" if i % 50 else str(i + 1)) for i in range(1000)])
+    jobs.append_history(store, rows)
+    many = "price_usd > 10"
+
+    def estimate():
+        plan = spark.table(store.table("price_history")).where(many)._jdf.queryExecution().optimizedPlan()
+        return int(plan.stats().rowCount().get())
+
+    right = store.read("price_history").where(many).count()
+    with settings(spark, {"spark.sql.cbo.enabled": "true"}):
+        spark.sql(f"ANALYZE TABLE {store.table('price_history')} COMPUTE STATISTICS FOR ALL COLUMNS")
+        plain = estimate()
+        jobs.refresh_statistics(store, ["price_history"])
+        better = estimate()
+    assert abs(better - right) < 20 < abs(plain - right)
+
 
+def test_sql_filters_on_the_day_prune_partitions(spark, new_store):
+    store = new_store("price_history", "cryptocurrencies")
+    listed = {r.table_name: r for r in views.table_list(store).collect()}
+    assert len(listed) == 9 and listed["price_history"].partitioned_by == "day"
+    assert {name: r.row_count for name, r in listed.items() if r.row_count} == {
+        name: store.read(name).count() for name in ("price_history", "cryptocurrencies")}
+    chosen = spark.sql(f"SELECT * FROM {store.table('price_history')} WHERE day = DATE'2026-12-30'")
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "(1 paths)" in plan
+    assert chosen.count() == store.read("price_history").where(F.to_date("timestamp") == date(2026, 12, 30)).count() > 0
+
+
+def test_several_days_reach_the_scan_as_ranges_of_time(spark, sf001, capsys):
     from marketlens.functions.expressions import on_days
     days = [date(2026, 12, d) for d in (30, 31, 3)]
     table = catalog.read_table(spark, sf001, "ranking_history")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import reports
+from marketlens.operators import reports, trends
 from marketlens.plans import catalog
 
 
@@ -95,17 +96,34 @@ def test_register_views_and_create_tables(spark, sf001):
         assert names[fn] == "table_function"
     assert spark.sql("SELECT count(*) FROM latest_reports").collect()[0][0] == \
         catalog.latest_reports(spark, sf001).count()
-    tables = catalog.create_tables(spark, sf001).collect()
+    tables = {r.table_name: r.row_count for r in catalog.create_tables(spark, sf001).collect()}
     assert len(tables) == 9
-    for t in tables:
-        name = t.table_name.removeprefix("ml_")
-        assert t.row_count == (0 if name == "market_trends" else catalog.read_table(spark, sf001, name).count())
-    before = spark.sql("DESCRIBE EXTENDED ml_cryptocurrencies").where("col_name in ('Location', 'Comment')").collect()
+    assets = catalog.read_table(spark, sf001, "cryptocurrencies").count()
+    assert tables["cryptocurrencies"] == assets
     analysed = {r.table_name: r.row_count for r in catalog.analyze_tables(spark, sf001).collect()}
-    assert analysed == {t.table_name.removeprefix("ml_"): t.row_count for t in tables
-                        if t.table_name in ("ml_cryptocurrencies", "ml_price_history")}
-    assert spark.sql("DESCRIBE EXTENDED ml_cryptocurrencies").where(
-        "col_name in ('Location', 'Comment')").collect() == before
+    assert analysed == {"cryptocurrencies": assets,
+                        "price_history": catalog.read_table(spark, sf001, "price_history").count()}
+
+
+def test_table_functions_take_parameters(spark, sf001):
+    catalog.register_views(spark, sf001)
+    rankings, assets = (catalog.read_table(spark, sf001, t) for t in ("ranking_history", "cryptocurrencies"))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    earlier = datetime(2026, 10, 1)
+    for call, expected in {
+        "weekly_trends()": trends.weekly_trends(rankings, catalog.AS_OF),
+        "weekly_trends(7)": trends.weekly_trends(rankings, catalog.AS_OF, days=7),
+        "weekly_trends(days => 20, min_points => 1)": trends.weekly_trends(rankings, catalog.AS_OF, 20, 1),
+        "weekly_trends(as_of => timestamp_ntz'2026-10-01')": trends.weekly_trends(rankings, earlier),
+        "market_correlations()": trends.market_correlations(assets, catalog.AS_OF),
+        "market_correlations(10, 2)": trends.market_correlations(assets, catalog.AS_OF, 10, 2),
+        "market_correlations(1)": trends.market_correlations(assets, catalog.AS_OF, 1),
+        "data_integrity()": catalog.data_integrity(spark, sf001),
+    }.items():
+        found = rows(spark.sql(f"SELECT * FROM {call}"))
+        assert found and found == rows(expected), call
+    assert len(rows(spark.sql("SELECT * FROM weekly_trends(20)"))) > len(rows(spark.sql("SELECT * FROM weekly_trends(1)")))
+    assert {r[1] for r in rows(spark.sql("SELECT * FROM data_integrity(timestamp_ntz'2030-01-01')"))} == {"OK", "WARNING"}
 
 
 def test_performance_and_volatility_reports(spark):

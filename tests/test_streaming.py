@@ -6,8 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marketlens.plans import catalog
-from marketlens.sources.store import Store
+from marketlens.plans import catalog, jobs
 from marketlens.streaming import collector
 
 
@@ -26,38 +25,34 @@ def _land_in_pieces(spark, sf001, landing, pieces=3):
     return responses
 
 
-def test_stream_ingest_restart_equals_batch(spark, sf001, workdir):
+def test_stream_ingest_restart_equals_batch(spark, sf001, new_store, workdir):
     landing = os.path.join(workdir, "landing")
     responses = _land_in_pieces(spark, sf001, landing)
-    batch = catalog.upsert_assets(spark, sf001)
-
-    store = Store(spark, os.path.join(workdir, "store"), seed=sf001)
-    checkpoint = os.path.join(workdir, "checkpoint")
-    glob = os.path.join(landing, "*")
-    q = collector.stream_ingest(spark, glob, store, checkpoint, max_files_per_trigger=1,
-                                base_path=landing)
-    q.awaitTermination()
-    history = store.read("price_history").count()
-    # a restart from the same checkpoint finds nothing new and changes nothing
-    q = collector.stream_ingest(spark, glob, store, checkpoint, max_files_per_trigger=1,
-                                base_path=landing)
-    q.awaitTermination()
-    assert _rows(store.read("cryptocurrencies")) == _rows(batch)
-    assert store.read("price_history").count() == history
-    assert responses.count() > 0
-
-
-def test_stream_latest_assets_restart(spark, sf001, workdir):
-    landing = os.path.join(workdir, "landing")
-    _land_in_pieces(spark, sf001, landing, pieces=2)
-    expected = _rows(collector.latest_assets_aggregate(
-        catalog.read_table(spark, sf001, "landed_responses")))
-    store = Store(spark, os.path.join(workdir, "store"))
-    checkpoint = os.path.join(workdir, "checkpoint")
-    glob = os.path.join(landing, "part-0")
-    collector.stream_latest_assets(spark, glob, store, checkpoint,
+    store, batch = new_store("cryptocurrencies"), new_store("cryptocurrencies")
+    expected = _rows(jobs.ingest_batch(batch, responses)["state"])
+
+    def collect(pieces):
+        collector.stream_ingest(spark, os.path.join(landing, pieces), store, os.path.join(workdir, "checkpoint"),
+                                max_files_per_trigger=1, base_path=landing).awaitTermination()
+        return store.read("price_history").count()
+
+    first = collect("part-0")
+    # Two pieces are still unread at the restart; a further one finds nothing new.
+    assert first < collect("*") == collect("*") == batch.read("price_history").count()
+    assert _rows(store.read("cryptocurrencies")) == expected
+    assert store.read("rejected_ticks").count() == batch.read("rejected_ticks").count()
+
+
+def test_stream_latest_assets_restart(spark, sf001, new_store, workdir):
+    landing, checkpoint = os.path.join(workdir, "landing"), os.path.join(workdir, "checkpoint")
+    responses = _land_in_pieces(spark, sf001, landing, pieces=2)
+    expected = _rows(collector.latest_assets_aggregate(responses))
+    store = new_store()
+    collector.stream_latest_assets(spark, os.path.join(landing, "part-0"), store, checkpoint,
                                    base_path=landing).awaitTermination()
-    # restart over both pieces: state from the first run is kept in the checkpoint
+    # The restart has unread input, and needs the state of the first run.
     collector.stream_latest_assets(spark, os.path.join(landing, "*"), store, checkpoint,
                                    base_path=landing).awaitTermination()
     assert _rows(store.read("cryptocurrencies")) == expected
+    state = [name for _, _, names in os.walk(os.path.join(checkpoint, "state")) for name in names]
+    assert any(name.endswith(".changelog") for name in state)
