@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.buffers import pieces, stored, texts_of
+from marketlens.llm.buffers import pieces, spread, stored, texts_of
 from marketlens.llm.wordtable import WORDS, WordTable
 
 LENGTH = 2048
@@ -34,28 +35,51 @@ ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens",
                    ("part", pa.int64())])
 PARTS_TOGETHER = 1024  # partial windows that one task joins
 
+# A tokenizer that drops white space and case cuts texts like this once they are in lower case. That
+# is only sure for these characters; words with others are left whole, for it to normalise and cut.
+_OTHER = re.compile("[^\t-\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]")
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]"
+                     "|[^\\sa-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+
+
+class _Cutter:
+    """Cuts texts into pieces that can be encoded one by one."""
+
+    @staticmethod
+    def findall(text: str) -> list[str]:
+        if not _OTHER.search(text):
+            return _PIECES.findall(text.lower())
+        return [piece for word in WORDS.findall(text)
+                for piece in ([word] if _OTHER.search(word) else _PIECES.findall(word.lower()))]
+
 
 @functools.lru_cache(maxsize=1)
 def _table(path: str) -> WordTable:
-    """Word ids of a tokenizer that drops white space, kept for all tasks of a worker."""
+    """Ids by a tokenizer that drops white space, kept for all tasks of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-
-    def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list[int] = []
-        lengths = np.zeros(len(words), np.int64)
-        for first in range(0, len(words), 10_000):
-            found = tokenizer.encode_batch_fast(list(words[first:first + 10_000]), add_special_tokens=False)
-            for i, one in enumerate(found, first):
-                own = one.ids
-                lengths[i] = len(own)
-                ids += own
-        return np.array(ids, np.int32), lengths
-
-    return WordTable(WORDS, encode)
+    last = np.zeros(tokenizer.get_vocab_size(), bool)  # whether a token ends a piece
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode(some: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.array([bool(_OTHER.search(one)) for one in some], bool)
+        cut = [one for one, other in zip(some, whole) if not other]
+        parts = [tokenizer.encode_batch_fast([" ".join(cut[first:first + 1000])], add_special_tokens=False)[0].ids
+                 for first in range(0, len(cut), 1000)]
+        words = tokenizer.encode_batch_fast([one for one, other in zip(some, whole) if other], add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(own, np.int32) for own in parts)])
+        lengths = np.zeros(len(some), np.int64)
+        lengths[~whole] = np.diff(np.flatnonzero(last[ids]), prepend=-1)
+        lengths[whole] = [len(word.ids) for word in words]
+        starts, order = np.zeros(len(some), np.int64), np.argsort(whole, kind="stable")
+        starts[order] = np.cumsum(lengths[order]) - lengths[order]
+        ids = np.concatenate([ids, np.array([i for word in words for i in word.ids], np.int32)])
+        return ids[spread(starts, lengths)], lengths
+
+    return WordTable(_Cutter(), encode)
 
 
 class Packer:
