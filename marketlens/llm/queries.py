@@ -59,9 +59,12 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
+    """Every document with its personal data replaced by surrogates.
+
+    Runs agree on the surrogates if ``SURROGATE_KEY`` is set.
+    """
     return surrogates.replace_private(spark.read.parquet(f"{root}/documents.parquet"),
-                                      os.environ.get("SURROGATE_KEY", "surrogates"))
+                                      os.environ.get("SURROGATE_KEY"))
 
 
 def target_like_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -199,6 +199,30 @@ def test_names_are_replaced_without_their_title_too(spark):
     assert smith != kim != "Kim" and found[3] == texts[3]
 
 
+def test_masked_secrets_stay_and_short_addresses_never_run_out(spark):
+    masked = 'password: ******** and token = "--------"'
+    short = [f"{a}@{b}.co" for a in "abcdefghijklmnopqrstuvwxyz012345" for b in "abcdefghijklmnopqrstuvwxyz0123"]
+    frame = spark.createDataFrame([(0, masked), (1, "secret=*******a"), *enumerate(short, 2)], "doc_id long, text string")
+    found = {i: row.text for i, row in _rows(surrogates.replace_private(frame)).items()}
+    assert found[0] == masked and "*******a" not in found[1]
+    drawn = {found[i] for i in range(2, len(short) + 2)}
+    assert len(drawn) == len(short) and not drawn & set(short)
+
+
+def test_more_kinds_of_private_data(spark):
+    # All made up; the account number is the usual example of a valid one.
+    texts = {1: "SSN 123-45-6789, account DE89 3704 0044 0532 0130 00 at 2001:db8::ff00:42:8329.",
+             2: "Yesterday Anna Weber met Juan García Pérez; Weber left.", 3: "DE89 3704 0044 0532 0130 01, 12:30:45, a::b, 000-12-3456"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {i: row.text for i, row in _rows(surrogates.replace_private(frame, "key")).items()}
+    account = re.search(r"account (DE\d\d(?: \d{4}){4} \d\d) at", found[1]).group(1).replace(" ", "")
+    assert surrogates.account_check("DE", account[4:]) == account[2:4] and account[4:] != "370400440532013000"
+    assert re.match(r"SSN \d{3}-\d{2}-\d{4},", found[1]) and "123-45-6789" not in found[1] and "2001:db8" not in found[1]
+    weber = re.fullmatch(r"Yesterday (\w+na) (\w+) met (\w+) (\w+) (\w+); \2 left\.", found[2])
+    assert weber and not {"Anna", "Weber", "Juan", "García", "Pérez"} & set(weber.groups())
+    assert found[3].startswith(texts[3][:38])
+
+
 def test_surrogates_are_distinct_and_new(spark):
     names = [f"name{i}" for i in range(400)]
     names += [surrogates.draw(b"key", "surname latin ", name, 0) for name in names[:50]]  # already in use
