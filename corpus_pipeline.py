@@ -44,8 +44,8 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def impersonal_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates."""
-    return surrogates.replace_private(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+    """Replace personal data by surrogates, the same in every run if ``SURROGATE_KEY`` is set."""
+    return surrogates.replace_private(docs, os.environ.get("SURROGATE_KEY"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
