@@ -65,20 +65,116 @@ def hourly_market_value(history: DataFrame, assets: DataFrame, symbol: str = "BT
         F.try_divide(100 * part.cast("double"), total.cast("double")).alias("btc_share"))
 
 
+def daily_closes(history: DataFrame) -> DataFrame:
+    """``close``, each asset's last price above 0 of every day, as a double."""
+    priced = history.where(F.col("cryptocurrency_id").isNotNull() & F.col("timestamp").isNotNull()
+                           & (F.col("price_usd") > 0))
+    return priced.groupBy("cryptocurrency_id", F.to_date("timestamp").alias("day")).agg(
+        F.max_by("price_usd", F.struct("timestamp", "id")).cast("double").alias("close"))
+
+
 def asset_risk(history: DataFrame) -> DataFrame:
     """Per asset: total return, deviation of daily returns and deepest fall from a peak.
 
     All follow from each day's last price above 0; days without one are skipped.
     """
-    priced = history.where(F.col("cryptocurrency_id").isNotNull() & F.col("timestamp").isNotNull()
-                           & (F.col("price_usd") > 0))
-    closes = priced.groupBy("cryptocurrency_id", F.to_date("timestamp").alias("day")).agg(
-        F.max_by("price_usd", F.struct("timestamp", "id")).cast("double").alias("close"))
     days = Window.partitionBy("cryptocurrency_id").orderBy("day")
-    moves = closes.withColumn("return", F.col("close") / F.lag("close").over(days) - 1) \
+    moves = daily_closes(history).withColumn("return", F.col("close") / F.lag("close").over(days) - 1) \
         .withColumn("fall", 1 - F.col("close") / F.max("close").over(days))
     return moves.groupBy("cryptocurrency_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.round(F.max_by("close", "day") / F.min_by("close", "day") - 1, 8).alias("total_return"),
         F.round(F.stddev_samp("return"), 8).alias("volatility"),
         F.round(F.max("fall"), 8).alias("max_drawdown"))
+
+
+def dependence(history: DataFrame, assets: DataFrame, symbol: str = "BTC", least_days: int = 3) -> DataFrame:
+    """How closely each asset follows the one with ``symbol``: beta and correlation of daily returns.
+
+    A return needs the closes of two days in a row. Of several assets with the symbol, the
+    largest counts. Assets that share fewer than ``least_days`` returns with it are left out.
+    """
+    days = Window.partitionBy("cryptocurrency_id").orderBy("day")
+    returns = daily_closes(history).withColumn("return", F.when(
+        F.lag("day").over(days) == F.date_sub("day", 1), F.col("close") / F.lag("close").over(days) - 1)).where(
+        F.col("return").isNotNull())
+    leader = assets.where(F.col("symbol") == symbol).orderBy(F.col("market_cap_usd").desc_nulls_last(), "id").limit(1)
+    leading = returns.join(leader.select(F.col("id").alias("cryptocurrency_id")), "cryptocurrency_id", "left_semi")
+    both = returns.join(leading.select("day", F.col("return").alias("_leader")), "day")
+    covariance = F.covar_pop("return", "_leader")
+    return both.groupBy("cryptocurrency_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.round(F.try_divide(covariance, F.var_pop("_leader")), 8).alias("beta"),
+        F.round(F.try_divide(covariance, F.stddev_pop("return") * F.stddev_pop("_leader")), 8).alias("correlation"),
+    ).where(F.col("days") >= least_days)
+
+
+def price_spikes(history: DataFrame, factor: int = 2) -> DataFrame:
+    """Readings that jump to over ``factor`` times both neighbouring prices, or under that part of both.
+
+    The same reading stored again counts once, under its smallest id. Neighbours are looked up
+    within an hour first, and beyond it from one row per hour, so that a hot asset's readings
+    are spread over many tasks.
+    """
+    readings = (history.where(F.col("cryptocurrency_id").isNotNull() & F.col("timestamp").isNotNull())
+                .groupBy("cryptocurrency_id", "timestamp", "price_usd").agg(F.min("id").alias("id"))
+                .withColumn("hour", period_start("timestamp", "1 hour")))
+    when, slot = F.struct("timestamp", "id"), ["cryptocurrency_id", "hour"]
+    within = Window.partitionBy(*slot).orderBy("timestamp", "id")
+    hours = Window.partitionBy("cryptocurrency_id").orderBy("hour")
+    edges = (readings.groupBy(*slot).agg(F.min_by("price_usd", when).alias("first"), F.max_by("price_usd", when).alias("last"))
+             .select(*slot, F.lag("last").over(hours).alias("earlier"), F.lead("first").over(hours).alias("later")))
+    price = F.col("price_usd")
+    placed = (readings.withColumn("before", F.lag(price).over(within)).withColumn("after", F.lead(price).over(within))
+              .join(edges, slot)
+              .withColumn("previous_price", F.coalesce("before", "earlier"))
+              .withColumn("next_price", F.coalesce("after", "later")))
+    above = (price > factor * F.col("previous_price")) & (price > factor * F.col("next_price"))
+    below = (factor * price < F.col("previous_price")) & (factor * price < F.col("next_price"))
+    return placed.where(above | below).select(
+        "id", "cryptocurrency_id", "timestamp", "price_usd", "previous_price", "next_price")
+
+
+def index_members(history: DataFrame, assets: DataFrame, size: int = 10) -> DataFrame:
+    """The members of a market index on every date with a reading, with their weights.
+
+    They are the ``size`` largest assets of the date before, by their last known cap, which is
+    their weight (``weight`` as a share). ``change_pct`` is the change of a member's last known
+    price since then. The first date has one row without a member.
+    """
+    known = assets.select(F.col("id").alias("cryptocurrency_id")).distinct()
+    readings = history.where(F.col("timestamp").isNotNull() & (F.col("price_usd") > 0) & (F.col("market_cap_usd") > 0)
+                             ).join(known, "cryptocurrency_id", "left_semi")
+    daily = readings.groupBy("cryptocurrency_id", F.to_date("timestamp").alias("day")).agg(
+        F.max_by(F.struct("price_usd", "market_cap_usd"), F.struct("timestamp", "id")).alias("last")).select(
+        "cryptocurrency_id", "day", F.col("last.price_usd").cast("double").alias("price"),
+        F.col("last.market_cap_usd").alias("cap"))
+    # One row per date, so one task can run through them and every task can have them.
+    dates = daily.select("day").distinct().select(
+        "day", F.lead("day").over(Window.orderBy("day")).alias("index_date"), F.max("day").over(Window.partitionBy(F.lit(0))).alias("end"),
+        F.min("day").over(Window.partitionBy(F.lit(0))).alias("start"))
+    # A reading holds until the asset's next one. Only the largest of each task's assets are shuffled.
+    upcoming = F.lead("day").over(Window.partitionBy("cryptocurrency_id").orderBy("day"))
+    held = daily.withColumn("until", upcoming).crossJoin(F.broadcast(dates.select("end").distinct())).select(
+        "cryptocurrency_id", "price", "cap", F.explode(F.sequence(
+            "day", F.coalesce(F.date_sub("until", 1), F.col("end")))).alias("day"))
+    largest = Window.partitionBy("index_date").orderBy(F.col("cap").desc(), "cryptocurrency_id")
+    members = (held.join(F.broadcast(dates.select("day", "index_date")), "day").where(F.col("index_date").isNotNull())
+               .withColumn("_n", F.row_number().over(largest)).where(F.col("_n") <= size).drop("_n", "day"))
+    now = daily.select("cryptocurrency_id", F.col("day").alias("index_date"), F.col("price").alias("now"))
+    weight = F.col("cap").cast("double") / F.sum(F.col("cap").cast("double")).over(Window.partitionBy("index_date"))
+    return members.join(now, ["cryptocurrency_id", "index_date"], "left").select(
+        "index_date", "cryptocurrency_id", weight.alias("weight"),
+        (100 * (F.coalesce("now", "price") / F.col("price") - 1)).alias("change_pct")).unionByName(
+        dates.where(F.col("day") == F.col("start")).select(F.col("day").alias("index_date")), allowMissingColumns=True)
+
+
+def market_index(members: DataFrame) -> DataFrame:
+    """The index from its members: 100 on the first date, then moved by their weighted change."""
+    dates = members.groupBy("index_date").agg(
+        F.count("cryptocurrency_id").alias("members"),
+        F.coalesce(F.sum(F.col("weight") * F.col("change_pct")), F.lit(0.0)).alias("change"))
+    so_far = Window.orderBy("index_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dates.select(
+        "index_date", "members", F.round("change", 8).alias("return_pct"),
+        F.round(100 * F.product(1 + F.col("change") / 100).over(so_far), 8).alias("index_level"))

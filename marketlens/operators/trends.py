@@ -307,3 +307,87 @@ def weekly_ranking_changes(rankings: DataFrame, days: int = 7) -> DataFrame:
                     F.when(~F.col("was_listed"), "entered").when(~F.col("listed"), "left")
                     .when(places > 0, "up").when(places < 0, "down").when(places == 0, "stable")
                     .alias("movement")))
+
+
+def mover_outcomes(movers: DataFrame, rankings: DataFrame, after: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """How prices of past gainers and losers had changed ``after`` so many days.
+
+    A mover's later price is the last one above 0 in the rankings of that day, under the same
+    symbol and name. Movers without one count in ``movers`` but not in ``followed``.
+    """
+    listed = movers.where(F.col("analysis_date").isNotNull() & F.col("movement_type").isNotNull() & (F.col("price_usd") > 0)) \
+        .select("movement_type", "symbol", "name", "price_usd", F.to_date("analysis_date").alias("_on"),
+                F.explode(F.array(*map(F.lit, after))).alias("days_after"))
+    prices = rankings.where(F.col("price_usd") > 0).groupBy("symbol", "name", F.to_date("snapshot_date").alias("day")).agg(
+        F.max_by("price_usd", F.struct("snapshot_date", "id")).alias("later")).alias("p")
+    both = listed.alias("m").join(prices, (F.col("m.symbol") == F.col("p.symbol")) & F.col("m.name").eqNullSafe(F.col("p.name"))
+                                  & (F.date_add("m._on", F.col("m.days_after")) == F.col("p.day")), "left")
+    change = 100 * (F.col("later").cast("double") / F.col("price_usd").cast("double") - 1)
+    return both.groupBy("movement_type", "days_after").agg(
+        F.count(F.lit(1)).alias("movers"), F.count("later").alias("followed"),
+        F.round(F.avg(change), 8).alias("mean_change_pct"),
+        F.round(F.try_divide(100.0 * F.count_if(F.col("later") > F.col("price_usd")), F.count("later")), 8).alias("rose_pct"))
+
+
+VOLATILITY_CLASSES = ("high", "medium", "low")
+PRIOR_STEPS = 20  # that the overall shares of the classes count for in a forecast
+
+
+def _class_days(stored: DataFrame) -> DataFrame:
+    """Each asset's volatility class per day, with that of the day before if there is one."""
+    rows = stored.where(F.col("analysis_date").isNotNull() & F.col("volatility_category").isin(*VOLATILITY_CLASSES))
+    days = rows.groupBy("symbol", "name", F.to_date("analysis_date").alias("day")).agg(
+        F.max_by("volatility_category", F.struct("analysis_date", "id")).alias("now"))
+    order = Window.partitionBy("symbol", "name").orderBy("day")
+    return days.withColumn("before", F.when(F.lag("day").over(order) == F.date_sub("day", 1), F.lag("now").over(order)))
+
+
+def _step_counts() -> list[Column]:
+    """Counts of the classes, and of the steps from each class to each."""
+    return [*(F.count_if(F.col("now") == c).alias(c) for c in VOLATILITY_CLASSES),
+            *(F.count_if((F.col("before") == a) & (F.col("now") == b)).alias(f"{a}_{b}")
+              for a in VOLATILITY_CLASSES for b in VOLATILITY_CLASSES)]
+
+
+def _share(to: str) -> Column:
+    return (F.col(to) + 1) / (sum(F.col(c) for c in VOLATILITY_CLASSES) + len(VOLATILITY_CLASSES))
+
+
+def _chance(of: str, to: str) -> Column:
+    """How likely an asset of class ``of`` is to be of class ``to`` a day later, by the counts."""
+    steps = sum(F.col(f"{of}_{c}") for c in VOLATILITY_CLASSES)
+    return (F.col(f"{of}_{to}") + PRIOR_STEPS * _share(to)) / (steps + PRIOR_STEPS)
+
+
+def volatility_forecast(stored: DataFrame) -> DataFrame:
+    """How likely each asset of the latest day is to be of each volatility class the day after.
+
+    That follows from its class now and from all stored steps from one day to the next.
+    """
+    days = _class_days(stored)
+    counts = days.agg(F.max("day").alias("latest"), *_step_counts())  # one row
+    now = days.select("symbol", "name", "day", F.col("now").alias("_class"))
+
+    def chance(to: str) -> Column:
+        out = F.lit(None).cast("double")
+        for of in VOLATILITY_CLASSES:
+            out = F.when(F.col("_class") == of, _chance(of, to)).otherwise(out)
+        return out.alias(f"p_{to}")
+
+    return now.crossJoin(counts).where(F.col("day") == F.col("latest")).select(
+        "symbol", "name", F.date_add("day", 1).alias("forecast_date"), *map(chance, VOLATILITY_CLASSES))
+
+
+def forecast_error(stored: DataFrame, dates: int = 30) -> DataFrame:
+    """One row: the mean log loss of forecasts for each of the last ``dates`` days from earlier days
+    only, and that of forecasting the classes' shares (``share_error``)."""
+    days = _class_days(stored).groupBy("day").agg(*_step_counts())
+    # One row per day is left, so one task can run through them.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    names = [c for c in days.columns if c != "day"]
+    steps = [(a, b) for a in VOLATILITY_CLASSES for b in VOLATILITY_CLASSES]
+    known = days.select("day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in names],
+                        *[F.col(f"{a}_{b}").alias(f"came_{a}_{b}") for a, b in steps]).orderBy(F.desc("day")).limit(dates)
+    total = sum(F.sum(f"came_{a}_{b}") for a, b in steps)
+    loss = lambda chance: F.try_divide(-sum(F.sum(F.col(f"came_{a}_{b}") * F.log(chance(a, b))) for a, b in steps), total)
+    return known.agg(loss(_chance).alias("error"), loss(lambda a, b: _share(b)).alias("share_error"))

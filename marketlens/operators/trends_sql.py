@@ -191,3 +191,18 @@ SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.name, b.name) AS name,
             ELSE ['down', 'stable', 'up'][sign(a.position - b.position)::INT + 2] END AS movement
 FROM a FULL JOIN b ON a.symbol = b.symbol AND a.name IS NOT DISTINCT FROM b.name
 """
+
+MOVER_OUTCOMES_SQL = """
+WITH listed AS (
+  SELECT * FROM top_movers, (VALUES (1), (7)) AS later (days_after)
+  WHERE analysis_date IS NOT NULL AND movement_type IS NOT NULL AND price_usd > 0),
+followed AS (
+  SELECT *, (SELECT arg_max(r.price_usd, (r.snapshot_date, r.id)) FROM ranking_history r
+             WHERE r.symbol = listed.symbol AND r.name IS NOT DISTINCT FROM listed.name AND r.price_usd > 0
+               AND r.snapshot_date::DATE = listed.analysis_date::DATE + days_after) AS later_price
+  FROM listed)
+SELECT movement_type, days_after, count(*)::BIGINT AS movers, count(later_price)::BIGINT AS followed,
+       round(avg(100 * (later_price::DOUBLE / price_usd::DOUBLE - 1)), 8) AS mean_change_pct,
+       round(100 * count(*) FILTER (later_price > price_usd) / nullif(count(later_price), 0)::DOUBLE, 8) AS rose_pct
+FROM followed GROUP BY movement_type, days_after
+"""

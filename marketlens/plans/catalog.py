@@ -14,6 +14,7 @@ from it, so results do not depend on the wall clock.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from marketlens.streaming import collector
 from marketlens.sources import landed
 from marketlens.sources.store import Store, load
 
+log = logging.getLogger(__name__)
+
 AS_OF = datetime(2026, 12, 31, 23, 59, 59, 999999)
 
 
@@ -355,6 +358,33 @@ def hourly_market_value(spark: SparkSession, root: str) -> DataFrame:
     return history.hourly_market_value(_history(spark, root), _assets(spark, root), symbol="BTC")
 
 
+def btc_dependence(spark: SparkSession, root: str) -> DataFrame:
+    return history.dependence(_history(spark, root), _assets(spark, root), symbol="BTC")
+
+
+def price_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return history.price_spikes(_history(spark, root), factor=2)
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the members of the market index, then follow the index from them."""
+    store = open_store(spark, root, "market-index")
+    store.append("index_members", history.index_members(_history(spark, root), _assets(spark, root), size=10))
+    return history.market_index(store.read("index_members"))
+
+
+def mover_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return trends.mover_outcomes(read_table(spark, root, "top_movers"), _rankings(spark, root))
+
+
+def volatility_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Tomorrow's volatility classes; logs how well such forecasts have done lately."""
+    stored = read_table(spark, root, "volatility_analysis")
+    error = trends.forecast_error(stored, dates=30).first()
+    log.info("log loss of the last 30 dates: %s, of the classes' shares: %s", error["error"], error["share_error"])
+    return trends.volatility_forecast(stored)
+
+
 def weekly_ranking_changes(spark: SparkSession, root: str) -> DataFrame:
     return trends.weekly_ranking_changes(_rankings(spark, root), days=7)
 

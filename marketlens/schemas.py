@@ -111,6 +111,11 @@ PRICE_ALERTS = _struct(
     ("id", T.StringType()), ("hour", TS), ("first_price", D20_8), ("last_price", D20_8),
     ("move_pct", T.DoubleType()))
 
+# The members of the market index on each date.
+INDEX_MEMBERS = _struct(
+    ("index_date", T.DateType()), ("cryptocurrency_id", T.StringType()), ("weight", T.DoubleType()),
+    ("change_pct", T.DoubleType()))
+
 TABLES: dict[str, T.StructType] = {
     "cryptocurrencies": CRYPTOCURRENCIES,
     "price_history": PRICE_HISTORY,
@@ -125,6 +130,7 @@ TABLES: dict[str, T.StructType] = {
     "rejected_ticks": REJECTED_TICKS,
     "faulty_history": FAULTY_HISTORY,
     "price_alerts": PRICE_ALERTS,
+    "index_members": INDEX_MEMBERS,
 }
 
 # What each stored table holds, used as table comments.
@@ -140,5 +146,6 @@ TABLE_COMMENTS = {
     "ranking_history": "Per-run ranking of assets by market cap",
     "rejected_ticks": "Feed ticks that failed validation, with the reason",
     "faulty_history": "Price-history rows that a repair took out, with the reason",
+    "index_members": "Members of the market index per date, with their weights and price changes",
     "price_alerts": "Hours in which an asset's price moved by more than the alert threshold",
 }

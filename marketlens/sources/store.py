@@ -44,6 +44,7 @@ PARTITIONS = {
     "market_sentiment": ("month", "analysis_date"),
     "daily_performance": ("month", "report_date"),
     "crypto_reports": ("month", "created_at"),
+    "index_members": ("month", "index_date"),
     "cryptocurrencies": ("bucket", "id"),
 }
 BUCKETS = 16  # of the assets' state; a table keeps the number that it was created with

@@ -113,3 +113,40 @@ def test_price_alerts_survive_restarts_and_late_ticks(spark, new_store, workdir)
     assert seen[0] == {("a", DAY): 6, ("b", DAY): -5.1}
     assert seen[1] == {**seen[0], ("b", at(1)): 10}
     assert seen[2] == {("a", DAY): 6, ("c", DAY): 15.5, ("b", at(1)): 10}
+
+
+def test_market_index_is_not_moved_by_its_members_coming_and_going(spark):
+    rows = polls(spark, [(1, "a", 10, 100, 1), (2, "b", 1, 300, 2), (3, "c", 5, 50, 3),  # first date
+                         (4, "a", 20, 500, 49), (5, "c", 5, 900, 50),  # two days later; b has no reading
+                         (6, "b", 3, 1, 73), (7, "a", 10, 1, 74), (8, "x", 9, 999, 73), (9, "c", 0, 9, 74)])
+    members = history.index_members(rows, assets(spark, [("a", "A"), ("b", "B"), ("c", "C")]), size=2)
+    found = {(r.index_date.day, r.cryptocurrency_id): (r.weight, r.change_pct) for r in members.collect()}
+    assert found == {(1, None): (None, None), (3, "a"): (0.25, 100), (3, "b"): (0.75, 0),
+                     (4, "c"): (900 / 1400, 0), (4, "a"): (500 / 1400, -50)}
+    index = [tuple(r)[1:] for r in history.market_index(members).orderBy("index_date").collect()]
+    assert index == [(0, 0, 100), (2, 25, 125), (2, round(-50 * 5 / 14, 8), round(125 * (1 - 5 / 28), 8))]
+
+
+def test_price_spikes_look_beyond_the_hour(spark):
+    rows = polls(spark, [(1, "a", 1, None, 0.1), (2, "a", 3, None, 0.9), (3, "a", 1, None, 30), (9, "a", 3, None, 0.9),
+                         (4, "a", 0, None, 31), (5, "a", 1, None, 31.1), (6, "a", 9, None, 32), (7, "b", 9, None, 0)])
+    found = {tuple(r)[0]: tuple(r)[4:] for r in history.price_spikes(rows).collect()}
+    assert found == {2: (1, 1), 4: (1, 1)}
+
+
+def stored_classes(spark, rows):
+    """(day, symbol, class) as stored volatility rows."""
+    return spark.createDataFrame([(i, DAY + timedelta(days=d), s, None, c) for i, (d, s, c) in enumerate(rows)],
+                                 "id long, analysis_date timestamp_ntz, symbol string, name string, volatility_category string")
+
+
+def test_volatility_forecast(spark, sf001):
+    rows = [(d, f"S{i}", "high" if i < 3 else "low") for d in range(40) for i in range(30)]
+    rows += [(39, "new", "medium"), (39, "odd", "unknown"), (20, "gone", "high")]
+    found = {r.symbol: r for r in trends.volatility_forecast(stored_classes(spark, rows)).collect()}
+    assert set(found) == {"new", *(f"S{i}" for i in range(30))}
+    assert found["S9"].p_low > 0.95 and found["S1"].p_high > 0.8 and found["S1"].forecast_date == (DAY + timedelta(days=40)).date()
+    assert all(abs(r.p_high + r.p_medium + r.p_low - 1) < 1e-9 for r in found.values())
+    error = trends.forecast_error(spark.read.parquet(f"{sf001}/volatility_analysis.parquet")).first()
+    assert 0 < error.error <= 1.02 * error.share_error
+    assert trends.volatility_forecast(stored_classes(spark, [(0, "a", "odd")])).isEmpty()
