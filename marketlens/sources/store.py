@@ -81,6 +81,8 @@ class Store:
         comment = schemas.TABLE_COMMENTS[name].replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(name)} "
                        f"({declared}, {part} {'INT' if part == 'bucket' else 'DATE'}) USING parquet "
+                       # An overwrite must leave other partitions alone, whatever a session's default is.
+                       f"OPTIONS ('partitionOverwriteMode' = 'dynamic') "
                        f"PARTITIONED BY ({part}) COMMENT '{comment}' TBLPROPERTIES ('buckets' = '{buckets}')")
 
     def table(self, name: str) -> str:
@@ -151,8 +153,7 @@ class Store:
         seen = Observation()
         # Few files per partition, with large ones split.
         dealt = rows.select(*columns).withColumn(part, self.part_of(name)).hint("rebalance", F.col(part))
-        (dealt.observe(seen, F.count(F.lit(1)).alias("n")).write
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.table(name), overwrite=overwrite))
+        dealt.observe(seen, F.count(F.lit(1)).alias("n")).write.insertInto(self.table(name), overwrite=overwrite)
         return seen.get["n"]
 
     def append(self, name: str, rows: DataFrame) -> int:

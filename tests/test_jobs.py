@@ -149,10 +149,12 @@ def test_a_tick_of_one_asset_rewrites_one_bucket(spark, new_store):
     assert again.buckets == 4
 
 
-def test_a_rerun_writes_only_its_day(new_store):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])  # Spark's default is static
+def test_a_rerun_writes_only_its_day(spark, new_store, mode):
     store = new_store(*ANALYSED)
     before = {t: _files(store, t) for t in ("volatility_analysis", "ranking_history", "top_movers")}
-    jobs.run_daily_analysis(store, catalog.AS_OF)
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        jobs.run_daily_analysis(store, catalog.AS_OF)
     for name, files in before.items():
         own = "2026-12-01" if name == "top_movers" else "2026-12-31"
         after = _files(store, name)
