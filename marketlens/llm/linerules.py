@@ -1,11 +1,10 @@
 """Quality rules: counts per text, and lines that too many documents of a host share.
 
 Lines are compared by their words, A-Z as a-z. Per host (``source``), a line's number of
-distinct documents decides whether it is boilerplate. Copies of a document count as one:
-documents are told apart by a few MinHash values of all their other lines, so near copies
-mostly count as one too, while pages that share only a template count separately. Boilerplate
-lines are removed, and a document that has too little left is rejected, as is one that fails
-the base rules.
+distinct documents decides whether it is boilerplate. Documents with the same lines are
+copies and count as one, also for the limit; those that differ in any word count separately.
+Boilerplate lines are removed, and a document that has too little left is rejected, as is
+one that fails the base rules.
 
 NULL and empty texts have no words and are rejected. A NULL source is a host of its own.
 """
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import docstats
 from marketlens.llm.buffers import pieces, stored
-from marketlens.llm.hashing import mix, range_hashes, word_hashes
+from marketlens.llm.hashing import range_hashes, word_hashes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 LEAST_WORDS = 20
@@ -29,8 +28,6 @@ MOST_REPEATED = 30  # percent of the words
 LINE_DOCUMENTS = 10  # documents of a host that may share a line
 LINE_SHARE = 0.01  # and the share of its distinct documents that may
 LEAST_LEFT = 0.3  # share of the words that must stay
-# One factor per MinHash value. More values tell more pages of one template apart, but also more near copies.
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 3, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _lines(t: docstats.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,47 +39,31 @@ def _lines(t: docstats.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return hashes.astype(np.int64), counts, owner, np.searchsorted(owner, np.arange(len(t.offsets)))
 
 
-def _identities(hashes: np.ndarray, owner: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What tells each text from others, and per line, what its text's other lines tell."""
-    none = np.uint64((1 << 64) - 1)
-    whole, others = np.zeros(len(bounds) - 1, np.uint64), np.zeros(len(hashes), np.uint64)
-    full = np.flatnonzero(np.diff(bounds))
-    for factor in _FACTORS if len(full) else []:
-        values = mix(hashes.astype(np.uint64) * factor)
-        least, second = np.full((2, len(whole)), none)
-        least[full] = np.minimum.reduceat(values, bounds[full])
-        lowest = values == least[owner]
-        second[full] = np.minimum.reduceat(np.where(lowest, none, values), bounds[full])
-        whole = mix(whole + least)
-        others = mix(others + np.where(lowest, second[owner], least[owner]))
-    return whole.astype(np.int64), others.astype(np.int64)
-
-
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in pieces(batches, "text"):
         t = docstats.read(data, offsets)
         counts = docstats.base_counts(t)
-        hashes, words, owner, bounds = _lines(t)
-        whole, others = _identities(hashes, owner, bounds)
+        hashes, words, _, bounds = _lines(t)
+        document = range_hashes(hashes.astype(np.uint64), bounds[:-1], bounds[1:]).astype(np.int64)
         ends = pa.array(bounds.astype(np.int32))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("source"),
              *(pa.array(counts[c].astype(np.int64)) for c in COUNTS),
              pa.ListArray.from_arrays(ends, pa.array(hashes)),
              pa.ListArray.from_arrays(ends, pa.array(words.astype(np.int32))),
-             pa.ListArray.from_arrays(ends, pa.array(others)), pa.array(whole)],
-            names=["doc_id", "host", *COUNTS, "lines", "line_words", "others", "document"])
+             pa.array(document)],
+            names=["doc_id", "host", *COUNTS, "lines", "line_words", "document"])
 
 
 def judge(documents: DataFrame) -> DataFrame:
     """Per document: its counts, ``base_failed``, ``removed`` (hashes of the lines to take
     out), ``n_words_left`` and ``kept``."""
     schema = ("doc_id long, host string, " + ", ".join(f"{c} long" for c in COUNTS)
-              + ", lines array<long>, line_words array<int>, others array<long>, document long")
+              + ", lines array<long>, line_words array<int>, document long")
     scanned = stored(documents.where("doc_id is not null").select("doc_id", "source", "text").mapInArrow(_scan, schema)
                      .withColumn("host", F.coalesce("host", F.lit(""))), "lines")
-    lines = scanned.select("doc_id", "host", F.inline(F.arrays_zip("lines", "line_words", "others"))
-                           .alias("line", "words", "document"))
+    lines = scanned.select("doc_id", "host", "document",
+                           F.inline(F.arrays_zip("lines", "line_words")).alias("line", "words"))
     limits = scanned.select("host", "document").distinct().groupBy("host").agg(
         F.greatest(F.lit(LINE_DOCUMENTS), F.count("*") * LINE_SHARE).alias("most"))
     common = (lines.select("host", "line", "document").distinct()
@@ -91,7 +72,7 @@ def judge(documents: DataFrame) -> DataFrame:
               .join(limits, "host").where("documents > most").select("host", "line"))
     removed = (lines.join(common, ["host", "line"]).groupBy("doc_id")
                .agg(F.collect_set("line").alias("removed"), F.sum("words").alias("gone")))
-    judged = scanned.drop("lines", "line_words", "others", "document").join(removed, "doc_id", "left")
+    judged = scanned.drop("lines", "line_words", "document").join(removed, "doc_id", "left")
     left = F.col("n_words") - F.coalesce("gone", F.lit(0))
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
