@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,6 +68,14 @@ def test_copies(documents, texts):
     assert copies.drop_copies(documents).columns == documents.columns
 
 
+def test_copies_in_very_many_batches_are_merged_in_passes(spark):
+    text = "case doc_id % 4 when 0 then concat('own ', doc_id) when 1 then '' else repeat('Same ', 30) end"
+    frame = spark.range(0, 800, 1, 200).toDF("doc_id").withColumn("text", F.expr(text))
+    found = _rows(copies.find_copies(frame, 1000))
+    assert {i: (row.keep_id, row.group_size) for i, row in found.items()} == {
+        i: ((i, 1), (797, 200), (799, 400), (799, 400))[i % 4] for i in range(800)}
+
+
 def test_similar_documents(documents, texts):
     grams = {}
     for i, text in texts.items():
@@ -138,6 +147,58 @@ def test_copies_do_not_raise_the_limit_for_boilerplate(spark):
     assert {i for i, row in found.items() if row.removed} == set(range(3000, 3100, 5))
 
 
+@pytest.mark.parametrize("pages", [60, 6000])
+def test_pages_with_many_shared_lines_and_one_own_lose_the_shared_ones(spark, pages):
+    menu = [f"menu entry {i}" for i in range(40)]
+    frame = spark.range(pages).select(
+        F.col("id").alias("doc_id"), F.lit("one").alias("source"),
+        F.concat(F.lit("\n".join(menu) + "\n"), F.array_join(F.transform(
+            F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat_ws("x", F.lit("own"), "id", i)), " ")).alias("text"))
+    found = linerules.judge(frame).groupBy(F.size("removed"), "n_words_left", "kept").count().collect()
+    assert [tuple(row) for row in found] == [(40, 60, True, pages)]
+
+
+def _line_rules(rows):
+    """The counts and the verdict of every text, straight from their definitions."""
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", text or "") for i, text, _ in rows}
+    lines = {i: [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)] for i, text, _ in rows}
+    fold = lambda text: tuple(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)))
+    hosts, sharing = {}, {}
+    for i, _, host in rows:
+        own = tuple(map(fold, lines[i]))
+        hosts.setdefault(host, set()).add(own)
+        for line in own:
+            sharing.setdefault((host, line), set()).add(own)
+    out = {}
+    for i, text, host in rows:
+        windows = [tuple(words[i][j:j + 8]) for j in range(len(words[i]) - 7)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        repeated = {j + k for j, w in enumerate(windows) if w in often for k in range(8)}
+        most = max(10, len(hosts[host]) / 100)
+        left = sum(len(fold(x)) for x in lines[i] if len(sharing[host, fold(x)]) <= most)
+        n = len(words[i])
+        failed = n < 20 or 100 * len(repeated) > 30 * n
+        out[i] = (n, sum(map(len, words[i])), len(re.findall(r"[#*$%&|<>]", text or "")),
+                  len(lines[i]) - len(set(lines[i])), len(repeated), failed, not failed and left >= 0.3 * n, left)
+    return out
+
+
+def test_line_rules_equal_their_definitions(spark, texts):
+    rng = random.Random(8)
+    some = ["é#1", "a", "B", "<p>", "|", "\u3000x", "über", "$5", "c", "d\te", "f\r", "&amp;"]
+    pool = [" ".join(rng.choices(some, k=rng.choice([1, 4, 9, 14]))) for _ in range(60)]
+    rows = [(i, t, None) for i, t in texts.items()]
+    line = lambda i: (rng.choice(pool) if i % 4 == 0 or rng.random() < 0.6
+                      else " ".join(map(str, rng.sample(range(999), 12))))
+    rows += [(100 + i, "\n".join(line(i) for _ in range(rng.randrange(9))), rng.choice(["one", "two", None]))
+             for i in range(400)]
+    rows += [(1000 + i, text, host) for i, (_, text, host) in enumerate(rows[-50:])]
+    found = linerules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3))
+    expected = _line_rules(rows)
+    assert {row[0]: (*row[1:8], row.n_words_left) for row in found.collect()} == expected
+    assert any(not row[5] and not row[6] for row in expected.values())  # some are depleted
+
+
 def test_byte_bpe(documents, texts):
     import tiktoken
 
