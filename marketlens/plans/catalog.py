@@ -259,6 +259,16 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_batch(store, _responses(spark, root))["state"]
 
 
+def asset_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the assets' names and links, from the older half of the feed, then the newer one."""
+    store, responses = open_store(spark, root, "versions"), _responses(spark, root)
+    middle = responses.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    if middle is not None:
+        jobs.record_versions(store, responses.where(F.col("seq") <= middle))
+        jobs.record_versions(store, responses.where(F.col("seq") > middle))
+    return store.read("asset_versions")
+
+
 def prune_price_history(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "prune-history", "price_history")
     store.keep_since("price_history", AS_OF - timedelta(days=30))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.functions.expressions import ts_lit
 from marketlens.functions.numbering import global_row_number
-from marketlens.operators import analysis, history, ingest, maintenance
+from marketlens.operators import analysis, history, ingest, maintenance, versions
 from marketlens.operators.market import maintenance_stats, on_date, updated_today
 from marketlens.session import together
 from marketlens.sources.store import PARTITIONS, Store
@@ -99,6 +99,31 @@ def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
                 [counts], "total_ticks bigint, stored bigint, errors bigint")}
 
 
+def record_versions(store: Store, responses: DataFrame) -> None:
+    """Bring ``asset_versions`` up to date with landed responses, however late they are.
+
+    A late tick can split a version, so what every tick said is kept in ``asset_sightings``.
+    Only days from the earliest new tick on are read again, for the assets that have new
+    ticks, and only these assets' buckets are rewritten. A repeated batch changes nothing.
+    """
+    ticks = ingest.accepted_ticks(responses).persist()
+    first, last = ticks.agg(F.min("observed_at"), F.max("observed_at")).first()
+    if first is not None:
+        known = store.read("asset_sightings", since=first, until=last).select("seq", "pos")
+        store.append("asset_sightings", ticks.join(known, ["seq", "pos"], "left_anti"))
+
+        since = datetime.combine(first.date(), datetime.min.time())
+        ids = ticks.select("id").distinct()
+        touched = [r[0] for r in ids.select(store.part_of("asset_versions")).distinct().collect()]
+        stored = store.read("asset_versions", parts=touched)
+        earlier = stored.where(F.col("valid_from") < ts_lit(since))
+        starts = versions.version_starts(store.read("asset_sightings", since=since).join(ids, "id", "left_semi"),
+                                         versions.facts_before(earlier))
+        unchanged = stored.join(ids, "id", "left_anti").unionByName(earlier.join(ids, "id", "left_semi"))
+        store.overwrite("asset_versions", versions.with_ends(unchanged.drop("valid_to").unionByName(starts)))
+    ticks.unpersist()
+
+
 def repair_price_history(store: Store) -> dict[str, int]:
     """Take the rows that no history query can use out of ``price_history``.
 

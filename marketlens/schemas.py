@@ -116,6 +116,12 @@ INDEX_MEMBERS = _struct(
     ("index_date", T.DateType()), ("cryptocurrency_id", T.StringType()), ("weight", T.DoubleType()),
     ("change_pct", T.DoubleType()))
 
+# What each accepted tick said of its asset, and the versions that follow from it.
+_FACTS = [("symbol", T.StringType()), ("name", T.StringType()), ("max_supply", D20_8), ("explorer", T.StringType())]
+ASSET_SIGHTINGS = _struct(("id", T.StringType()), ("observed_at", TS), ("seq", T.LongType()),
+                          ("pos", T.IntegerType()), *_FACTS)
+ASSET_VERSIONS = _struct(("id", T.StringType()), ("valid_from", TS), ("valid_to", TS), *_FACTS)
+
 TABLES: dict[str, T.StructType] = {
     "cryptocurrencies": CRYPTOCURRENCIES,
     "price_history": PRICE_HISTORY,
@@ -131,6 +137,8 @@ TABLES: dict[str, T.StructType] = {
     "faulty_history": FAULTY_HISTORY,
     "price_alerts": PRICE_ALERTS,
     "index_members": INDEX_MEMBERS,
+    "asset_sightings": ASSET_SIGHTINGS,
+    "asset_versions": ASSET_VERSIONS,
 }
 
 # What each stored table holds, used as table comments.
@@ -146,6 +154,8 @@ TABLE_COMMENTS = {
     "ranking_history": "Per-run ranking of assets by market cap",
     "rejected_ticks": "Feed ticks that failed validation, with the reason",
     "faulty_history": "Price-history rows that a repair took out, with the reason",
+    "asset_sightings": "Symbol, name, maximum supply and link of every accepted tick",
+    "asset_versions": "Every version of an asset's symbol, name, maximum supply and link, with its time",
     "index_members": "Members of the market index per date, with their weights and price changes",
     "price_alerts": "Hours in which an asset's price moved by more than the alert threshold",
 }

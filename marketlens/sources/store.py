@@ -45,9 +45,11 @@ PARTITIONS = {
     "daily_performance": ("month", "report_date"),
     "crypto_reports": ("month", "created_at"),
     "index_members": ("month", "index_date"),
+    "asset_sightings": ("day", "observed_at"),
     "cryptocurrencies": ("bucket", "id"),
+    "asset_versions": ("bucket", "id"),
 }
-BUCKETS = 16  # of the assets' state; a table keeps the number that it was created with
+BUCKETS = 16  # of tables split by asset; a table keeps the number that it was created with
 
 # Columns kept besides those of the declared schema.
 EXTRA_COLUMNS = {
