@@ -25,8 +25,11 @@ from marketlens.sources.store import PARTITIONS, Store
 
 log = logging.getLogger(__name__)
 
-# Ids of ingested ticks begin here, far above those of rows numbered one by one.
+# Ids of ingested ticks begin here, far above those of rows numbered one by one. Each day has a
+# range of its own, dealt out in lanes so that its ticks can be numbered by many tasks.
 FIRST_TICK_ID = 1 << 62
+DAY_BITS = 40
+LANE_BITS = 12
 
 MOVERS = 5  # on each side that a run keeps
 
@@ -46,6 +49,26 @@ def run_id(time: Column, number: Column, backfilled: bool = False) -> Column:
 
 # -- ingest -------------------------------------------------------------------
 
+def with_tick_ids(ticks: DataFrame, stored: DataFrame) -> DataFrame:
+    """New history rows with an ``id`` that none of the ``stored`` rows of their days has.
+
+    A landing number can be as large as a ``bigint`` gets, so an id can't hold it. Instead a day's
+    ticks are counted on from the highest id that the day has.
+    """
+    day_of_id = F.shiftright(F.col("id") - F.lit(FIRST_TICK_ID), DAY_BITS)
+    last = stored.where(F.col("id") >= FIRST_TICK_ID).groupBy(day_of_id.alias("_day")).agg(F.max("id").alias("_last"))
+    # Days are counted from the year 1 on; 0 is for ticks without a time.
+    since = F.datediff(F.to_date("timestamp"), F.to_date(F.lit("0001-01-01")))
+    day = F.coalesce(since + 1, F.lit(0)).cast("long")
+    lane = F.pmod(F.xxhash64("seq", "pos"), F.lit(1 << LANE_BITS))
+    number = F.row_number().over(Window.partitionBy("_day", "_lane").orderBy("seq", "pos"))
+    before = F.coalesce("_last", F.lit(FIRST_TICK_ID) + F.shiftleft("_day", DAY_BITS))
+    return (ticks.withColumns({"_day": day, "_lane": lane}).withColumn("_number", number).join(last, "_day", "left")
+            .withColumn("id", F.shiftleft(F.shiftright(before, LANE_BITS) + F.col("_number"), LANE_BITS)
+                        + F.col("_lane"))
+            .drop("_day", "_lane", "_number", "_last"))
+
+
 def append_history(store: Store, accepted: DataFrame, since: datetime | None = None,
                    until: datetime | None = None) -> None:
     """Append accepted ticks to ``price_history``, but for those whose (seq, pos) is known.
@@ -55,11 +78,13 @@ def append_history(store: Store, accepted: DataFrame, since: datetime | None = N
     the check reads only those partitions.
     """
     fresh = ingest.append_price_history(accepted)
+    ids = []
     for name in ("price_history", "faulty_history"):
-        known = store.read(name, since=since, until=until, extras=True).where(F.col("seq").isNotNull())
+        stored = store.read(name, since=since, until=until, extras=True)
+        known = stored.where(F.col("seq").isNotNull())
         fresh = fresh.join(known.select("seq", "pos"), ["seq", "pos"], "left_anti")
-    store.append("price_history", fresh.withColumn(
-        "id", F.lit(FIRST_TICK_ID) + F.shiftleft("seq", 20) + F.col("pos")))
+        ids.append(stored.select("id"))
+    store.append("price_history", with_tick_ids(fresh, ids[0].unionByName(ids[1])))
 
 
 def upsert_state(store: Store, accepted: DataFrame) -> None:

@@ -106,6 +106,20 @@ def test_new_history_ids_are_apart_from_the_stored_ones(spark, sf001, new_store)
     assert history.where(F.col("id") <= stored[0]).count() == stored[1]
 
 
+def test_ticks_of_any_landing_number_get_ids_of_their_own(spark, new_store):
+    store = new_store()
+    ticks = _ticks(spark, [("coin", m, "7") for m in range(300)])
+    # Landing numbers that start from 0, follow the clock in milliseconds, or are as large as can be.
+    first = [0, 1 << 44, 5_000_000_000_000, 1_798_675_200_000, (1 << 63) - 300]
+    for start in first:
+        landed = ticks.withColumn("seq", F.col("seq") + F.lit(start))
+        jobs.append_history(store, landed.where(F.col("seq") % 2 == 0))
+        jobs.append_history(store, landed)
+    history = store.read("price_history", extras=True)
+    assert {r.seq for r in history.collect()} == {start + i for start in first for i in range(300)}
+    assert history.count() == history.select("id").distinct().count() == 300 * len(first)
+
+
 def test_append_report_rerun_reuses_id(new_store):
     store = new_store("crypto_reports", "cryptocurrencies")
     before = store.read("crypto_reports").agg(F.max("id"), F.count("*")).first()
