@@ -148,6 +148,19 @@ def test_ingest_batch_rerun_appends_nothing(spark, sf001, new_store):
     assert [store.read(t).count() for t in ("price_history", "rejected_ticks")] == counts
 
 
+def test_ingest_batch_takes_large_landing_numbers(spark, sf001, new_store):
+    responses = catalog.read_table(spark, sf001, "landed_responses")
+    large = responses.withColumn("seq", F.col("seq") + F.lit(5_000_000_000_000))
+    store, usual = new_store("cryptocurrencies"), new_store("cryptocurrencies")
+    expected = _rows(jobs.ingest_batch(usual, responses)["state"], ["id"])
+    for batch in (large.where(F.col("seq") % 2 == 0), large):  # the second holds the first one's responses, too
+        state = jobs.ingest_batch(store, batch)["state"]
+    assert _rows(state, ["id"]) == expected
+    history = store.read("price_history")
+    assert history.count() == history.select("id").distinct().count() == usual.read("price_history").count()
+    assert store.read("rejected_ticks").count() == usual.read("rejected_ticks").count()
+
+
 def test_a_tick_of_one_asset_rewrites_one_bucket(spark, new_store):
     store = new_store("cryptocurrencies")
     before, state = _files(store, "cryptocurrencies"), {r.id: r for r in store.read("cryptocurrencies").collect()}
