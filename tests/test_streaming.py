@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from marketlens.operators import ingest
 from marketlens.plans import catalog, jobs
 from marketlens.streaming import collector
 
@@ -43,6 +44,21 @@ def test_stream_ingest_restart_equals_batch(spark, sf001, new_store, workdir):
     assert store.read("rejected_ticks").count() == batch.read("rejected_ticks").count()
 
 
+def test_stream_ingest_takes_large_landing_numbers(spark, sf001, new_store, workdir):
+    landing, store = os.path.join(workdir, "landing"), new_store("cryptocurrencies")
+    responses = catalog.read_table(spark, sf001, "landed_responses") \
+        .withColumn("seq", F.col("seq") + F.lit(5_000_000_000_000))
+    for i in range(2):
+        responses.where(F.col("seq") % 2 == i).coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+    collector.stream_ingest(spark, os.path.join(landing, "*"), store, os.path.join(workdir, "checkpoint"),
+                            max_files_per_trigger=1, base_path=landing).awaitTermination()
+    ticks = ingest.accepted_ticks(responses)
+    history = store.read("price_history")
+    assert history.count() == history.select("id").distinct().count() == ticks.count()
+    stored = catalog.read_table(spark, sf001, "cryptocurrencies")
+    assert _rows(store.read("cryptocurrencies")) == _rows(ingest.upsert_assets(stored, ticks))
+
+
 def test_stream_latest_assets_restart(spark, sf001, new_store, workdir):
     landing, checkpoint = os.path.join(workdir, "landing"), os.path.join(workdir, "checkpoint")
     responses = _land_in_pieces(spark, sf001, landing, pieces=2)
