@@ -95,6 +95,11 @@ def upsert_state(store: Store, accepted: DataFrame) -> None:
         store.overwrite("cryptocurrencies", ingest.upsert_assets(state, accepted))
 
 
+def _readable(time: Column) -> Column:
+    """A time that Python has too, or NULL: Spark's reach far beyond the years 1 to 9999."""
+    return F.when(F.year(time).between(1, 9999), time)
+
+
 def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
     """Parse landed responses, validate, upsert state, append history.
 
@@ -105,12 +110,12 @@ def ingest_batch(store: Store, responses: DataFrame) -> dict[str, DataFrame]:
     """
     validated = ingest.landed_ticks(responses).persist()
     summary = ingest.ingest_summary(validated).crossJoin(validated.agg(
-        F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))).collect()[0]
+        _readable(F.min("observed_at")).alias("first"), _readable(F.max("observed_at")).alias("last"))).collect()[0]
     if summary["total_ticks"] == 0:
         validated.unpersist()
         raise EmptyBatchError("the batch holds no ticks")
     accepted, rejected = ingest.split_validated(validated)
-    days = {"since": summary["first"], "until": summary["last"]}
+    days = {"since": summary["first"], "until": summary["last"]}  # None reads all days on that side
 
     append_history(store, accepted, **days)
     if summary["errors"]:

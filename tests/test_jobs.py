@@ -161,6 +161,21 @@ def test_ingest_batch_takes_large_landing_numbers(spark, sf001, new_store):
     assert store.read("rejected_ticks").count() == usual.read("rejected_ticks").count()
 
 
+@pytest.mark.parametrize("years", [-2100, -1500, 8000])
+def test_ingest_batch_takes_times_that_python_has_not(spark, sf001, new_store, years):
+    # Fetch times made up for the test, as a broken clock could give them.
+    responses = catalog.read_table(spark, sf001, "landed_responses").limit(20)
+    odd = responses.withColumn("seq", F.col("seq") + 1_000_000).withColumn(
+        "observed_at", F.col("observed_at") + F.make_ym_interval(F.lit(years)))
+    both, store = responses.unionByName(odd), new_store()
+    for _ in range(2):  # a repeated batch appends nothing
+        state = jobs.ingest_batch(store, both)["state"]
+        ticks = ingest.accepted_ticks(both)
+        assert store.read("price_history").count() == ticks.count() > 0
+    newest = ticks.groupBy("id").agg(F.max("observed_at").cast("string"))
+    assert _rows(state.select("id", F.col("created_at").cast("string")), ["id"]) == _rows(newest, ["id"])
+
+
 def test_a_tick_of_one_asset_rewrites_one_bucket(spark, new_store):
     store = new_store("cryptocurrencies")
     before, state = _files(store, "cryptocurrencies"), {r.id: r for r in store.read("cryptocurrencies").collect()}
