@@ -59,6 +59,22 @@ def test_stream_ingest_takes_large_landing_numbers(spark, sf001, new_store, work
     assert _rows(store.read("cryptocurrencies")) == _rows(ingest.upsert_assets(stored, ticks))
 
 
+def test_stream_ingest_takes_times_that_python_has_not(spark, sf001, new_store, workdir):
+    landing, store = os.path.join(workdir, "landing"), new_store()
+    # Fetch times made up for the test, as a broken clock could give them.
+    responses = catalog.read_table(spark, sf001, "landed_responses").limit(20).withColumn(
+        "observed_at", F.col("observed_at") + F.make_ym_interval(F.lit(8000)))
+    for i in range(2):
+        responses.where(F.col("seq") % 2 == i).coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+    collector.stream_ingest(spark, os.path.join(landing, "*"), store, os.path.join(workdir, "checkpoint"),
+                            max_files_per_trigger=1, base_path=landing).awaitTermination()
+    ticks = ingest.accepted_ticks(responses)
+    assert store.read("price_history").count() == ticks.count() > 0
+    newest = ticks.groupBy("id").agg(F.max("observed_at").cast("string"))
+    state = store.read("cryptocurrencies").select("id", F.col("created_at").cast("string"))
+    assert _rows(state) == _rows(newest)
+
+
 def test_stream_latest_assets_restart(spark, sf001, new_store, workdir):
     landing, checkpoint = os.path.join(workdir, "landing"), os.path.join(workdir, "checkpoint")
     responses = _land_in_pieces(spark, sf001, landing, pieces=2)
